@@ -83,5 +83,5 @@ def leading_int(col: Column) -> Column:
 
 def strict_int(col: Column, type_name: str = "int") -> Column:
     """A trimmed field read as an integer, null when empty or not an integer."""
-    t = strip(col)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast(type_name))
+    digits = F.regexp_extract(col, r"^\s*([+-]?[0-9]+)\s*$", 1)
+    return F.when(digits != "", digits.try_cast(type_name))
