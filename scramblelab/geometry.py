@@ -292,3 +292,63 @@ def apply_moves_to_codes(edge_codes, corner_codes, moves) -> tuple:
         edges = [et[c * 18 + m] for c in edges]
         corners = [ct[c * 18 + m] for c in corners]
     return edges, corners
+
+
+# ---------------------------------------------------------------------------
+# Whole-cube rotations acting on piece codes
+# ---------------------------------------------------------------------------
+
+def rotation_code_maps(rotation: str) -> tuple:
+    """Edge and corner code maps of a whole-cube rotation.
+
+    ``edge_map[code]`` is the code of the same physical piece state seen after
+    turning the cube by ``rotation`` (positions and marked stickers rotate,
+    then are re-coded), likewise ``corner_map``.  Also returns the position
+    maps.
+    """
+    def rot_faces(faces):
+        out = frozenset(faces)
+        for tok in rotation.split():
+            axis = _ROTATION_AXES[tok[0]]
+            turns = {"": 1, "2": 2, "'": 3}[tok[1:]]
+            out = frozenset(_turn_face(f, axis, turns) for f in out)
+        return out
+
+    def rot_face(face):
+        for tok in rotation.split():
+            axis = _ROTATION_AXES[tok[0]]
+            turns = {"": 1, "2": 2, "'": 3}[tok[1:]]
+            face = _turn_face(face, axis, turns)
+        return face
+
+    edge_map, corner_map = [], []
+    for code in range(24):
+        faces, sticker = _edge_state(code)
+        edge_map.append(_edge_code(rot_faces(faces), rot_face(sticker)))
+        faces, sticker = _corner_state(code)
+        corner_map.append(_corner_code(rot_faces(faces), rot_face(sticker)))
+    edge_pos = [_EDGE_POS[rot_faces(frozenset(n))] for n in EDGE_NAMES]
+    corner_pos = [_CORNER_POS[rot_faces(frozenset(n))] for n in CORNER_NAMES]
+    return edge_map, corner_map, edge_pos, corner_pos
+
+
+def cross_rotation(rotation: str) -> tuple:
+    """How a rotation about U/D acts on a cross key.
+
+    Returns ``(source_index, edge_map)``: key index i of the turned state holds
+    the piece that was at key index ``source_index[i]``, re-coded through
+    ``edge_map``.
+    """
+    edge_map, _, edge_pos, _ = rotation_code_maps(rotation)
+    src = []
+    for home in CROSS_POSITIONS:
+        for j, other in enumerate(CROSS_POSITIONS):
+            if edge_pos[other] == home:
+                src.append(j)
+    return src, edge_map
+
+
+def rotate_cross_key(key: int, rotation: str) -> int:
+    src, edge_map = cross_rotation(rotation)
+    codes = cross_codes(key)
+    return cross_key([edge_map[codes[src[i]]] for i in range(4)])
