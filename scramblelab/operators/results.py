@@ -51,7 +51,7 @@ def check_widths(files: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
     return (widths.select(
                 "file_name", "saved_at", "_lines",
                 F.size("_lines").cast("int").alias("lines"),
-                F.element_at("_widths", 1).cast("int").alias("width"),
+                F.try_element_at("_widths", F.lit(1)).cast("int").alias("width"),
                 F.array_max("_widths").cast("int").alias("max_width"))
             .withColumn("accepted", F.coalesce((F.col("width") == width) & (F.col("max_width") <= width),
                                                F.lit(False))))

@@ -7,6 +7,7 @@ them and a lost executor never loses the only copy.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,14 +43,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; an error if none is set."""
+    """The shared checkpoint folder of the session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``), since every
+    executor has to reach it.  A local session with none configured gets a
+    fresh scratch folder of its own, as in tests.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors "
-            "(for example an HDFS or object-store path)"
-        )
+        if not _is_local(spark):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors "
+                "(for example an HDFS or object-store path)"
+            )
+        root = tempfile.mkdtemp(prefix="scramblelab-")
+        spark.conf.set(CHECKPOINT_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
