@@ -1,0 +1,212 @@
+"""Exact multi-slot lengths by bounded search against the xcross table.
+
+A cross-plus-several-slots goal has far too many states for a table, so its
+length is found by iterative deepening (Korf, 1997) with the stored
+cross-plus-one-slot distances as the heuristic: a state needs at least as
+many moves as the worst of its slots needs alone.  Each search expands a
+whole level at once as NumPy arrays (no Python per node), keeps only nodes
+whose depth plus heuristic fits the bound, and merges repeated
+(state, last face) pairs.  Sequences turning one face twice in a row, or two
+opposite faces in the non-canonical order, are skipped; neither can be
+shorter than a sequence kept.
+
+The searches run inside ``mapInPandas``: Spark spreads the (scramble,
+colour) rows over tasks and each Python worker loads the fixed-size table
+(190,080 x 576 bytes) once from the shared store.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
+
+from ..geometry import (
+    CROSS_POSITIONS, KEY_BASE, SLOT_TO_BL, SLOTS, corner_move_table, cross_rotation,
+    edge_move_table, rotation_code_maps,
+)
+
+N_CODES = 24
+UNREACHED = 255
+PAIRS = ["_".join(p) for p in combinations(SLOTS, 2)]
+TRIPLES = ["_".join(t) for t in combinations(SLOTS, 3)]
+
+_ET = np.array(edge_move_table(), dtype=np.uint8).reshape(N_CODES, 18)
+_CT = np.array(corner_move_table(), dtype=np.uint8).reshape(N_CODES, 18)
+_FACE = np.arange(18) // 3
+_POW = np.array([KEY_BASE ** i for i in range(4)], dtype=np.int64)
+
+
+def _slot_views() -> list:
+    """Per slot: (cross source index, cross edge code map, corner code map,
+    slot edge code map) of the turn bringing the slot to BL.
+
+    Under a quarter turn about U/D a middle-layer home's marked face moves
+    from F/B to L/R, so a slot edge's reference sticker changes and its flip
+    is read the other way; cross edges and corners keep their U/D sticker.
+    """
+    out = []
+    for slot in SLOTS:
+        rot = SLOT_TO_BL[slot]
+        if not rot:
+            ident = np.arange(N_CODES, dtype=np.int64)
+            out.append((np.arange(4), ident, ident, ident))
+            continue
+        src, emap = cross_rotation(rot)
+        _, cmap, _, _ = rotation_code_maps(rot)
+        emap = np.array(emap, dtype=np.int64)
+        slot_emap = emap ^ 1 if rot in ("y", "y'") else emap
+        out.append((np.array(src), emap, np.array(cmap, dtype=np.int64), slot_emap))
+    return out
+
+
+_VIEWS = _slot_views()
+
+_TABLES: dict = {}
+
+
+def load_table(frame: pd.DataFrame) -> tuple:
+    """(key -> row index, rows x 576 distances) from the dense table's rows."""
+    keys = frame["state"].to_numpy(dtype=np.int64)
+    raw = np.frombuffer("".join(frame["dists"]).encode("ascii"), dtype=np.uint8)
+    dist = raw.reshape(len(keys), N_CODES * N_CODES).astype(np.int16) - ord("a")
+    dist = np.where(dist < 0, UNREACHED, dist).astype(np.uint8)
+    index = np.full(KEY_BASE ** 4, -1, dtype=np.int64)
+    index[keys] = np.arange(len(keys))
+    return index, dist
+
+
+def table_from_path(path: str) -> tuple:
+    """Load the dense table once per Python worker (cached by path)."""
+    if path not in _TABLES:
+        import pyarrow.dataset as ds
+        frame = ds.dataset(_arrow_path(path), format="parquet").to_table(columns=["state", "dists"]).to_pandas()
+        _TABLES.clear()
+        _TABLES[path] = load_table(frame)
+    return _TABLES[path]
+
+
+def _arrow_path(path: str) -> str:
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
+
+
+def slot_dist(table: tuple, cross: np.ndarray, corner: np.ndarray, edge: np.ndarray, slot: int) -> np.ndarray:
+    """Cross-plus-slot distance of each row (cross: N x 4 edge codes)."""
+    index, dist = table
+    src, emap, cmap, slot_emap = _VIEWS[slot]
+    key = (emap[cross[:, src]] * _POW).sum(axis=1)
+    row = index[key]
+    return dist[row, cmap[corner] * N_CODES + slot_emap[edge]]
+
+
+def _heuristic(table: tuple, codes: np.ndarray, slots: list) -> np.ndarray:
+    cross = codes[:, :4].astype(np.int64)
+    h = np.zeros(len(codes), dtype=np.int64)
+    for j, s in enumerate(slots):
+        d = slot_dist(table, cross, codes[:, 4 + 2 * j].astype(np.int64),
+                      codes[:, 5 + 2 * j].astype(np.int64), s).astype(np.int64)
+        h = np.maximum(h, d)
+    return h
+
+
+def _pack(codes: np.ndarray, last: np.ndarray) -> np.ndarray:
+    key = last.astype(np.int64)
+    for j in range(codes.shape[1]):
+        key = key * 32 + codes[:, j].astype(np.int64)
+    return key
+
+
+def _expand(codes: np.ndarray, last: np.ndarray, n_corners: int) -> tuple:
+    """All allowed one-move successors: (codes, last face)."""
+    n, k = codes.shape
+    moves = np.arange(18)
+    face = _FACE[moves]
+    lf = last[:, None]
+    ok = (face[None, :] != lf) & ~((face[None, :] // 2 == lf // 2) & (face[None, :] < lf))
+    rows, mv = np.nonzero(ok)
+    src = codes[rows]
+    out = np.empty_like(src)
+    corner_cols = [4 + 2 * j for j in range(n_corners)]
+    for c in range(k):
+        tbl = _CT if c in corner_cols else _ET
+        out[:, c] = tbl[src[:, c], mv]
+    return out, face[mv]
+
+
+def optimal_length(table: tuple, codes: np.ndarray, slots: list, start_bound: int = 0,
+                   max_bound: int = 20) -> int:
+    """Fewest moves to solve the cross and every slot in ``slots``.
+
+    ``codes`` holds the four cross edge codes, then (corner, edge) per slot.
+    """
+    root = codes.reshape(1, -1).astype(np.uint8)
+    h0 = int(_heuristic(table, root, slots)[0])
+    if h0 == 0:
+        return 0
+    bound = max(h0, start_bound)
+    while bound <= max_bound:
+        frontier, last = root, np.array([-9], dtype=np.int64)
+        for depth in range(1, bound + 1):
+            nxt, nlast = _expand(frontier, last, len(slots))
+            h = _heuristic(table, nxt, slots)
+            if np.any(h == 0):
+                return depth
+            keep = depth + h <= bound
+            nxt, nlast = nxt[keep], nlast[keep]
+            if len(nxt) == 0:
+                break
+            _, first = np.unique(_pack(nxt, nlast), return_index=True)
+            frontier, last = nxt[first], nlast[first]
+        bound += 1
+    raise ValueError("no solution within the move bound")
+
+
+def slot_codes(codes: np.ndarray, slot_names: list) -> np.ndarray:
+    """Cross codes followed by (corner, edge) of the named slots, from the
+    12 tracked codes (4 cross edges, 4 slot corners, 4 slot edges)."""
+    parts = [codes[:4]]
+    for name in slot_names:
+        s = SLOTS.index(name)
+        parts.append(np.array([codes[4 + s], codes[8 + s]]))
+    return np.concatenate(parts)
+
+
+def search_rows(table_path: str, targets: list):
+    """A ``mapInPandas`` function: (sub_id, colour, codes) -> one row per target.
+
+    ``targets`` are slot-set names such as ``BL_BR``; a row's 12 codes are
+    the four cross edges, the four slot corners and the four slot edges in
+    the colour's frame.
+    """
+    def run(batches):
+        table = table_from_path(table_path)
+        for pdf in batches:
+            out_id, out_colour, out_slots, out_moves = [], [], [], []
+            for sub_id, colour, codes in zip(pdf["sub_id"], pdf["colour"], pdf["codes"]):
+                arr = np.asarray(codes, dtype=np.int64)
+                known = {}
+                for target in targets:
+                    names = target.split("_")
+                    lower = max((known.get("_".join(p), 0) for p in combinations(names, len(names) - 1)),
+                                default=0) if len(names) > 2 else 0
+                    moves = optimal_length(table, slot_codes(arr, names), [SLOTS.index(n) for n in names],
+                                           lower)
+                    known[target] = moves
+                    out_id.append(sub_id)
+                    out_colour.append(colour)
+                    out_slots.append(target)
+                    out_moves.append(moves)
+            yield pd.DataFrame({"sub_id": pd.Series(out_id, dtype="int64"),
+                                "colour": pd.Series(out_colour, dtype="object"),
+                                "slots": pd.Series(out_slots, dtype="object"),
+                                "moves": pd.Series(out_moves, dtype="int32")})
+    return run
+
+
+SEARCH_SCHEMA = "sub_id long, colour string, slots string, moves int"
+
+__all__ = ["PAIRS", "TRIPLES", "search_rows", "optimal_length", "load_table", "SEARCH_SCHEMA",
+           "CROSS_POSITIONS"]

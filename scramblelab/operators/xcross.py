@@ -1,12 +1,12 @@
 """Cross-plus-one-slot distances held as bit sets per cross state.
 
 The 72,990,720 states of the cross and one slot (BL) are grouped by their
-cross key: one row per cross state carries 24 integers, one per corner code
-of the slot, each a 24-bit set of slot edge codes.  A breadth-first level is
-then at most 190,080 rows; a face turn moves the cross key, reorders the 24
-integers by the corner permutation and permutes the bits of each by the edge
-permutation (three byte-lookup tables per move).  Merging rows that land on
-the same cross key is a ``bit_or`` aggregation with map-side combining.
+cross key: one row per cross state carries a 576-bit set (nine longs), bit
+``24 * corner + edge`` standing for the slot's corner and edge codes.  A
+breadth-first level is then at most 190,080 rows.  A face turn moves the
+cross key and permutes the bits; that step runs vectorised in NumPy inside
+``mapInPandas``.  Merging rows that land on the same cross key is a native
+``bit_or`` aggregation with map-side combining.
 
 For lookups the levels are folded into one dense row per cross state: a
 576-character string whose character ``24 * corner + edge`` encodes the
@@ -26,86 +26,86 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.cube import all_moves, apply_move_to_key, int_array
+from ..session import ship_package
 from ..geometry import (
     KEY_BASE, SLOT_TO_BL, SLOTS, SOLVED_CROSS_KEY, corner_move_table, cross_rotation,
     edge_move_table, inverse_move, rotation_code_maps, slot_solved_codes,
 )
 
 N_CODES = 24
-MASKS = [f"m{j}" for j in range(N_CODES)]
 DENSE_WIDTH = N_CODES * N_CODES
+N_WORDS = DENSE_WIDTH // 64
+WORDS = [f"w{i}" for i in range(N_WORDS)]
 UNREACHED = "."
+LEVEL_SCHEMA = "state long, " + ", ".join(f"{w} long" for w in WORDS)
 
 
-def _corner_source_table() -> list:
-    """``src[m * 24 + j]``: corner code that a move m sends to code j."""
-    ct = corner_move_table()
-    out = []
+def _bit_sources() -> np.ndarray:
+    """``src[m, j]``: the bit that move m sends to bit j (bit = 24 * corner + edge)."""
+    ct = np.array(corner_move_table()).reshape(N_CODES, 18)
+    et = np.array(edge_move_table()).reshape(N_CODES, 18)
+    out = np.zeros((18, DENSE_WIDTH), dtype=np.int64)
+    idx = np.arange(DENSE_WIDTH)
+    c, e = idx // N_CODES, idx % N_CODES
     for m in range(18):
-        inv = inverse_move(m)
-        out += [ct[j * 18 + inv] for j in range(N_CODES)]
+        out[m, ct[c, m] * N_CODES + et[e, m]] = idx
     return out
 
 
-def _bit_tables() -> list:
-    """``lut[m * 768 + k * 256 + b]``: edge-code bit set after move m of byte k = b."""
-    et = edge_move_table()
-    out = []
-    for m in range(18):
-        for k in range(3):
-            for b in range(256):
-                v = 0
-                for i in range(8):
-                    if b >> i & 1:
-                        v |= 1 << et[(8 * k + i) * 18 + m]
-                out.append(v)
-    return out
-
-
-def _perm_bits(x: Column, m: Column, lut: Column) -> Column:
-    base = m * 768 + 1
-    b0 = F.element_at(lut, base + x.bitwiseAND(F.lit(255)))
-    b1 = F.element_at(lut, base + 256 + F.shiftright(x, 8).bitwiseAND(F.lit(255)))
-    b2 = F.element_at(lut, base + 512 + F.shiftright(x, 16).bitwiseAND(F.lit(255)))
-    return b0.bitwiseOR(b1).bitwiseOR(b2)
+def _expand_batches(batches):
+    """All 18 successors of each (cross state, 576-bit slot set) row."""
+    src = _bit_sources()
+    et = np.array(edge_move_table()).reshape(N_CODES, 18)
+    pow24 = np.array([KEY_BASE ** i for i in range(4)], dtype=np.int64)
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        state = pdf["state"].to_numpy(dtype=np.int64)
+        digits = (state[:, None] // pow24[None, :]) % KEY_BASE
+        words = np.ascontiguousarray(pdf[WORDS].to_numpy(dtype=np.int64))
+        bits = np.unpackbits(words.view(np.uint8).reshape(len(pdf), -1), axis=1, bitorder="little")
+        for m in range(18):
+            key = (et[digits, m] * pow24[None, :]).sum(axis=1)
+            moved = np.packbits(bits[:, src[m]], axis=1, bitorder="little")
+            out = np.ascontiguousarray(moved).view(np.int64)
+            frame = pd.DataFrame(out, columns=WORDS)
+            frame.insert(0, "state", key)
+            yield frame
 
 
 def expand_sets(frontier: DataFrame) -> DataFrame:
     """Apply all 18 moves to frontier rows and merge rows per new cross key."""
-    src = int_array(_corner_source_table())
-    lut = int_array(_bit_tables())
-    masks = F.array(*[F.col(c) for c in MASKS])
-    moved = frontier.select(
-        F.col("state"), masks.alias("_ms"), F.explode(all_moves()).alias("_m"))
-    out = [
-        _perm_bits(F.element_at(F.col("_ms"), F.element_at(src, F.col("_m") * 24 + j + 1) + 1), F.col("_m"), lut)
-        .alias(MASKS[j]) for j in range(N_CODES)
-    ]
-    step = moved.select(apply_move_to_key(F.col("state"), F.col("_m")).alias("state"), *out)
-    return step.groupBy("state").agg(*[F.bit_or(c).alias(c) for c in MASKS])
+    ship_package(frontier.sparkSession)
+    step = frontier.select("state", *WORDS).mapInPandas(_expand_batches, LEVEL_SCHEMA)
+    return step.groupBy("state").agg(*[F.bit_or(w).alias(w) for w in WORDS])
 
 
 def _subtract(reached: DataFrame, seen: DataFrame, suffix: str) -> DataFrame:
-    s = seen.select("state", *[F.col(c).alias(c + suffix) for c in MASKS])
+    s = seen.select("state", *[F.col(c).alias(c + suffix) for c in WORDS])
     j = reached.join(s, "state", "left")
     return j.select("state", *[
-        F.col(c).bitwiseAND(F.bitwise_not(F.coalesce(F.col(c + suffix), F.lit(0)))).alias(c) for c in MASKS])
+        F.col(c).bitwiseAND(F.bitwise_not(F.coalesce(F.col(c + suffix), F.lit(0).cast("long")))).alias(c)
+        for c in WORDS])
 
 
 def _nonempty(df: DataFrame) -> DataFrame:
-    return df.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in MASKS]))
+    return df.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in WORDS]))
 
 
 def solved_slot_row(spark: SparkSession, slot_index: int = 0) -> DataFrame:
     corner, edge = slot_solved_codes(slot_index)
-    cols = [F.lit(1 << edge if j == corner else 0).cast("int").alias(MASKS[j]) for j in range(N_CODES)]
+    bit = corner * N_CODES + edge
+    cols = [F.lit((1 << (bit % 64)) if i == bit // 64 else 0).cast("long").alias(WORDS[i])
+            for i in range(N_WORDS)]
     return spark.range(1).select(F.lit(SOLVED_CROSS_KEY).cast("long").alias("state"), *cols)
 
 
 def breadth_first_sets(spark: SparkSession, out_dir: str, max_depth: int | None = None) -> DataFrame:
-    """Level sets of the BL xcross search: (dist, state, m0..m23) per level.
+    """Level sets of the BL xcross search: (dist, state, w0..w8) per level.
 
     Levels go to ``out_dir/dist=<d>``; the search stops when a level is empty.
+    Every move has an inverse, so a new level only needs the current and the
+    previous level subtracted.
     """
     solved_slot_row(spark).write.mode("errorifexists").parquet(f"{out_dir}/dist=0")
     current = spark.read.parquet(f"{out_dir}/dist=0")
@@ -127,7 +127,7 @@ def breadth_first_sets(spark: SparkSession, out_dir: str, max_depth: int | None
 
 def level_profile(levels: DataFrame) -> DataFrame:
     """States per distance: the sum of set bits per level."""
-    bits = reduce(lambda a, b: a + b, [F.bit_count(F.col(c)).cast("long") for c in MASKS])
+    bits = reduce(lambda a, b: a + b, [F.bit_count(F.col(c)).cast("long") for c in WORDS])
     return levels.groupBy(F.col("dist").cast("int").alias("dist")).agg(F.sum(bits).alias("states"))
 
 
@@ -139,26 +139,25 @@ DENSE_SCHEMA = T.StructType([
 
 def _fold_levels(batches):
     """Per cross state: the 576-character distance string from its level sets."""
-    shifts = np.arange(N_CODES, dtype=np.int64)
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
         out = np.full((n, DENSE_WIDTH), ord(UNREACHED), dtype=np.uint8)
         for i, levels in enumerate(pdf["levels"]):
-            grid = out[i].reshape(N_CODES, N_CODES)
             for lv in levels:
-                ms = np.asarray(lv["masks"], dtype=np.int64)
-                bits = (ms[:, None] >> shifts[None, :]) & 1
-                grid[bits.astype(bool)] = ord("a") + int(lv["dist"])
+                words = np.asarray(lv["words"], dtype=np.int64)
+                bits = np.unpackbits(words.view(np.uint8), bitorder="little").astype(bool)
+                out[i, bits] = ord("a") + int(lv["dist"])
         yield pd.DataFrame({"state": pdf["state"].to_numpy(),
                             "dists": [row.tobytes().decode("ascii") for row in out]})
 
 
 def dense_table(levels: DataFrame) -> DataFrame:
     """One row per cross state with the distance of each (corner, edge) code pair."""
+    ship_package(levels.sparkSession)
     grouped = (levels.select("state", F.struct(F.col("dist").cast("int").alias("dist"),
-                                               F.array(*[F.col(c) for c in MASKS]).alias("masks")).alias("lv"))
+                                               F.array(*[F.col(c) for c in WORDS]).alias("words")).alias("lv"))
                .groupBy("state").agg(F.collect_list("lv").alias("levels")))
     return grouped.mapInPandas(_fold_levels, DENSE_SCHEMA)
 
@@ -273,6 +272,7 @@ def best_slot_distribution(dense: DataFrame, max_dist: int = 12) -> DataFrame:
     into two halves of two slots); the per-state tails are summed per k and
     differenced into exact counts.
     """
+    ship_package(dense.sparkSession)
     views = (slot_views(dense)
              .groupBy("state").agg(F.collect_list(F.struct("slot_no", "dists")).alias("views")))
     tails = views.mapInPandas(best_slot_tails(max_dist), "k int, at_least long")

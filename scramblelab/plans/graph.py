@@ -1 +1,120 @@
-"""placeholder"""
+"""State-graph jobs: cross and cross-plus-slot distance tables and their profiles.
+
+The tables depend only on cube geometry, so they are built once per
+checkpoint folder and stored as committed table versions; scoring jobs read
+the stored copy.  Each job takes the scramble table folder because it runs
+beside the scoring of that table, but its rows never depend on the scrambles.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators import graph as g
+from ..operators import xcross as xc
+from ..session import store_dir
+from ..sources import store
+
+CROSS_TABLE = "cross_distance"
+PSEUDO_CROSS_TABLE = "pseudo_cross_distance"
+XCROSS_LEVELS = "xcross_levels"
+XCROSS_DENSE = "xcross_dense"
+
+
+def stored_table(spark: SparkSession, name: str, build) -> str:
+    """Path of the committed table ``name``, building it first if there is none.
+
+    ``build(path)`` writes the table to a fresh version folder; the version
+    is committed only after the build has finished, so a failed build is
+    never read and the next call builds again.
+    """
+    root = f"{store_dir(spark)}/{name}"
+    current = store.current_path(spark, root)
+    if current is None:
+        current = f"{root}/{store.new_version_name()}"
+        build(current)
+        store.write_text_file(spark, f"{current}/{store.MARKER}", "")
+    return current
+
+
+def cross_table(spark: SparkSession) -> DataFrame:
+    """The stored cross distance table: (state, dist) for all 190,080 states."""
+    path = stored_table(spark, CROSS_TABLE,
+                        lambda out: g.breadth_first(spark, g.solved_cross(spark), g.expand_cross, out))
+    return spark.read.parquet(path).select("state", F.col("dist").cast("byte").alias("dist"))
+
+
+def pseudo_cross_table(spark: SparkSession) -> DataFrame:
+    """Distances to the solved cross up to a turn of the bottom layer."""
+    path = stored_table(spark, PSEUDO_CROSS_TABLE,
+                        lambda out: g.breadth_first(spark, g.pseudo_cross_goals(spark), g.expand_cross, out))
+    return spark.read.parquet(path).select("state", F.col("dist").cast("byte").alias("dist"))
+
+
+def xcross_levels(spark: SparkSession) -> DataFrame:
+    """Level sets of the BL cross-plus-slot search: (dist, state, m0..m23)."""
+    path = stored_table(spark, XCROSS_LEVELS, lambda out: xc.breadth_first_sets(spark, out))
+    return spark.read.parquet(path)
+
+
+def xcross_dense(spark: SparkSession) -> DataFrame:
+    """One row per cross state with the 576 BL slot distances as a string."""
+    def build(out: str) -> None:
+        xc.dense_table(xcross_levels(spark)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(stored_table(spark, XCROSS_DENSE, build))
+
+
+# ---------------------------------------------------------------------------
+# Jobs of (spark, tables_dir)
+# ---------------------------------------------------------------------------
+
+def enumerate_cross_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every placement and orientation of the four bottom edges with its key."""
+    return g.enumerate_cross_states(spark)
+
+
+def cross_move_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cross state graph's edge table: (src, move, dst) for all 18 turns."""
+    return g.cross_moves(g.enumerate_cross_states(spark).select("state"))
+
+
+def rotate_cross_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cross state mapped to the state seen after turning the cube by y2."""
+    return g.rotate_cross(g.enumerate_cross_states(spark).select("state"), "y2")
+
+
+def cross_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cross state with its fewest-moves distance (stored for scoring)."""
+    return cross_table(spark)
+
+
+def cross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross states per distance, with the greatest distance on every row."""
+    p = g.profile(cross_table(spark))
+    return p.select("dist", F.col("states").cast("long").alias("states"), F.col("max_dist").cast("int"))
+
+
+def pseudo_cross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bottom-edge states per distance from the four pseudo-cross goals."""
+    p = g.profile(pseudo_cross_table(spark))
+    return p.select("dist", F.col("states").cast("long").alias("states"))
+
+
+def xcross_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored cross-plus-BL-slot table: per cross state, 576 slot distances.
+
+    Character ``24 * corner_code + edge_code`` of ``dists`` is ``'a' + dist``,
+    or ``'.'`` where the slot edge would sit on a cross edge's position.
+    """
+    return xcross_dense(spark)
+
+
+def xcross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cross-plus-one-slot states per distance (72,990,720 in all)."""
+    return xc.level_profile(xcross_levels(spark)).select("dist", F.col("states").cast("long"))
+
+
+def best_slot_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count of all cross-and-four-slot states by their best xcross length."""
+    return xc.best_slot_distribution(xcross_dense(spark))

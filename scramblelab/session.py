@@ -76,3 +76,31 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def store_dir(spark: SparkSession) -> str:
     """Folder for tables built once and reused, such as distance tables."""
     return f"{checkpoint_root(spark)}/scramblelab/store"
+
+
+_SHIPPED_KEY = "spark.scramblelab.pyfiles"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Jobs that run Python on executors (``mapInPandas``) call this first.  The
+    package is zipped once per session on the driver and added with
+    ``addPyFile``, which Spark copies to every executor.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "") == "1":
+        return
+    import os
+    import zipfile
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    fd, path = tempfile.mkstemp(prefix="scramblelab-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(pkg):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(path)
+    spark.conf.set(_SHIPPED_KEY, "1")
