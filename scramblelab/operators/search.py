@@ -64,6 +64,7 @@ def _slot_views() -> list:
 _VIEWS = _slot_views()
 
 _TABLES: dict = {}
+DEDUPE = True
 
 
 def load_table(frame: pd.DataFrame) -> tuple:
@@ -158,8 +159,10 @@ def optimal_length(table: tuple, codes: np.ndarray, slots: list, start_bound: in
             nxt, nlast = nxt[keep], nlast[keep]
             if len(nxt) == 0:
                 break
-            _, first = np.unique(_pack(nxt, nlast), return_index=True)
-            frontier, last = nxt[first], nlast[first]
+            if DEDUPE:
+                _, first = np.unique(_pack(nxt, nlast), return_index=True)
+                nxt, nlast = nxt[first], nlast[first]
+            frontier, last = nxt, nlast
         bound += 1
     raise ValueError("no solution within the move bound")
 

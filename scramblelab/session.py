@@ -54,7 +54,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     executor has to reach it.  A local session with none configured gets a
     fresh scratch folder of its own, as in tests.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
