@@ -213,3 +213,95 @@ SEARCH_SCHEMA = "sub_id long, colour string, slots string, moves int"
 
 __all__ = ["PAIRS", "TRIPLES", "search_rows", "optimal_length", "load_table", "SEARCH_SCHEMA",
            "CROSS_POSITIONS"]
+
+
+# ---------------------------------------------------------------------------
+# Cross with all edges oriented
+# ---------------------------------------------------------------------------
+
+_EO_TABLES: dict = {}
+
+
+def _eo_masks(codes: np.ndarray) -> np.ndarray:
+    """12-bit mask of positions holding a flipped edge, from N x 12 edge codes."""
+    pos = codes.astype(np.int64) // 2
+    flip = codes.astype(np.int64) % 2
+    return (flip << pos).sum(axis=1)
+
+
+def eo_distance_table() -> np.ndarray:
+    """Fewest moves to orient all edges, for each 12-bit flipped-position mask."""
+    if "eo" not in _EO_TABLES:
+        dist = np.full(1 << 12, UNREACHED, dtype=np.uint8)
+        dist[0] = 0
+        level = np.zeros(1, dtype=np.int64)
+        bits = np.arange(12)
+        d = 0
+        while len(level):
+            d += 1
+            flips = (level[:, None] >> bits[None, :]) & 1
+            codes = (2 * bits[None, :] + flips).astype(np.int64)
+            nxt = []
+            for m in range(18):
+                nxt.append(_eo_masks(_ET[codes, m]))
+            cand = np.unique(np.concatenate(nxt))
+            cand = cand[dist[cand] == UNREACHED]
+            dist[cand] = d
+            level = cand
+        _EO_TABLES["eo"] = dist
+    return _EO_TABLES["eo"]
+
+
+def cross_table_from_path(path: str) -> np.ndarray:
+    """Dense cross distances indexed by cross key, loaded once per worker."""
+    if path not in _EO_TABLES:
+        import pyarrow.dataset as ds
+        t = ds.dataset(_arrow_path(path), format="parquet", partitioning="hive").to_table().to_pandas()
+        dense = np.full(KEY_BASE ** 4, UNREACHED, dtype=np.uint8)
+        dense[t["state"].to_numpy(dtype=np.int64)] = t["dist"].to_numpy().astype(np.uint8)
+        _EO_TABLES[path] = dense
+    return _EO_TABLES[path]
+
+
+def eo_cross_length(cross: np.ndarray, eo: np.ndarray, codes: np.ndarray, max_bound: int = 20) -> int:
+    """Fewest moves to a solved cross with every edge oriented.
+
+    ``codes`` are the 12 edge codes of the pieces homed at positions 0-11;
+    pieces 8-11 are the cross edges.  Heuristic: the worse of the cross
+    distance and the edge-orientation distance.
+    """
+    def h(c: np.ndarray) -> np.ndarray:
+        key = (c[:, 8:12].astype(np.int64) * _POW).sum(axis=1)
+        return np.maximum(cross[key], eo[_eo_masks(c)]).astype(np.int64)
+
+    root = codes.reshape(1, -1).astype(np.uint8)
+    bound = int(h(root)[0])
+    if bound == 0:
+        return 0
+    while bound <= max_bound:
+        frontier, last = root, np.array([-9], dtype=np.int64)
+        for depth in range(1, bound + 1):
+            nxt, nlast = _expand(frontier, last, 0)
+            hv = h(nxt)
+            if np.any(hv == 0):
+                return depth
+            keep = depth + hv <= bound
+            nxt, nlast = nxt[keep], nlast[keep]
+            if len(nxt) == 0:
+                break
+            _, first = np.unique(_pack(nxt, nlast), return_index=True)
+            frontier, last = nxt[first], nlast[first]
+        bound += 1
+    raise ValueError("no solution within the move bound")
+
+
+def eo_cross_rows(cross_path: str):
+    """A ``mapInPandas`` function: (sub_id, colour, codes) -> (sub_id, colour, moves)."""
+    def run(batches):
+        cross = cross_table_from_path(cross_path)
+        eo = eo_distance_table()
+        for pdf in batches:
+            moves = [eo_cross_length(cross, eo, np.asarray(c, dtype=np.int64)) for c in pdf["codes"]]
+            yield pd.DataFrame({"sub_id": pdf["sub_id"].astype("int64"), "colour": pdf["colour"],
+                                "moves": pd.Series(moves, dtype="int32")})
+    return run

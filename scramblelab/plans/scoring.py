@@ -195,6 +195,17 @@ def score_scrambles(spark: SparkSession, tables_dir: str, table_root: str | None
 
 
 def eo_cross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Optimal length to a solved cross with all twelve edges oriented."""
-    from . import variants
-    return variants.eo_cross_lengths(spark, work_pieces(spark, tables_dir))
+    """Optimal length to a solved cross with all twelve edges oriented.
+
+    Orientation is read in each colour's frame (F/B quarter turns flip).  The
+    search runs per (scramble, colour) row against the stored cross table
+    and a 4,096-entry edge-orientation table built in each worker.
+    """
+    ship_package(spark)
+    graph.cross_table(spark)  # stored before tasks read it
+    path = store.current_path(spark, f"{store_dir(spark)}/{graph.CROSS_TABLE}")
+    rows = tracked(work_pieces(spark, tables_dir), [2 * p for p in range(12)], [0] * 12)
+    parts = max(spark.sparkContext.defaultParallelism * 4,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (rows.repartition(parts, "sub_id", "colour")
+            .mapInPandas(search.eo_cross_rows(path), "sub_id long, colour string, moves int"))
