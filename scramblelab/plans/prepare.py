@@ -111,3 +111,25 @@ def duplicate_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export rows breaking the target table's id and width rules."""
     return quality.constraint_violations(scan_export(spark, tables_dir))
+
+
+# DuckDB SQL over the raw table, stating what ``duplicate_export_rows`` returns.
+DUPLICATE_EXPORT_ROWS_SQL = """
+SELECT id, count(*)::BIGINT AS copies
+FROM scramble_export
+GROUP BY id, scramble, competition_id, event_id, round_type_id, group_id, is_extra, scramble_num
+HAVING count(*) > 1
+"""
+
+# DuckDB SQL stating what ``export_constraint_violations`` returns.
+EXPORT_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT DISTINCT id, rule FROM (
+    SELECT id, 'id_null' AS rule FROM scramble_export WHERE id IS NULL
+    UNION ALL SELECT id, 'id_negative' FROM scramble_export WHERE id < 0
+    UNION ALL SELECT id, 'id_repeated' FROM scramble_export WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+    UNION ALL SELECT id, 'competition_id_too_long' FROM scramble_export WHERE length(competition_id) > 32
+    UNION ALL SELECT id, 'event_id_too_long' FROM scramble_export WHERE length(event_id) > 6
+    UNION ALL SELECT id, 'round_type_id_too_long' FROM scramble_export WHERE length(round_type_id) > 1
+    UNION ALL SELECT id, 'group_id_too_long' FROM scramble_export WHERE length(group_id) > 3
+)
+"""
