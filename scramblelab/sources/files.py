@@ -12,17 +12,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import strip
 from ..schema import ENRICHED_FLAT_SCHEMA, EXPORT_COLUMNS, EXPORT_TEXT_SCHEMA, METRIC_NAMES
 from . import store
 
+# Read-side null marker: an unquoted empty field is null, a quoted "" stays an
+# empty string (the parser reports the two apart only when they differ).
+NULL_MARK = "\u0000"
+
 
 def write_export_csv(export: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header; text quoted with doubled quotes; nulls empty and unquoted."""
     (export.select(*EXPORT_COLUMNS).write.mode("errorifexists")
      .option("header", True).option("quoteAll", True).option("quote", '"').option("escape", '"')
      .option("nullValue", None).option("emptyValue", '""').option("lineSep", "\n")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
@@ -32,6 +38,7 @@ def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("header", True).option("multiLine", True)
             .option("quote", '"').option("escape", '"')
             .option("emptyValue", "").option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
 
 
@@ -82,18 +89,38 @@ def write_enriched_csv(enriched: DataFrame, path: str, line_sep: str = "\r\n") -
     """Headed CSV of the flat enriched table; nulls as empty fields."""
     (flatten_enriched(enriched).write.mode("errorifexists")
      .option("header", True).option("quote", '"').option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("emptyValue", '""')
      .option("lineSep", line_sep).csv(path))
 
 
 def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Bind the CSV fields by position to the 98 declared fields; fail on any bad row."""
-    renamed = [f.name for f in ENRICHED_FLAT_SCHEMA.fields]
-    raw = (spark.read.schema(ENRICHED_FLAT_SCHEMA)
+    """Bind the CSV fields by position to the 98 declared fields; fail on any bad row.
+
+    Fields are read as text first, so an unquoted empty field (null) and a
+    quoted empty string stay apart; then each is cast to its declared type
+    with ANSI casts, so a value that does not fit fails the whole load, as
+    does a row with the wrong number of fields.
+    """
+    names = [f.name for f in ENRICHED_FLAT_SCHEMA.fields]
+    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    raw = (spark.read.schema(text_schema)
            .option("header", True).option("enforceSchema", True)
            .option("quote", '"').option("escape", '"').option("multiLine", True)
-           .option("mode", "FAILFAST").csv(path))
-    raw = raw.toDF(*renamed)
-    return raw.select(*EXPORT_COLUMNS, F.array(*[F.col(n) for n in METRIC_NAMES]).alias("metrics"))
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("emptyValue", "").option("nullValue", NULL_MARK).option("mode", "FAILFAST").csv(path))
+
+    def typed(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return c.alias(f.name)
+        return F.when(c == "", F.lit(None)).otherwise(c).cast(f.dataType).alias(f.name)
+
+    flat = raw.select(*[typed(f) for f in ENRICHED_FLAT_SCHEMA.fields])
+    values = F.array(*[F.col(n) for n in METRIC_NAMES])
+    # A row written from null metrics has 90 empty fields; it reads back as null.
+    metrics = F.when(F.exists(values, lambda v: v.isNotNull()), values)
+    return flat.select(*EXPORT_COLUMNS, metrics.alias("metrics"))
 
 
 def load_enriched_table(spark: SparkSession, csv_path: str, table_root: str) -> DataFrame:
