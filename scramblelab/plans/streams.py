@@ -12,7 +12,6 @@ also a restartable batch job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import grid
 from ..operators import results as res
