@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,3 +118,29 @@ def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
     finally:
         folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+#: Bits of a membership filter: 4 MB, whatever the number of ids.
+FILTER_BITS = 1 << 25
+
+
+def likely_in(ids: DataFrame, column: str) -> Callable:
+    """A test whether an id may be among ``ids[column]``, to thin out a large side before a join shuffles it.
+
+    The ids' hashes are marked in a bitmap of fixed size that is gathered in parts of 4 KB.
+    The test has no false negatives; with very many ids it lets more rows through.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(FILTER_BITS)) + 1
+    parts = (ids.select(place(F.col(column)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in parts:
+        marks[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
+    shared = ids.sparkSession.sparkContext.broadcast(marks)
+
+    @F.arrow_udf("boolean")
+    def marked(bits: pa.Array) -> pa.Array:
+        at = bits.to_numpy(zero_copy_only=False).astype(np.int64) - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return lambda c: marked(place(c))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import kept, read_table, shingle_hashes, stored, word_hashes
+from .common import kept, likely_in, read_table, shingle_hashes, stored, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -160,7 +160,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     with stored(signatures(docs, min_words), "signatures") as signs:
         pairs = kept(candidates(signs))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
+    wanted = likely_in(pairs.select("doc_id").union(pairs.select("kept_id")), "doc_id")
+    texts = (docs.where("doc_id is not null").where(wanted(F.col("doc_id")))
+             .select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")))
     both = (pairs.join(texts, F.col("doc_id") == F.col("id")).drop("id")
             .join(texts.withColumnRenamed("text", "other"), F.col("kept_id") == F.col("id"))
             .select("doc_id", "kept_id", "text", "other", "windows"))
