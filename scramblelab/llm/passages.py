@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import kept, likely_in, read_table, shingle_hashes, stored, word_hashes
+from .common import kept, likely_in, mixed, read_table, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -70,10 +70,26 @@ def compact_windows(h: np.ndarray, width: int) -> list:
     return [w for w in out if w[2] - w[1] + 1 >= width]
 
 
+def linked(ids: np.ndarray, signs: np.ndarray) -> tuple:
+    """Keys and earlier holders for the windows of one batch.
+
+    A window whose signature a document with a smaller id has in the same batch is linked
+    to that one (the second array; else to its own document) and gets a key of its own.  So a passage
+    that very many documents share reaches the shuffle once a batch, not once a document.
+    """
+    order = np.lexsort((ids, signs))
+    opens = np.flatnonzero(np.concatenate(([True], np.diff(signs[order]) != 0))[:len(order)])
+    first = np.empty(len(ids), np.int64)
+    first[order] = np.repeat(ids[order][opens], np.diff(opens, append=len(order)))
+    later = first != ids
+    return np.where(later, mixed(signs ^ mixed(ids.astype(np.uint64))), signs), np.where(later, first, ids)
+
+
 def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
     """``doc_id``, ``sign`` and the shingles ``first`` to ``last`` of all compact windows.
 
-    Of a word said over and over, only the window that opens the run is kept.
+    ``kept_id`` names an earlier document with the signature, where its batch has one.  Of
+    a word said over and over, only the window that opens the run is kept.
     """
     salts = np.random.default_rng(23).integers(1, 1 << 62, hashes).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     width = min_words - SHINGLE_WORDS + 1
@@ -89,25 +105,26 @@ def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES
                     ids += [doc] * len(found)
                     signs.append(h[[w[0] for w in found]])
                     places += found
+            ids = np.array(ids, np.int64)
+            keys, earlier = linked(ids, np.concatenate(signs))
             _, first, last = np.array(places, np.int32).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(signs).view(np.int64)), pa.array(first), pa.array(last)],
-                                             ["doc_id", "sign", "first", "last"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.view(np.int64)), pa.array(earlier, mask=earlier == ids), pa.array(first), pa.array(last)],
+                                             ["doc_id", "sign", "kept_id", "first", "last"])
 
     return (docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, sign long, first int, last int"))
+            .mapInArrow(run, "doc_id long, sign long, kept_id long, first int, last int"))
 
 
 def candidates(signs: DataFrame, agreeing: int = AGREEING) -> DataFrame:
     """Pairs of documents to compare, with the windows whose signatures they share.
 
-    A document is paired with the first document that has the signature, so a passage
-    that m documents share gives m - 1 pairs for each hash function, not all m * m.
-    Returns ``doc_id``, ``kept_id`` and ``windows`` for pairs with at least ``agreeing``
-    signatures in common.
+    A window is paired with one document only, the first in its batch or else the first of
+    all that has its signature, so a passage that m documents share gives m - 1 pairs for
+    each hash function, not all m * m.  Returns ``doc_id``, ``kept_id`` and ``windows`` for
+    pairs with at least ``agreeing`` signatures in common.
     """
-    shared = (signs.groupBy("sign").agg(F.min("doc_id").alias("kept_id"), F.max("doc_id").alias("last_id"))
-              .where("kept_id < last_id").drop("last_id"))
-    return (signs.join(shared, "sign").where("doc_id > kept_id").groupBy("doc_id", "kept_id")
+    first = F.min("doc_id").over(Window.partitionBy("sign"))
+    return (signs.withColumn("kept_id", F.coalesce("kept_id", first)).where("doc_id > kept_id").groupBy("doc_id", "kept_id")
             .agg(F.collect_set(F.struct("sign", "first", "last")).alias("windows"))
             .where(F.size(F.array_distinct("windows.sign")) >= agreeing)
             .select("doc_id", "kept_id", F.transform("windows", lambda w: F.struct(w["first"], w["last"])).alias("windows")))
@@ -158,8 +175,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     lower case.  Null, empty and shorter texts and rows without an id have no
     passages.  Rows that repeat an id are not compared with each other.
     """
-    with stored(signatures(docs, min_words), "signatures") as signs:
-        pairs = kept(candidates(signs))
+    pairs = kept(candidates(signatures(docs, min_words)))
     wanted = likely_in(pairs.select("doc_id").union(pairs.select("kept_id")), "doc_id")
     texts = (docs.where("doc_id is not null").where(wanted(F.col("doc_id")))
              .select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")))
