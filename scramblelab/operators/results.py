@@ -43,9 +43,10 @@ def check_widths(files: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
 
     A file is accepted when its first line has exactly ``width`` fields and
     no later line has more; an empty file is rejected.  Keeps ``_lines``
-    (the split text) for the merge.
+    (the split text) for the merge.  Files are dealt out first, as one Parquet
+    row group may hold very many of them.
     """
-    split = spread_files(candidate_files(files)).select(
+    split = candidate_files(files).repartition("file_name").select(
         "file_name", "saved_at", _lines(F.col("content")).alias("_lines"))
     widths = split.select("*", F.transform("_lines", _width).alias("_widths"))
     return (widths.select(
@@ -68,19 +69,6 @@ def file_order_columns(name: Column | None = None) -> list:
     ]
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Spread file rows over the cluster when the scan yields too few tasks.
-
-    A small table of large text cells can arrive as one Parquet row group,
-    i.e. one task for every line of every file.  A large table already has
-    many scan partitions, and then nothing is shuffled.
-    """
-    sc = files.sparkSession.sparkContext
-    if files.rdd.getNumPartitions() < sc.defaultParallelism:
-        return files.repartition(sc.defaultParallelism, "file_name")
-    return files
-
-
 def merge_lines(files: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
     """Every line of an accepted file: file_name, line_no, id, metrics, saved_at.
 

@@ -171,114 +171,3 @@ def lookup_dist(dists: Column, corner: Column, edge: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Best of four slots: exact counts over the whole cross-and-four-slot space
 # ---------------------------------------------------------------------------
-
-def slot_views(dense: DataFrame) -> DataFrame:
-    """For each cross state and slot, the BL table row that answers for that slot.
-
-    Slot s at cross state k is answered by the BL row of the cube turned so s
-    comes to BL; the row is re-keyed back to k (codes are permuted later).
-    Returns (state, slot_no, dists).
-    """
-    parts = []
-    for s, slot in enumerate(SLOTS):
-        rot = SLOT_TO_BL[slot]
-        if not rot:
-            parts.append(dense.select("state", F.lit(s).alias("slot_no"), "dists"))
-            continue
-        back = {"y'": "y", "y": "y'", "y2": "y2"}[rot]
-        srcs, edge_map = cross_rotation(back)
-        emap = int_array(edge_map)
-        digits = [F.pmod(F.floor(F.col("state") / F.lit(float(KEY_BASE ** srcs[i]))), F.lit(KEY_BASE))
-                  for i in range(4)]
-        key = reduce(lambda a, b: a + b, [
-            F.element_at(emap, digits[i].cast("int") + 1).cast("long") * F.lit(KEY_BASE ** i) for i in range(4)])
-        parts.append(dense.select(key.alias("state"), F.lit(s).alias("slot_no"), "dists"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _slot_permutations() -> np.ndarray:
-    """perm[s][c * 24 + e] = index in the BL row for slot s's (corner c, edge e)."""
-    perms = []
-    for slot in SLOTS:
-        rot = SLOT_TO_BL[slot]
-        if not rot:
-            perms.append(np.arange(DENSE_WIDTH))
-            continue
-        edge_map, corner_map, _, _ = rotation_code_maps(rot)
-        perms.append(np.array([corner_map[c] * N_CODES + edge_map[e]
-                               for c in range(N_CODES) for e in range(N_CODES)]))
-    return np.stack(perms)
-
-
-def _pairs(n: int) -> np.ndarray:
-    return np.array([(a, b) for a in range(n) for b in range(a + 1, n)])
-
-
-def best_slot_tails(max_dist: int = 12):
-    """A ``mapInPandas`` function: per cross state, how many full states have
-    every one of the four xcross lengths at least k, for k = 0..max_dist."""
-    perms = _slot_permutations()
-    cp = _pairs(8)
-    ep = _pairs(8)
-    disjoint = (~np.any(cp[:, None, :, None] == cp[None, :, None, :], axis=(2, 3))).astype(np.float64)
-    thresholds = np.arange(max_dist + 1)
-
-    def tails_of(d: np.ndarray, free: np.ndarray) -> np.ndarray:
-        # d: (24, 24) distances with 255 where invalid -> (K, 8 corner pos, 8 free edge pos)
-        g = d.reshape(8, 3, 12, 2)[:, :, free, :]
-        valid = g != 255
-        ge = (g[None] >= thresholds[:, None, None, None, None]) & valid[None]
-        return ge.sum(axis=(2, 4)).astype(np.float64)
-
-    def half(t0: np.ndarray, t1: np.ndarray) -> np.ndarray:
-        a, b = cp[:, 0], cp[:, 1]
-        x, y = ep[:, 0], ep[:, 1]
-        A, B = a[:, None], b[:, None]
-        X, Y = x[None, :], y[None, :]
-        return (t0[:, A, X] * t1[:, B, Y] + t0[:, A, Y] * t1[:, B, X]
-                + t0[:, B, X] * t1[:, A, Y] + t0[:, B, Y] * t1[:, A, X])
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for state, views in zip(pdf["state"], pdf["views"]):
-                ds = {}
-                for v in views:
-                    raw = np.frombuffer(v["dists"].encode("ascii"), dtype=np.uint8).astype(np.int64)
-                    dist = np.where(raw == ord(UNREACHED), 255, raw - ord("a"))
-                    ds[int(v["slot_no"])] = dist[perms[int(v["slot_no"])]].reshape(N_CODES, N_CODES)
-                if len(ds) < 4:
-                    continue
-                occupied = {(int(state) // KEY_BASE ** i) % KEY_BASE // 2 for i in range(4)}
-                free = np.array([p for p in range(12) if p not in occupied])
-                t = [tails_of(ds[s], free) for s in range(4)]
-                left = half(t[0], t[1])
-                right = half(t[2], t[3])
-                spread = disjoint @ right @ disjoint.T
-                totals = np.einsum("kij,kij->k", left, spread)
-                rows.append(np.rint(totals).astype(np.int64))
-            if rows:
-                arr = np.stack(rows)
-                yield pd.DataFrame({"k": np.tile(thresholds, len(rows)).astype(np.int32),
-                                    "at_least": arr.reshape(-1)})
-    return run
-
-
-def best_slot_distribution(dense: DataFrame, max_dist: int = 12) -> DataFrame:
-    """Exact count of cross-and-four-slot states by their best xcross length.
-
-    Per cross state, the count of states with all four lengths at least k
-    multiplies per-slot orientation counts over disjoint placements (split
-    into two halves of two slots); the per-state tails are summed per k and
-    differenced into exact counts.
-    """
-    ship_package(dense.sparkSession)
-    views = (slot_views(dense)
-             .groupBy("state").agg(F.collect_list(F.struct("slot_no", "dists")).alias("views")))
-    tails = views.mapInPandas(best_slot_tails(max_dist), "k int, at_least long")
-    summed = tails.groupBy("k").agg(F.sum("at_least").alias("at_least"))
-    nxt = summed.select((F.col("k") - 1).alias("k"), F.col("at_least").alias("_next"))
-    return (summed.join(nxt, "k", "left")
-            .select(F.col("k").cast("int").alias("dist"),
-                    (F.col("at_least") - F.coalesce(F.col("_next"), F.lit(0))).cast("long").alias("states"))
-            .where(F.col("states") > 0))

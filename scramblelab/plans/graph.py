@@ -113,8 +113,3 @@ def xcross_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def xcross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-plus-one-slot states per distance (72,990,720 in all)."""
     return xc.level_profile(xcross_levels(spark)).select("dist", F.col("states").cast("long"))
-
-
-def best_slot_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact count of all cross-and-four-slot states by their best xcross length."""
-    return xc.best_slot_distribution(xcross_dense(spark))

@@ -145,66 +145,49 @@ __all__ = [
 ]
 
 
-UPSERT_STATE = "upsert_state"
-
-
-def _batch_label(saved_at) -> object:
-    """Result files are applied in batches by calendar month of saved_at."""
-    return F.date_format(saved_at, "yyyy-MM")
+SOURCE = "struct<saved_at:timestamp,line_no:int,file_name:string>"
 
 
 def merge_scored_batch(current: DataFrame, lines: DataFrame) -> DataFrame:
-    """Merge one batch's lines into the scored table by id.
+    """Merge new lines into the scored table by id.
 
-    A row's metrics are replaced when the batch holds a line for its id that
-    is newer by (saved_at, line_no) than the line the row came from; ids
-    with no metadata are ignored, and no id is ever duplicated.  Applying the
-    same batch twice gives the same table.
+    A row's metrics are replaced when there is a line for its id that is newer by
+    (saved_at, line_no, file_name) than the line the row came from, the rule of the
+    full build; ids with no metadata are ignored, and no id is ever duplicated.
+    Applying the same lines twice gives the same table.
     """
+    source = F.struct("saved_at", "line_no", "file_name")
     newest = (lines.where(F.col("id").isNotNull()).groupBy("id")
-              .agg(F.max_by(F.struct("metrics", "saved_at", "line_no"),
-                            F.struct("saved_at", "line_no")).alias("_n")))
-    joined = current.join(newest, "id", "left")
-    newer = F.col("_n").isNotNull() & (
-        F.col("_src").isNull()
-        | (F.struct(F.col("_n.saved_at"), F.col("_n.line_no")) > F.struct(F.col("_src.saved_at"), F.col("_src.line_no"))))
-    return joined.select(
+              .agg(F.max_by("metrics", source).alias("_metrics"), F.max(source).alias("_newest")))
+    newer = F.col("_newest").isNotNull() & (F.col("_src").isNull() | (F.col("_newest") > F.col("_src")))
+    return current.join(newest, "id", "left").select(
         "id", "scramble", *META_COLUMNS,
-        F.when(newer, F.col("_n.metrics")).otherwise(F.col("metrics")).alias("metrics"),
-        F.when(newer, F.struct(F.col("_n.saved_at").alias("saved_at"), F.col("_n.line_no").alias("line_no")))
-         .otherwise(F.col("_src")).alias("_src"))
+        F.when(newer, F.col("_metrics")).otherwise(F.col("metrics")).alias("metrics"),
+        F.when(newer, F.col("_newest")).otherwise(F.col("_src")).alias("_src"))
 
 
 def upsert_scored_table(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """Apply result files to the scored table batch by batch, in saved_at order.
+    """Bring the scored table up to date with the result files that it doesn't hold yet.
 
-    The table starts as every single scramble with null metrics.  Each batch
-    (a month of saved files) is merged by id and committed as a new version
-    that records the batch label; a rerun resumes after the last committed
-    batch, and replaying one changes nothing.  The final table equals the
-    scored table built from all files at once.
+    Each run takes every single scramble of the export, new ones included, keeps the
+    metrics that the table has, and merges the lines of all files whose names aren't
+    recorded as applied, however late they were saved.  The table is committed first
+    and the names after it; a run that stops in between applies those files again,
+    which changes nothing.  The table equals the one built from all files at once.
     """
     root = table_root or fresh_dir(spark, "upsert")
-    files = scan_result_files(spark, tables_dir)
-    labels = sorted(r[0] for r in files.select(_batch_label(F.col("saved_at")).alias("b")).distinct().collect())
-    current = store.read_current(spark, root)
+    files, applied = scan_result_files(spark, tables_dir), store.read_batches(spark, f"{root}/applied")
+    fresh = files if applied is None else files.join(applied, "file_name", "left_anti")
+    current = store.read_current(spark, f"{root}/table")
+    pieces = prep_plans.pieces(spark, tables_dir).select(F.col("sub_id").alias("id"), "scramble", *META_COLUMNS)
     if current is None:
-        base = (prep_plans.pieces(spark, tables_dir)
-                .select(F.col("sub_id").alias("id"), "scramble", *META_COLUMNS)
-                .withColumn("metrics", F.lit(None).cast("array<int>"))
-                .withColumn("_src", F.lit(None).cast("struct<saved_at:timestamp,line_no:int>"))
-                .withColumn("_batch", F.lit("").cast("string")))
-        store.write_version(base, root)
-        current = store.read_current(spark, root)
-    done = current.agg(F.max("_batch")).first()[0] or ""
-    for label in labels:
-        if label <= done:
-            continue
-        batch_lines = res.merge_lines(files.where(_batch_label(F.col("saved_at")) == label))
-        merged = merge_scored_batch(current.drop("_batch"), batch_lines).withColumn("_batch", F.lit(label))
-        store.write_version(merged, root)
-        current = store.read_current(spark, root)
-    return current.select("id", "scramble", *META_COLUMNS, "metrics").transform(enrich.add_best_of)
+        held = pieces.withColumn("metrics", F.lit(None).cast("array<int>")).withColumn("_src", F.lit(None).cast(SOURCE))
+    else:
+        held = pieces.join(current.select("id", "metrics", "_src"), "id", "left")
+    store.write_version(merge_scored_batch(held, res.merge_lines(fresh)), f"{root}/table")
+    store.write_version(fresh.select("file_name"), f"{root}/applied")
+    return (store.read_current(spark, f"{root}/table")
+            .select("id", "scramble", *META_COLUMNS, "metrics").transform(enrich.add_best_of))
 
 
 def load_enriched_csv(spark: SparkSession, csv_path: str, table_root: str) -> DataFrame:

@@ -1,104 +1,64 @@
 """Structured Streaming ingest of result files and polled grid reads.
 
-Both jobs read their table as a file stream and handle each micro-batch in
-``foreachBatch``.  Progress lives in the stream checkpoint; the tables they
-maintain are committed versions (see ``sources.store``), so a batch that
-fails before its commit leaves the previous version current, and a replayed
-batch finds its files or cells already applied and adds nothing.
-``trigger(availableNow=True)`` drains what is there and stops, so a run is
-also a restartable batch job.
+Both jobs read their table as a file stream.  Each micro-batch is written as one
+committed folder named by its number, so a batch that stops half way leaves
+nothing behind that counts, and one that runs again after its commit adds nothing.
+``trigger(availableNow=True)`` drains what is there and stops, so a run is also a
+restartable batch job.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import grid
 from ..operators import results as res
 from ..session import checkpoint_root
 from ..sources import store
-from ..sources.tables import GRID_COLUMNS_RAW, RESULT_COLUMNS
+from ..sources.tables import GRID_COLUMNS_RAW, table_path
 
 MERGED_COLUMNS = ["file_name", "line_no", "id", "metrics"]
+MERGED_SCHEMA = "file_name string, line_no int, id long, metrics array<int>"
+FILES_SCHEMA = "file_name string, content string, saved_at timestamp"
+GRID_SCHEMA = "scramble_id long, read_no int, col_name string, row_no int, cell string, read_at timestamp"
 FILES_PER_BATCH = 20
 
 
-def _current_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    cur = store.read_current(spark, root)
-    return cur if cur is not None else spark.createDataFrame([], schema)
+def work_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """The folder that keeps a job's progress for one input."""
+    return f"{checkpoint_root(spark)}/scramblelab/streams/{job}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
-def ingest_result_batch(batch: DataFrame, table_root: str) -> None:
-    """Judge each new file on its own content and append its accepted lines.
+def drain(spark: SparkSession, path: str, schema: str, base: str, convert) -> DataFrame | None:
+    """Write ``convert`` of everything new under ``path``; returns all rows written so far.
 
-    Files already recorded are skipped, so replaying a batch adds nothing.
-    The new version holds the earlier rows plus this batch's, and commits
-    only once written.
+    ``path`` may be one Parquet file or a folder of them.
     """
-    spark = batch.sparkSession
-    files = _current_or_empty(spark, f"{table_root}/files",
-                              "file_name string, lines int, width int, max_width int, accepted boolean")
-    lines = _current_or_empty(spark, f"{table_root}/lines",
-                              "file_name string, line_no int, id long, metrics array<int>")
-    fresh = batch.select(*RESULT_COLUMNS).join(files.select("file_name"), "file_name", "left_anti")
-    checked = res.check_widths(fresh).select("file_name", "lines", "width", "max_width", "accepted")
-    new_lines = res.merge_lines(fresh).select(*MERGED_COLUMNS)
-    store.write_version(files.unionByName(checked), f"{table_root}/files")
-    store.write_version(lines.unionByName(new_lines), f"{table_root}/lines")
+    pattern = path[:-1] + f"[{path[-1]}]"  # a stream takes a single file only through a pattern
+    (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+     .writeStream.foreachBatch(lambda batch, number: store.write_batch(convert(batch), f"{base}/batches", number))
+     .option("checkpointLocation", f"{base}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    return store.read_batches(spark, f"{base}/batches")
 
 
 def stream_result_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest result files as a stream; returns the merged lines after draining."""
-    base = work_dir or f"{checkpoint_root(spark)}/scramblelab/streams/result_files"
-    source = (spark.readStream.schema("file_name string, content string, saved_at timestamp")
-              .option("maxFilesPerTrigger", FILES_PER_BATCH)
-              .option("pathGlobFilter", "result_files.parquet")
-              .parquet(tables_dir))
-    query = (source.writeStream
-             .foreachBatch(lambda df, _: ingest_result_batch(df.orderBy("saved_at", "file_name"), f"{base}/tables"))
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    out = store.read_current(spark, f"{base}/tables/lines")
-    if out is None:
-        return spark.createDataFrame([], "file_name string, line_no int, id long, metrics array<int>")
-    return out.select(*MERGED_COLUMNS)
-
-
-def apply_grid_batch(batch: DataFrame, table_root: str) -> None:
-    """Add a batch of cells and refresh the latest complete read of the scrambles it touches.
-
-    Cells are kept (de-duplicated) so a read that spans batches is judged on
-    all its cells; only the touched scrambles are recomputed and upserted by
-    scramble_id into the metrics table.
-    """
-    spark = batch.sparkSession
-    cells = _current_or_empty(spark, f"{table_root}/cells",
-                              "scramble_id long, read_no int, col_name string, row_no int, cell string, "
-                              "read_at timestamp")
-    metrics = _current_or_empty(spark, f"{table_root}/metrics",
-                                "scramble_id long, read_no int, last_read_at timestamp, metrics array<int>")
-    all_cells = cells.unionByName(batch.select(*GRID_COLUMNS_RAW)).dropDuplicates()
-    touched = batch.select("scramble_id").distinct()
-    latest = grid.latest_complete(grid.read_summaries(all_cells.join(touched, "scramble_id", "left_semi")))
-    kept = metrics.join(touched, "scramble_id", "left_anti")
-    store.write_version(all_cells, f"{table_root}/cells")
-    store.write_version(kept.unionByName(latest), f"{table_root}/metrics")
+    """Ingest result files as they arrive; returns the accepted lines of all files so far."""
+    lines = drain(spark, table_path(tables_dir, "result_files"), FILES_SCHEMA,
+                  work_dir or work_folder(spark, tables_dir, "result_files"),
+                  lambda files: res.merge_lines(files).select(*MERGED_COLUMNS))
+    return spark.createDataFrame([], MERGED_SCHEMA) if lines is None else lines
 
 
 def stream_grid_reads(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Follow grid reads as a stream; returns each scramble's latest complete metrics."""
-    base = work_dir or f"{checkpoint_root(spark)}/scramblelab/streams/grid_reads"
-    source = (spark.readStream.schema(
-                  "scramble_id long, read_no int, col_name string, row_no int, cell string, read_at timestamp")
-              .option("pathGlobFilter", "grid_reads.parquet")
-              .parquet(tables_dir))
-    query = (source.writeStream
-             .foreachBatch(lambda df, _: apply_grid_batch(df, f"{base}/tables"))
-             .option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    out = store.read_current(spark, f"{base}/tables/metrics")
-    if out is None:
-        return spark.createDataFrame([], "scramble_id long, read_no int, last_read_at timestamp, metrics array<int>")
-    return out.select("scramble_id", "read_no", "last_read_at", "metrics")
+    """Follow grid reads as they arrive; returns each scramble's latest complete metrics.
+
+    Cells are kept as they came, so a read that spans batches is judged on all its cells.
+    """
+    cells = drain(spark, table_path(tables_dir, "grid_reads"), GRID_SCHEMA,
+                  work_dir or work_folder(spark, tables_dir, "grid_reads"),
+                  lambda reads: reads.select(*GRID_COLUMNS_RAW))
+    cells = spark.createDataFrame([], GRID_SCHEMA) if cells is None else cells.dropDuplicates()
+    return grid.latest_complete(grid.read_summaries(cells)).select("scramble_id", "read_no", "last_read_at", "metrics")

@@ -24,22 +24,40 @@ NULL_MARK = "\u0000"
 
 
 def write_export_csv(export: DataFrame, path: str) -> None:
-    """UTF-8 CSV with a header; text quoted with doubled quotes; nulls empty and unquoted."""
+    """UTF-8 CSV with a header; doubled quotes inside quoted text; nulls empty and unquoted, empty text quoted."""
     (export.select(*EXPORT_COLUMNS).write.mode("errorifexists")
-     .option("header", True).option("quoteAll", True).option("quote", '"').option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""').option("lineSep", "\n")
+     .option("header", True).option("quote", '"').option("escape", '"')
+     .option("emptyValue", '""').option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
+def _read_headed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Bind the fields of a headed CSV by position to ``schema``; fail on any bad row.
+
+    Fields are read as text first, so an unquoted empty field (null) and a
+    quoted empty string stay apart; then each is cast to its declared type
+    with ANSI casts, so a value that does not fit fails the whole load, as
+    does a row with the wrong number of fields.
+    """
+    raw = (spark.read.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
+           .option("header", True).option("enforceSchema", True)
+           .option("quote", '"').option("escape", '"').option("multiLine", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .option("emptyValue", "").option("nullValue", NULL_MARK).option("mode", "FAILFAST").csv(path))
+
+    def typed(f):
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            return c.alias(f.name)
+        return F.when(c == "", F.lit(None)).otherwise(c).cast(f.dataType).alias(f.name)
+
+    return raw.select(*[typed(f) for f in schema.fields])
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the headed export CSV with the declared schema (id as text), no inference."""
-    return (spark.read.schema(EXPORT_TEXT_SCHEMA)
-            .option("header", True).option("multiLine", True)
-            .option("quote", '"').option("escape", '"')
-            .option("emptyValue", "").option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
+    return _read_headed_csv(spark, path, EXPORT_TEXT_SCHEMA)
 
 
 def write_work_files(work: DataFrame, path: str) -> None:
@@ -95,28 +113,8 @@ def write_enriched_csv(enriched: DataFrame, path: str, line_sep: str = "\r\n") -
 
 
 def read_enriched_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Bind the CSV fields by position to the 98 declared fields; fail on any bad row.
-
-    Fields are read as text first, so an unquoted empty field (null) and a
-    quoted empty string stay apart; then each is cast to its declared type
-    with ANSI casts, so a value that does not fit fails the whole load, as
-    does a row with the wrong number of fields.
-    """
-    names = [f.name for f in ENRICHED_FLAT_SCHEMA.fields]
-    text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    raw = (spark.read.schema(text_schema)
-           .option("header", True).option("enforceSchema", True)
-           .option("quote", '"').option("escape", '"').option("multiLine", True)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("emptyValue", "").option("nullValue", NULL_MARK).option("mode", "FAILFAST").csv(path))
-
-    def typed(f):
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            return c.alias(f.name)
-        return F.when(c == "", F.lit(None)).otherwise(c).cast(f.dataType).alias(f.name)
-
-    flat = raw.select(*[typed(f) for f in ENRICHED_FLAT_SCHEMA.fields])
+    """The enriched table from its headed CSV with 98 fields; fail on any bad row."""
+    flat = _read_headed_csv(spark, path, ENRICHED_FLAT_SCHEMA)
     values = F.array(*[F.col(n) for n in METRIC_NAMES])
     # A row written from null metrics has 90 empty fields; it reads back as null.
     metrics = F.when(F.exists(values, lambda v: v.isNotNull()), values)

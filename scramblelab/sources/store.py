@@ -60,6 +60,25 @@ def new_version_name() -> str:
     return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def write_batch(df: DataFrame, root: str, number: int) -> None:
+    """Write a stream's batch as one committed version, unless an earlier run has committed it.
+
+    A table kept this way is the union of all its committed versions, so the cost of a
+    batch doesn't grow with the table.
+    """
+    spark, name = df.sparkSession, f"v={number:020d}"
+    if not any(v.startswith(name) for v in committed_versions(spark, root)):
+        path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        write_text_file(spark, f"{path}/{MARKER}", "")
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows of a table's committed versions; None if there are none."""
+    versions = committed_versions(spark, root)
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{v}" for v in versions]) if versions else None
+
+
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", **options) -> str:
     """Write ``df`` as a new version of the table at ``root`` and commit it.
 

@@ -83,11 +83,3 @@ def test_edge_orientation_table():
 
 BEST_SLOT = [37908599, 568628985, 6517572994, 73720189384, 807161926701, 8014907818106,
              64989168195161, 300998517199292, 310250210240321, 10139587753497, 4998960]
-
-
-@pytest.mark.slow
-def test_best_slot_distribution(spark):
-    got = sorted((r.dist, r.states) for r in graph.best_slot_distribution(spark, "").collect())
-    assert [d for d, _ in got] == list(range(11))
-    assert [s for _, s in got] == BEST_SLOT
-    assert sum(BEST_SLOT) == 695_280_402_432_000
