@@ -78,7 +78,8 @@ class FactorisationMachine:
         return self.bias + np.add.reduceat(self.weights[ids] * values, at) + pairs, ids, values, parts, sums
 
     def score(self, rows: list) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.raw(rows)[0], -30, 30))) if rows else np.empty(0)
+        raw = [self.raw(rows[k:k + BATCH])[0] for k in range(0, len(rows), BATCH)]
+        return 1 / (1 + np.exp(-np.clip(np.concatenate(raw or [np.empty(0)]), -30, 30)))
 
 
 def train(rows: list, y: np.ndarray, epochs: int = EPOCHS, rate: float = 0.1, decay: float = 1e-4) -> FactorisationMachine:
@@ -133,7 +134,8 @@ def quality(model: FactorisationMachine, text: Column) -> Column:
     """A text's chance of being good, from 0 to 1; null and empty texts are scored like any other."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score([features(t) for t in texts.to_pylist()]), pa.float64())
+        parts = [model.score([features(t) for t in texts[k:k + BATCH].to_pylist()]) for k in range(0, len(texts), BATCH)]
+        return pa.array(np.concatenate(parts or [np.empty(0)]), pa.float64())
 
     return score(text.cast("binary"))
 
