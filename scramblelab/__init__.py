@@ -11,7 +11,7 @@ Sub-packages:
 * ``functions`` -- column expressions (tokens, wide moves, rounding, lookups)
 * ``operators`` -- ``DataFrame -> DataFrame`` steps that compose with ``transform``
 * ``plans``     -- whole jobs of ``(spark, tables_dir)`` built from operators
-* ``streaming`` -- Structured Streaming versions of the ingest jobs
+* ``llm``       -- jobs on text for language-model training
 """
 
 __all__ = ["geometry", "schema", "session"]
