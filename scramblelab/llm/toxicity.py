@@ -162,17 +162,20 @@ def heads(terms) -> set:
 
 @dataclass
 class ToxicityModel:
-    """``chance`` of toxicity is logistic in the strongest evidence of a text."""
+    """The chance of toxicity is logistic in a text's strongest evidence and its size.
+
+    Long texts have more doubtful evidence by accident, so one clear word says more in a short text.
+    """
 
     costs: np.ndarray
     weight: dict
-    offset: float
-    slope: float
+    slopes: np.ndarray
 
     def scores(self, texts: list) -> np.ndarray:
         reader, first = _reader(self), heads(self.weight)
-        raw = np.array([strongest(reader.words(t or ""), self.weight, first) for t in texts])
-        return 1 / (1 + np.exp(-(self.offset + self.slope * raw)))
+        found = [reader.words(t or "") for t in texts]
+        raw = np.array([strongest(words, self.weight, first) for words in found])
+        return 1 / (1 + np.exp(-np.clip(design(raw, np.array([len(words) for words in found])) @ self.slopes, -30, 30)))
 
 
 @lru_cache(1)
@@ -184,14 +187,19 @@ def _reader(model: ToxicityModel) -> Reader:
     return _shared_reader(model.costs.tobytes(), model.costs.shape)
 
 
-def logistic(x: np.ndarray, y: np.ndarray) -> tuple:
-    """Offset and slope of a logistic curve, by Newton's method with a slight pull to zero."""
-    design, w = np.stack([np.ones(len(x)), x], axis=1), np.zeros(2)
+def design(raw: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What the score depends on: a constant, the evidence, and the number of words on a log scale."""
+    return np.stack([np.ones(len(raw)), raw, np.log1p(words)], axis=1)
+
+
+def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Slopes of a logistic curve, by Newton's method with a slight pull to zero."""
+    w = np.zeros(x.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        slope = design.T @ (p - y) + 0.01 * w
-        w = w - np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), slope)
-    return float(w[0]), float(w[1])
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (p - y) + 0.01 * w
+        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(w)), slope)
+    return w
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, rows: int = SAMPLE) -> ToxicityModel:
@@ -231,13 +239,13 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, rows: int = SAMPLE)
     def judge(batches):
         reader = Reader(costs)
         for b in batches:
-            raw = [strongest(reader.words(text), counts, first, lambda c, y=y: evidence(c[0] - y, c[1] - 1 + y if c[1] else 0, share))
-                   for text, y in zip(b.column(0).to_pylist(), b.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(raw, pa.float64()), b.column(1)], ["raw", "y"])
+            found = [reader.words(text) for text in b.column(0).to_pylist()]
+            raw = [strongest(words, counts, first, lambda c, y=y: evidence(c[0] - y, c[1] - 1 + y if c[1] else 0, share))
+                   for words, y in zip(found, b.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([pa.array(raw, pa.float64()), pa.array([len(words) for words in found], pa.int64()), b.column(1)], ["raw", "words", "y"])
 
-    judged = sample.mapInArrow(judge, "raw double, y int").toArrow()
-    offset, slope = logistic(judged.column("raw").to_numpy(), judged.column("y").to_numpy()) if n else (0.0, 0.0)
-    return ToxicityModel(costs, {t: float(evidence(*c, share)) for t, c in counts.items()}, offset, slope)
+    raw, words, y = (c.to_numpy() for c in sample.mapInArrow(judge, "raw double, words long, y int").toArrow().columns)
+    return ToxicityModel(costs, {t: float(evidence(*c, share)) for t, c in counts.items()}, logistic(design(raw, words), y) if n else np.zeros(3))
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
