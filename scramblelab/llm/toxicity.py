@@ -9,8 +9,8 @@ Texts are scored by the evidence of their restored words.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -101,33 +101,34 @@ def restore(word: str, costs: np.ndarray) -> str:
     return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
 
 
-@dataclass
-class Reader:
-    """Finds the words of a text, with disguised ones restored."""
+class Reader(dict):
+    """Maps each token to its word, with disguised ones restored, and remembers the answers."""
 
-    costs: np.ndarray
-    seen: dict = field(default_factory=dict)
+    def __init__(self, costs: np.ndarray):
+        super().__init__()
+        self.costs = costs
 
     def plain(self, word: str) -> str:
-        if word not in self.seen:
-            if len(self.seen) > FLUSH:
-                self.seen.clear()
-            self.seen[word] = restore(word, self.costs) if HAS_LETTER.search(word) else ""
-        return self.seen[word]
+        return restore(word, self.costs) if HAS_LETTER.search(word) else ""
+
+    def __missing__(self, token: str) -> str:
+        word = token
+        if not word.isalpha():
+            word = word.strip(AROUND)
+            if word.endswith("$$$"):
+                word = word.rstrip("$").strip(AROUND)
+            if not word.isalpha():
+                word = self.plain(word)
+        if TRIPLE.search(word):
+            word = self.plain(word)
+        self[token] = word
+        return word
 
     def words(self, text: str) -> set:
+        if len(self) > FLUSH:
+            self.clear()
         text = text.lower()
-        repeated, found = TRIPLE.search(text), set()
-        for word in set(text.split()):
-            if not word.isalpha():
-                word = word.strip(AROUND)
-                if word.endswith("$$$"):
-                    word = word.rstrip("$").strip(AROUND)
-                if not word.isalpha():
-                    word = self.plain(word)
-            if repeated and TRIPLE.search(word):
-                word = self.plain(word)
-            found.add(word)
+        found = set(map(self.__getitem__, set(text.split())))
         for run in SPACED.finditer(text):
             whole = self.plain(run[0])
             found.update(whole[i:] for i in range(len(whole) - 3))
@@ -144,20 +145,26 @@ def evidence(toxic, clean, share: float):
     return np.log((toxic + PRIOR * share) / (clean + PRIOR * (1 - share)) * (1 - share) / share)
 
 
-def strongest(words: set, weight: dict, stem_heads: set, value=lambda w: w) -> float:
-    """The summed squares of a text's strongest pieces of evidence, one a word; one clear word outweighs some doubtful ones."""
-    found = []
-    for word in words:
-        if word[:4] in stem_heads:
-            best = max((value(weight[s]) for s in stems(word) if s in weight), default=0)
-            if best > 0:
-                found.append(best)
-    return float(sum(x * x for x in sorted(found)[-STRONGEST:]))
+class Evidence(dict):
+    """Maps each word to the best evidence of its features, 0 if there is none, and remembers the answers."""
 
+    def __init__(self, weight: dict):
+        super().__init__()
+        self.weight = weight
 
-def heads(terms) -> set:
-    """The first four letters of the words that have evidence."""
-    return {t.removesuffix("$")[:4] for t in terms}
+    def __missing__(self, word: str) -> float:
+        best = 0.0
+        for feature in stems(word):
+            if feature in self.weight and self.weight[feature] > best:
+                best = self.weight[feature]
+        self[word] = best
+        return best
+
+    def strongest(self, words: set) -> float:
+        """The summed squares of a text's strongest pieces of evidence, one a word; one clear word outweighs some doubtful ones."""
+        if len(self) > FLUSH:
+            self.clear()
+        return sum(x * x for x in sorted(map(self.__getitem__, words))[-STRONGEST:])
 
 
 @dataclass
@@ -171,20 +178,16 @@ class ToxicityModel:
     weight: dict
     slopes: np.ndarray
 
-    def scores(self, texts: list) -> np.ndarray:
-        reader, first = _reader(self), heads(self.weight)
-        found = [reader.words(t or "") for t in texts]
-        raw = np.array([strongest(words, self.weight, first) for words in found])
-        return 1 / (1 + np.exp(-np.clip(design(raw, np.array([len(words) for words in found])) @ self.slopes, -30, 30)))
-
+    @cached_property
+    def known(self) -> tuple:
+        """Words and evidence looked up so far."""
+        return Reader(self.costs), Evidence(self.weight)
 
-@lru_cache(1)
-def _shared_reader(key: bytes, shape: tuple) -> Reader:
-    return Reader(np.frombuffer(key).reshape(shape))
-
-
-def _reader(model: ToxicityModel) -> Reader:
-    return _shared_reader(model.costs.tobytes(), model.costs.shape)
+    def scores(self, texts: list) -> np.ndarray:
+        reader, evidence_of = self.known
+        found = [(evidence_of.strongest(words), len(words)) for words in (reader.words(t or "") for t in texts)]
+        raw, words = np.array(found, float).reshape(-1, 2).T
+        return 1 / (1 + np.exp(-np.clip(design(raw, words) @ self.slopes, -30, 30)))
 
 
 def design(raw: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -234,15 +237,14 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, rows: int = SAMPLE)
     odds = (F.col("toxic") + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share))
     table = counted.where(odds > 1.5 * share / (1 - share)).orderBy(odds.desc(), "term").limit(TERMS).collect()
     counts = {r.term: (r.toxic, r.clean) for r in table}
-    first = heads(counts)
 
     def judge(batches):
         reader = Reader(costs)
+        others = [Evidence({t: float(evidence(a - y, max(0, c - 1 + y), share)) for t, (a, c) in counts.items()}) for y in (0, 1)]
         for b in batches:
-            found = [reader.words(text) for text in b.column(0).to_pylist()]
-            raw = [strongest(words, counts, first, lambda c, y=y: evidence(c[0] - y, c[1] - 1 + y if c[1] else 0, share))
-                   for words, y in zip(found, b.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(raw, pa.float64()), pa.array([len(words) for words in found], pa.int64()), b.column(1)], ["raw", "words", "y"])
+            found = [(others[y].strongest(words), len(words)) for words, y in
+                     ((reader.words(text), y) for text, y in zip(b.column(0).to_pylist(), b.column(1).to_pylist()))]
+            yield pa.RecordBatch.from_arrays([pa.array([e for e, _ in found], pa.float64()), pa.array([n for _, n in found], pa.int64()), b.column(1)], ["raw", "words", "y"])
 
     raw, words, y = (c.to_numpy() for c in sample.mapInArrow(judge, "raw double, words long, y int").toArrow().columns)
     return ToxicityModel(costs, {t: float(evidence(*c, share)) for t, c in counts.items()}, logistic(design(raw, words), y) if n else np.zeros(3))
