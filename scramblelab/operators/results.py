@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strict_int
-from ..schema import N_METRICS
+from ..schema import COLOURS, EXPORT_COLUMNS, METRIC_NAMES, N_METRICS, SINGLE_TARGETS, TARGETS
 from .ordering import running_offset
 
 # File names the merge never reads: the merged output and the two metadata
@@ -134,6 +134,64 @@ def incomplete_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "id", "present"))
 
 
+def slots_of(target: str) -> set:
+    return set() if target == "C" else set(target.split("_"))
+
+
+def law_violations(lines: DataFrame) -> DataFrame:
+    """Line values that fall when one more slot has to be solved, which no true length does.
+
+    One row per line, colour and pair of targets of which ``larger`` has one slot more.
+    """
+    rules = []
+    for c, colour in enumerate(COLOURS):
+        for i, smaller in enumerate(TARGETS):
+            for j, larger in enumerate(TARGETS):
+                if slots_of(smaller) < slots_of(larger) and len(slots_of(larger)) == len(slots_of(smaller)) + 1:
+                    value = [F.element_at("metrics", c * len(TARGETS) + k + 1) for k in (i, j)]
+                    rules.append(F.struct(F.lit(colour).alias("colour"), F.lit(smaller).alias("smaller"), F.lit(larger).alias("larger"),
+                                          value[0].alias("smaller_moves"), value[1].alias("larger_moves")))
+    broken = F.filter(F.array(*rules), lambda x: x.larger_moves < x.smaller_moves)
+    return lines.select("file_name", "line_no", "id", F.explode(broken).alias("r")).select("file_name", "line_no", "id", "r.*")
+
+
+def length_mismatches(lines: DataFrame, exact: DataFrame) -> DataFrame:
+    """Line values that can't be right for their scramble.
+
+    ``exact`` holds true lengths (``sub_id``, ``colour``, ``target``, ``moves``) of the cross and of single slots.
+    Values of several slots are only checked against the longest of these slots.
+    """
+    known = ["C", *SINGLE_TARGETS]
+    per_id = exact.groupBy(F.col("sub_id").alias("id")).agg(*[
+        F.max(F.when((F.col("colour") == c) & (F.col("target") == t), F.col("moves"))).alias(f"{c}_{t}")
+        for c in COLOURS for t in known])
+    checks = []
+    for i, name in enumerate(METRIC_NAMES):
+        colour, target = name.split("_", 1)
+        least = [F.col(f"{colour}_{t}") for t in known if t == target or t in slots_of(target)]
+        checks.append(F.struct(F.lit(name).alias("metric"), F.element_at("metrics", i + 1).alias("reported"),
+                               (least[0] if len(least) == 1 else F.greatest(*least)).alias("expected"),
+                               F.lit(target in known).alias("fixed")))
+    wrong = F.filter(F.array(*checks), lambda x: (x.reported < x.expected) | (x.fixed & (x.reported > x.expected)))
+    return (lines.join(per_id, "id").select("file_name", "line_no", "id", F.explode(wrong).alias("r"))
+            .select("file_name", "line_no", "id", "r.metric", "r.reported", "r.expected"))
+
+
+def missing_columns(files: DataFrame, merged_name: str = "cross.csv") -> DataFrame:
+    """Columns of the final table that neither the export nor an earlier merged file's header has.
+
+    Without such a file there are no rows; of several, the one saved last counts.
+    """
+    newest = (files.where(F.col("file_name") == merged_name)
+              .groupBy("file_name").agg(F.max(F.struct("saved_at", "content")).alias("f")))
+    header = F.split(F.element_at(F.split(F.coalesce("f.content", F.lit("")), "\r?\n"), 1), ",")
+    names = F.transform(header, lambda n: F.regexp_replace(n, r"^\s+|\s+$", ""))
+    declared = F.array(*[F.struct(F.lit(i).alias("position"), F.lit(c).alias("column"))
+                         for i, c in enumerate([*EXPORT_COLUMNS, *METRIC_NAMES], 1) if c not in EXPORT_COLUMNS[1:]])
+    return (newest.select(names.alias("names"))
+            .select(F.explode(F.filter(declared, lambda d: ~F.array_contains("names", d.column))).alias("d")).select("d.*"))
+
+
 def repeated_downloads(files: DataFrame) -> DataFrame:
     """Files whose non-empty content also belongs to an earlier-saved file.
 

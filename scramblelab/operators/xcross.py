@@ -1,4 +1,4 @@
-"""Cross-plus-one-slot distances held as bit sets per cross state.
+"""Distances of the cross with one slot, or with all edges oriented, as bit sets per cross state.
 
 The 72,990,720 states of the cross and one slot (BL) are grouped by their
 cross key: one row per cross state carries a 576-bit set (nine longs), bit
@@ -12,7 +12,11 @@ For lookups the levels are folded into one dense row per cross state: a
 576-character string whose character ``24 * corner + edge`` encodes the
 distance (``'a' + dist``; ``'.'`` where the edge position is taken by the
 cross).  That table has a fixed size (190,080 rows of 576 bytes) whatever
-the data, so scoring jobs may broadcast it after checking its size.
+the data, so scoring jobs may broadcast it.
+
+The cross with all edges oriented works alike: one row per placement of the
+cross edges (11,880) carries a set over the 2,048 possible flips of the twelve
+edges, as the number of flipped edges is always even.
 """
 
 from __future__ import annotations
@@ -25,19 +29,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.cube import all_moves, apply_move_to_key, int_array
+from ..functions.cube import int_array
 from ..session import ship_package
 from ..geometry import (
-    KEY_BASE, SLOT_TO_BL, SLOTS, SOLVED_CROSS_KEY, corner_move_table, cross_rotation,
-    edge_move_table, inverse_move, rotation_code_maps, slot_solved_codes,
+    CROSS_POSITIONS, KEY_BASE, SLOT_TO_BL, SLOTS, SOLVED_CROSS_KEY, corner_move_table, cross_rotation,
+    edge_move_table, inverse_move, move_index, rotation_code_maps, slot_solved_codes,
 )
 
 N_CODES = 24
 DENSE_WIDTH = N_CODES * N_CODES
-N_WORDS = DENSE_WIDTH // 64
-WORDS = [f"w{i}" for i in range(N_WORDS)]
+N_FLIPS = 2048
+N_EDGES = 12
 UNREACHED = "."
-LEVEL_SCHEMA = "state long, " + ", ".join(f"{w} long" for w in WORDS)
+#: Short inserts of a pair into the BL slot; each leaves the cross solved.
+INSERTS = ["", "L U L'", "L U' L'", "B' U B", "B' U' B"]
+
+
+def words_of(df: DataFrame) -> list:
+    """The columns that hold a level's bit sets, in order."""
+    return [c for c in df.columns if c.startswith("w")]
+
+
+def _row(spark: SparkSession, state: int, bits: set, width: int) -> DataFrame:
+    """One state with a set of ``width`` bits."""
+    marks = np.zeros(width, np.uint8)
+    marks[list(bits)] = 1
+    words = np.packbits(marks, bitorder="little").view(np.int64)
+    cols = [F.lit(int(w)).cast("long").alias(f"w{i}") for i, w in enumerate(words)]
+    return spark.range(1).select(F.lit(state).cast("long").alias("state"), *cols)
 
 
 def _bit_sources() -> np.ndarray:
@@ -52,67 +71,107 @@ def _bit_sources() -> np.ndarray:
     return out
 
 
-def _expand_batches(batches):
-    """All 18 successors of each (cross state, 576-bit slot set) row."""
-    src = _bit_sources()
+def _flip_sources() -> np.ndarray:
+    """``src[m, j]``: the flips that move m turns into flips j.
+
+    Flips are numbered by the bits of edge positions 0-10; the last follows from the even sum.
+    """
     et = np.array(edge_move_table()).reshape(N_CODES, 18)
-    pow24 = np.array([KEY_BASE ** i for i in range(4)], dtype=np.int64)
+    idx = np.arange(N_FLIPS)
+    flips = (idx[:, None] >> np.arange(N_EDGES - 1)) & 1
+    flips = np.column_stack([flips, flips.sum(axis=1) % 2])
+    out = np.zeros((18, N_FLIPS), dtype=np.int64)
+    for m in range(18):
+        codes = et[2 * np.arange(N_EDGES) + flips, m]
+        out[m, ((codes % 2) << (codes // 2)).sum(axis=1) % N_FLIPS] = idx
+    return out
+
+
+def _expand(batches, src: np.ndarray, moved_digits: np.ndarray, base: int):
+    """All 18 successors of each (state, bit set) row."""
+    powers = np.array([base ** i for i in range(4)], dtype=np.int64)
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        state = pdf["state"].to_numpy(dtype=np.int64)
-        digits = (state[:, None] // pow24[None, :]) % KEY_BASE
-        words = np.ascontiguousarray(pdf[WORDS].to_numpy(dtype=np.int64))
-        bits = np.unpackbits(words.view(np.uint8).reshape(len(pdf), -1), axis=1, bitorder="little")
+        words = words_of(pdf)
+        digits = (pdf["state"].to_numpy(dtype=np.int64)[:, None] // powers) % base
+        sets = np.ascontiguousarray(pdf[words].to_numpy(dtype=np.int64))
+        bits = np.unpackbits(sets.view(np.uint8).reshape(len(pdf), -1), axis=1, bitorder="little")
         for m in range(18):
-            key = (et[digits, m] * pow24[None, :]).sum(axis=1)
             moved = np.packbits(bits[:, src[m]], axis=1, bitorder="little")
-            out = np.ascontiguousarray(moved).view(np.int64)
-            frame = pd.DataFrame(out, columns=WORDS)
-            frame.insert(0, "state", key)
+            frame = pd.DataFrame(np.ascontiguousarray(moved).view(np.int64), columns=words)
+            frame.insert(0, "state", (moved_digits[digits, m] * powers).sum(axis=1))
             yield frame
 
 
-def expand_sets(frontier: DataFrame) -> DataFrame:
-    """Apply all 18 moves to frontier rows and merge rows per new cross key."""
+def slot_steps(batches):
+    """Face turns of cross edges (base-24 codes) with the slot's corner and edge."""
+    return _expand(batches, _bit_sources(), np.array(edge_move_table()).reshape(N_CODES, 18), KEY_BASE)
+
+
+def flip_steps(batches):
+    """Face turns of cross edges (base-12 positions) with the flips of all edges."""
+    return _expand(batches, _flip_sources(), np.array(edge_move_table()).reshape(N_CODES, 18)[::2] // 2, N_EDGES)
+
+
+def expand_sets(frontier: DataFrame, steps) -> DataFrame:
+    """Apply all 18 moves to frontier rows and merge rows per new state."""
     ship_package(frontier.sparkSession)
-    step = frontier.select("state", *WORDS).mapInPandas(_expand_batches, LEVEL_SCHEMA)
-    return step.groupBy("state").agg(*[F.bit_or(w).alias(w) for w in WORDS])
+    words = words_of(frontier)
+    step = frontier.select("state", *words).mapInPandas(steps, "state long, " + ", ".join(f"{w} long" for w in words))
+    return step.groupBy("state").agg(*[F.bit_or(w).alias(w) for w in words])
 
 
 def _subtract(reached: DataFrame, seen: DataFrame, suffix: str) -> DataFrame:
-    s = seen.select("state", *[F.col(c).alias(c + suffix) for c in WORDS])
+    s = seen.select("state", *[F.col(c).alias(c + suffix) for c in words_of(seen)])
     j = reached.join(s, "state", "left")
     return j.select("state", *[
         F.col(c).bitwiseAND(F.bitwise_not(F.coalesce(F.col(c + suffix), F.lit(0).cast("long")))).alias(c)
-        for c in WORDS])
+        for c in words_of(seen)])
 
 
 def _nonempty(df: DataFrame) -> DataFrame:
-    return df.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in WORDS]))
+    return df.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in words_of(df)]))
 
 
 def solved_slot_row(spark: SparkSession, slot_index: int = 0) -> DataFrame:
     corner, edge = slot_solved_codes(slot_index)
-    bit = corner * N_CODES + edge
-    cols = [F.lit((1 << (bit % 64)) if i == bit // 64 else 0).cast("long").alias(WORDS[i])
-            for i in range(N_WORDS)]
-    return spark.range(1).select(F.lit(SOLVED_CROSS_KEY).cast("long").alias("state"), *cols)
+    return _row(spark, SOLVED_CROSS_KEY, {corner * N_CODES + edge}, DENSE_WIDTH)
+
 
+def ready_pair_row(spark: SparkSession) -> DataFrame:
+    """The solved cross with the BL pair solved, or a U turn and a short insert away from it."""
+    corners, edges = corner_move_table(), edge_move_table()
+    found = set()
+    for insert in INSERTS:
+        for turn in ("", "U", "U2", "U'"):
+            corner, edge = slot_solved_codes(0)
+            for name in reversed([turn, *insert.split()]):
+                if name:
+                    m = inverse_move(move_index(name))
+                    corner, edge = corners[corner * 18 + m], edges[edge * 18 + m]
+            found.add(corner * N_CODES + edge)
+    return _row(spark, SOLVED_CROSS_KEY, found, DENSE_WIDTH)
 
-def breadth_first_sets(spark: SparkSession, out_dir: str, max_depth: int | None = None) -> DataFrame:
-    """Level sets of the BL xcross search: (dist, state, w0..w8) per level.
+
+def solved_flips_row(spark: SparkSession) -> DataFrame:
+    return _row(spark, sum(p * N_EDGES ** i for i, p in enumerate(CROSS_POSITIONS)), {0}, N_FLIPS)
+
+
+def breadth_first_sets(start: DataFrame, steps, out_dir: str, max_depth: int | None = None) -> DataFrame:
+    """Level sets of the search from ``start``: (dist, state, w0, w1, ...) per level.
 
     Levels go to ``out_dir/dist=<d>``; the search stops when a level is empty.
     Every move has an inverse, so a new level only needs the current and the
     previous level subtracted.
     """
-    solved_slot_row(spark).write.mode("errorifexists").parquet(f"{out_dir}/dist=0")
+    spark = start.sparkSession
+    start.write.mode("errorifexists").parquet(f"{out_dir}/dist=0")
     current = spark.read.parquet(f"{out_dir}/dist=0")
     previous = None
     depth = 0
     while max_depth is None or depth < max_depth:
-        new = _subtract(expand_sets(current), current, "_c")
+        new = _subtract(expand_sets(current, steps), current, "_c")
         if previous is not None:
             new = _subtract(new, previous, "_p")
         path = f"{out_dir}/dist={depth + 1}"
@@ -127,7 +186,7 @@ def breadth_first_sets(spark: SparkSession, out_dir: str, max_depth: int | None
 
 def level_profile(levels: DataFrame) -> DataFrame:
     """States per distance: the sum of set bits per level."""
-    bits = reduce(lambda a, b: a + b, [F.bit_count(F.col(c)).cast("long") for c in WORDS])
+    bits = reduce(lambda a, b: a + b, [F.bit_count(F.col(c)).cast("long") for c in words_of(levels)])
     return levels.groupBy(F.col("dist").cast("int").alias("dist")).agg(F.sum(bits).alias("states"))
 
 
@@ -138,12 +197,12 @@ DENSE_SCHEMA = T.StructType([
 
 
 def _fold_levels(batches):
-    """Per cross state: the 576-character distance string from its level sets."""
+    """Per state: the string of distances from its level sets, a character for each bit."""
     for pdf in batches:
         n = len(pdf)
         if n == 0:
             continue
-        out = np.full((n, DENSE_WIDTH), ord(UNREACHED), dtype=np.uint8)
+        out = np.full((n, 64 * len(pdf["levels"].iloc[0][0]["words"])), ord(UNREACHED), dtype=np.uint8)
         for i, levels in enumerate(pdf["levels"]):
             for lv in levels:
                 words = np.asarray(lv["words"], dtype=np.int64)
@@ -154,20 +213,46 @@ def _fold_levels(batches):
 
 
 def dense_table(levels: DataFrame) -> DataFrame:
-    """One row per cross state with the distance of each (corner, edge) code pair."""
+    """One row per state with the distance of each bit of its sets."""
     ship_package(levels.sparkSession)
     grouped = (levels.select("state", F.struct(F.col("dist").cast("int").alias("dist"),
-                                               F.array(*[F.col(c) for c in WORDS]).alias("words")).alias("lv"))
+                                               F.array(*[F.col(c) for c in words_of(levels)]).alias("words")).alias("lv"))
                .groupBy("state").agg(F.collect_list("lv").alias("levels")))
     return grouped.mapInPandas(_fold_levels, DENSE_SCHEMA)
 
 
-def lookup_dist(dists: Column, corner: Column, edge: Column) -> Column:
-    """Distance of the slot state (corner code, edge code) from a dense string."""
-    ch = F.substring(dists, (corner * N_CODES + edge + 1).cast("int"), F.lit(1))
+def lookup_dist(dists: Column, bit: Column) -> Column:
+    """Distance of a bit from a dense string."""
+    ch = F.substring(dists, (bit + 1).cast("int"), F.lit(1))
     return F.when(ch != UNREACHED, F.ascii(ch) - F.lit(ord("a"))).cast("int")
 
 
-# ---------------------------------------------------------------------------
-# Best of four slots: exact counts over the whole cross-and-four-slot space
-# ---------------------------------------------------------------------------
+def slot_states(codes: Column) -> Column:
+    """For each slot its name, and the cross key and bit that it has once the slot is turned to BL.
+
+    ``codes`` are those of the four cross edges, the four slot corners and the four slot edges.
+    Under a quarter turn about U/D a slot edge's marked face moves from F/B to L/R, so its
+    flip is read the other way; cross edges and corners keep their U/D sticker.
+    """
+    def piece(i: int, emap) -> Column:
+        code = F.element_at(codes, i + 1)
+        return code if emap is None else F.element_at(int_array(emap), code + 1)
+
+    out = []
+    for k, slot in enumerate(SLOTS):
+        turn = SLOT_TO_BL[slot]
+        src, cross_map, corner_map, edge_map = range(4), None, None, None
+        if turn:
+            (src, cross_map), corner_map = cross_rotation(turn), rotation_code_maps(turn)[1]
+            edge_map = [c ^ 1 for c in cross_map] if turn in ("y", "y'") else cross_map
+        key = reduce(lambda a, b: a + b, [piece(p, cross_map).cast("long") * KEY_BASE ** i for i, p in enumerate(src)])
+        out.append(F.struct(F.lit(slot).alias("slot"), key.alias("state"),
+                            (piece(4 + k, corner_map) * N_CODES + piece(8 + k, edge_map)).alias("bit")))
+    return F.array(*out)
+
+
+def flip_state(codes: Column) -> tuple:
+    """Placement key of the cross edges and number of the flips, from the codes of all twelve edges."""
+    places = [F.shiftright(F.element_at(codes, p + 1), 1) * N_EDGES ** i for i, p in enumerate(CROSS_POSITIONS)]
+    flips = F.aggregate(codes, F.lit(0), lambda total, c: total + F.call_function("shiftleft", c % 2, F.shiftright(c, 1)))
+    return reduce(lambda a, b: a + b, places).cast("long"), flips % N_FLIPS

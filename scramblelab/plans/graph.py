@@ -20,6 +20,10 @@ CROSS_TABLE = "cross_distance"
 PSEUDO_CROSS_TABLE = "pseudo_cross_distance"
 XCROSS_LEVELS = "xcross_levels"
 XCROSS_DENSE = "xcross_dense"
+PAIR_LEVELS = "ready_pair_levels"
+PAIR_DENSE = "ready_pair_dense"
+ORIENTED_LEVELS = "oriented_cross_levels"
+ORIENTED_DENSE = "oriented_cross_dense"
 
 
 def stored_table(spark: SparkSession, name: str, build) -> str:
@@ -54,7 +58,7 @@ def pseudo_cross_table(spark: SparkSession) -> DataFrame:
 
 def xcross_levels(spark: SparkSession) -> DataFrame:
     """Level sets of the BL cross-plus-slot search: (dist, state, m0..m23)."""
-    path = stored_table(spark, XCROSS_LEVELS, lambda out: xc.breadth_first_sets(spark, out))
+    path = stored_table(spark, XCROSS_LEVELS, lambda out: xc.breadth_first_sets(xc.solved_slot_row(spark), xc.slot_steps, out))
     return spark.read.parquet(path)
 
 
@@ -65,6 +69,29 @@ def xcross_dense(spark: SparkSession) -> DataFrame:
     return spark.read.parquet(stored_table(spark, XCROSS_DENSE, build))
 
 
+def pair_dense(spark: SparkSession) -> DataFrame:
+    """As ``xcross_dense``, with the distances to a solved cross and a pair ready to insert."""
+    def levels(out: str) -> None:
+        xc.breadth_first_sets(xc.ready_pair_row(spark), xc.slot_steps, out)
+
+    def build(out: str) -> None:
+        xc.dense_table(spark.read.parquet(stored_table(spark, PAIR_LEVELS, levels))).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(stored_table(spark, PAIR_DENSE, build))
+
+
+def oriented_levels(spark: SparkSession) -> DataFrame:
+    """Level sets of the search for a cross with all edges oriented."""
+    path = stored_table(spark, ORIENTED_LEVELS, lambda out: xc.breadth_first_sets(xc.solved_flips_row(spark), xc.flip_steps, out))
+    return spark.read.parquet(path)
+
+
+def oriented_dense(spark: SparkSession) -> DataFrame:
+    """One row per placement of the cross edges with the distances of all 2,048 flips as a string."""
+    def build(out: str) -> None:
+        xc.dense_table(oriented_levels(spark)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(stored_table(spark, ORIENTED_DENSE, build))
+
+
 # ---------------------------------------------------------------------------
 # Jobs of (spark, tables_dir)
 # ---------------------------------------------------------------------------

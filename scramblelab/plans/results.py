@@ -14,6 +14,7 @@ from ..sources import files as files_io
 from ..sources import store
 from ..sources.tables import scan_result_files
 from . import prepare as prep_plans
+from . import scoring
 
 MERGED_COLUMNS = ["file_name", "line_no", "id", "metrics"]
 
@@ -48,6 +49,23 @@ def audit_stale_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.stale_lines(merged_lines(spark, tables_dir))
 
 
+def result_law_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solver values that fall when one more slot has to be solved."""
+    return res.law_violations(merged_lines(spark, tables_dir))
+
+
+def result_length_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Solver values that differ from, or are below, the exact lengths of their scramble."""
+    lines = merged_lines(spark, tables_dir)
+    solved = scoring.work_pieces(spark, tables_dir).join(lines.select(F.col("id").alias("sub_id")), "sub_id", "left_semi")
+    return res.length_mismatches(lines, scoring.exact_lengths(spark, solved))
+
+
+def missing_final_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared columns that the final table would lack with the earlier merged output."""
+    return res.missing_columns(scan_result_files(spark, tables_dir))
+
+
 def incomplete_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged lines lacking one of their 90 integer values."""
     return res.incomplete_lines(merged_lines(spark, tables_dir))

@@ -1,12 +1,9 @@
 """Scoring jobs: exact fewest-move lengths of every single scramble.
 
-A scramble is turned into tracked piece codes with native array
-expressions (``aggregate`` over its move indices), once per bottom colour
-(and per slot where a slot is brought to BL).  Cross and one-slot lengths are
-then equi-joins against the stored distance tables, which have a fixed size
-set by cube geometry (190,080 rows each), so they are broadcast.  Two- and
-three-slot lengths need a bounded search per scramble, run in
-``mapInPandas`` against the stored one-slot table.
+A scramble is replayed once per bottom colour into tracked piece codes with native
+array expressions (``aggregate`` over its move indices).  Lengths are then equi-joins
+against the stored distance tables, whose size is set by cube geometry, so they are
+broadcast.
 """
 
 from __future__ import annotations
@@ -17,25 +14,16 @@ from pyspark.sql import functions as F
 from ..functions.cube import int_array, key_of, move_indices, track_pieces
 from ..functions.numeric import least_strict, mean_half_up
 from ..geometry import (
-    COLOUR_ROTATIONS, COLOURS, SLOT_TO_BL, SLOTS, relabel_for_rotation, relabel_move_table,
-    slot_solved_codes,
+    COLOUR_ROTATIONS, relabel_for_rotation, relabel_move_table, slot_solved_codes,
 )
 from ..operators import prepare as prep
-from ..operators import search
 from ..operators import xcross as xc
-from ..schema import TARGETS
-from ..session import ship_package, store_dir
-from ..sources import store
 from ..sources.tables import scan_export
 from . import graph
 
 CROSS_START = [16, 18, 20, 22]
 SLOT_CORNERS = [slot_solved_codes(s)[0] for s in range(4)]
 SLOT_EDGES = [slot_solved_codes(s)[1] for s in range(4)]
-# Largest table broadcast to the lookups: the dense one-slot table,
-# 190,080 rows of about 600 bytes, fixed by geometry.
-DENSE_TABLE_BYTES = 190_080 * 600
-
 
 def work_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single scrambles of solved events with their plain-turn work text."""
@@ -43,30 +31,19 @@ def work_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
             .transform(prep.with_work_text).select("sub_id", "work_text"))
 
 
-def _frames(with_slots: bool) -> Column:
-    """Literal array of (colour, [slot,] relabel) rows to explode per scramble."""
-    rows = []
-    for colour, rot in COLOUR_ROTATIONS:
-        slots = SLOTS if with_slots else [None]
-        for slot in slots:
-            r = " ".join(x for x in (rot, SLOT_TO_BL[slot] if slot else "") if x)
-            relabel = relabel_move_table(relabel_for_rotation(r)) if r else list(range(18))
-            fields = [F.lit(colour).alias("colour")]
-            if with_slots:
-                fields.append(F.lit(slot).alias("slot"))
-            fields.append(int_array(relabel).alias("relabel"))
-            rows.append(F.struct(*fields))
-    return F.array(*rows)
-
-
-def tracked(pieces: DataFrame, start: list, kinds: list, with_slots: bool = False) -> DataFrame:
-    """(sub_id, colour[, slot], codes): piece codes after the scramble, per frame."""
-    per_frame = pieces.select("sub_id", move_indices(F.col("work_text")).alias("_moves"),
-                              F.explode(_frames(with_slots)).alias("_f"))
-    cols = ["sub_id", F.col("_f.colour").alias("colour")]
-    if with_slots:
-        cols.append(F.col("_f.slot").alias("slot"))
-    return per_frame.select(*cols, track_pieces(F.col("_moves"), F.col("_f.relabel"), start, kinds).alias("codes"))
+def _frames() -> Column:
+    """Literal array of (colour, relabel) rows to explode per scramble."""
+    return F.array(*[
+        F.struct(F.lit(colour).alias("colour"),
+                 int_array(relabel_move_table(relabel_for_rotation(turn)) if turn else range(18)).alias("relabel"))
+        for colour, turn in COLOUR_ROTATIONS])
+
+
+def tracked(pieces: DataFrame, start: list, kinds: list) -> DataFrame:
+    """(sub_id, colour, codes): piece codes after the scramble, per colour's frame."""
+    per_frame = pieces.select("sub_id", move_indices(F.col("work_text")).alias("_moves"), F.explode(_frames()).alias("_f"))
+    return per_frame.select("sub_id", F.col("_f.colour").alias("colour"),
+                            track_pieces(F.col("_moves"), F.col("_f.relabel"), start, kinds).alias("codes"))
 
 
 def scramble_states(pieces: DataFrame) -> DataFrame:
@@ -117,95 +94,45 @@ def cross_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
         mean_half_up(F.sum("cn"), F.count("cn"), 4).alias("avg_CN_C"))
 
 
-def _slot_lookup(spark: SparkSession, pieces: DataFrame) -> DataFrame:
-    t = tracked(pieces, CROSS_START + [SLOT_EDGES[0], SLOT_CORNERS[0]], [0, 0, 0, 0, 0, 1], with_slots=True)
-    keyed = t.select("sub_id", "colour", "slot", key_of(F.col("codes")).alias("state"),
-                     F.element_at("codes", 6).alias("corner"), F.element_at("codes", 5).alias("edge"))
-    dense = graph.xcross_dense(spark)
-    return (keyed.join(F.broadcast(dense), "state", "left")
-            .select("sub_id", "colour", "slot", xc.lookup_dist(F.col("dists"), F.col("corner"), F.col("edge"))
-                    .alias("moves")))
+def slot_lookup(pieces: DataFrame, table: DataFrame) -> DataFrame:
+    """Each scramble is replayed once a colour; its codes then give the states of all four slots."""
+    t = tracked(pieces, CROSS_START + SLOT_CORNERS + SLOT_EDGES, [0] * 4 + [1] * 4 + [0] * 4)
+    keyed = t.select("sub_id", "colour", F.explode(xc.slot_states(F.col("codes"))).alias("s")).select("sub_id", "colour", "s.*")
+    return (keyed.join(F.broadcast(table), "state", "left")
+            .select("sub_id", "colour", "slot", xc.lookup_dist(F.col("dists"), F.col("bit")).alias("moves")))
 
 
-def xcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Optimal cross-plus-one-slot length per scramble, colour and slot."""
-    return _slot_lookup(spark, work_pieces(spark, tables_dir))
-
+def exact_lengths(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """(sub_id, colour, target, moves): lengths of the cross (``C``) and of the cross with each slot."""
+    cross = _lookup(scramble_states(pieces), graph.cross_table(spark)).select(
+        "sub_id", "colour", F.lit("C").alias("target"), F.col("dist").cast("int").alias("moves"))
+    return cross.union(slot_lookup(pieces, graph.xcross_dense(spark)))
 
-def _search(spark: SparkSession, pieces: DataFrame, targets: list) -> DataFrame:
-    """Run the multi-slot searches, one task input row per scramble and colour."""
-    ship_package(spark)
-    graph.xcross_dense(spark)  # make sure the table is stored before tasks read it
-    path = store.current_path(spark, f"{store_dir(spark)}/{graph.XCROSS_DENSE}")
-    start = CROSS_START + SLOT_CORNERS + SLOT_EDGES
-    kinds = [0, 0, 0, 0, 1, 1, 1, 1, 0, 0, 0, 0]
-    rows = tracked(pieces, start, kinds)
-    parts = max(spark.sparkContext.defaultParallelism * 4,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Every row is an independent search; spread them evenly over many tasks.
-    spread = rows.repartition(parts, "sub_id", "colour")
-    return spread.mapInPandas(search.search_rows(path, targets), search.SEARCH_SCHEMA)
 
+def xcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Optimal cross-plus-one-slot length per scramble, colour and slot."""
+    return slot_lookup(work_pieces(spark, tables_dir), graph.xcross_dense(spark))
 
-def xxcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Optimal cross-plus-two-slots length per scramble, colour and slot pair."""
-    return _search(spark, work_pieces(spark, tables_dir), search.PAIRS)
 
+def cross_pair_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Optimal length per scramble, colour and slot to a cross and a pair ready to insert.
 
-def xxxcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Optimal cross-plus-three-slots length per scramble, colour and slot triple."""
-    out = _search(spark, work_pieces(spark, tables_dir), search.PAIRS + search.TRIPLES)
-    return out.where(F.col("slots").isin(search.TRIPLES))
+    The pair is ready if at most one U turn and one three-move insert bring it into its slot
+    with the cross solved; those moves aren't counted.  Columns are ``sub_id``, ``colour``, ``slot`` and ``moves``.
+    """
+    return slot_lookup(work_pieces(spark, tables_dir), graph.pair_dense(spark))
 
 
-def all_lengths(spark: SparkSession, pieces: DataFrame) -> DataFrame:
-    """(sub_id, metrics): the 90 lengths of each scramble, colour-major."""
-    states = scramble_states(pieces)
-    cross = _lookup(states, graph.cross_table(spark)).select(
-        "sub_id", "colour", F.lit("C").alias("target"), F.col("dist").cast("int").alias("moves"))
-    single = _slot_lookup(spark, pieces).select("sub_id", "colour", F.col("slot").alias("target"), "moves")
-    multi = _search(spark, pieces, search.PAIRS + search.TRIPLES).select(
-        "sub_id", "colour", F.col("slots").alias("target"), "moves")
-    long = cross.unionByName(single).unionByName(multi)
-    colour_no = F.array_position(F.array(*[F.lit(c) for c in COLOURS]), F.col("colour")) - 1
-    target_no = F.array_position(F.array(*[F.lit(t) for t in TARGETS]), F.col("target")) - 1
-    indexed = long.select("sub_id", (colour_no * len(TARGETS) + target_no).cast("int").alias("i"), "moves")
-    grouped = indexed.groupBy("sub_id").agg(F.map_from_entries(F.collect_list(F.struct("i", "moves"))).alias("_m"))
-    return grouped.select("sub_id", F.transform(F.sequence(F.lit(0), F.lit(len(COLOURS) * len(TARGETS) - 1)),
-                                                lambda i: F.element_at(F.col("_m"), i)).alias("metrics"))
-
-
-def score_scrambles(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:
-    """All 90 exact lengths of every single scramble, written to the metrics table.
-
-    Batches already written under ``table_root`` are kept: only scrambles
-    whose sub_id no committed batch holds are scored, and the new batch is
-    committed after it is fully written.  Returns every committed batch.
-    """
-    root = table_root or f"{store_dir(spark)}/scores"
-    pieces = work_pieces(spark, tables_dir)
-    done_paths = [f"{root}/{v}" for v in store.committed_versions(spark, root)]
-    todo = pieces
-    if done_paths:
-        done = spark.read.parquet(*done_paths).select("sub_id")
-        todo = pieces.join(done, "sub_id", "left_anti")
-    store.write_version(all_lengths(spark, todo), root)
-    paths = [f"{root}/{v}" for v in store.committed_versions(spark, root)]
-    return spark.read.parquet(*paths).select("sub_id", "metrics")
+def oriented_lookup(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    state, flips = xc.flip_state(F.col("codes"))
+    keyed = tracked(pieces, [2 * p for p in range(12)], [0] * 12).select("sub_id", "colour", state.alias("state"), flips.alias("bit"))
+    return (keyed.join(F.broadcast(graph.oriented_dense(spark)), "state", "left")
+            .select("sub_id", "colour", xc.lookup_dist(F.col("dists"), F.col("bit")).alias("moves")))
 
 
 def eo_cross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Optimal length to a solved cross with all twelve edges oriented.
 
-    Orientation is read in each colour's frame (F/B quarter turns flip).  The
-    search runs per (scramble, colour) row against the stored cross table
-    and a 4,096-entry edge-orientation table built in each worker.
+    Orientation is read in each colour's frame (F/B quarter turns flip).
     """
-    ship_package(spark)
-    graph.cross_table(spark)  # stored before tasks read it
-    path = store.current_path(spark, f"{store_dir(spark)}/{graph.CROSS_TABLE}")
-    rows = tracked(work_pieces(spark, tables_dir), [2 * p for p in range(12)], [0] * 12)
-    parts = max(spark.sparkContext.defaultParallelism * 4,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return (rows.repartition(parts, "sub_id", "colour")
-            .mapInPandas(search.eo_cross_rows(path), "sub_id long, colour string, moves int"))
+    return oriented_lookup(spark, work_pieces(spark, tables_dir))

@@ -1,11 +1,8 @@
-import numpy as np
 import pytest
 
 from scramblelab import geometry as G
-from scramblelab.operators import search
+from scramblelab.operators import xcross
 from scramblelab.plans import graph, scoring
-from scramblelab.session import store_dir
-from scramblelab.sources import store
 
 CROSS_PROFILE = [1, 15, 158, 1394, 9809, 46381, 97254, 34966, 102]
 PSEUDO_PROFILE = [4, 48, 440, 3576, 21492, 74660, 81780, 8064, 16]
@@ -55,31 +52,29 @@ def test_cross_lengths_of_examples(spark, pieces):
 
 
 @pytest.mark.slow
-def test_xcross_table_and_multi_slot_search(spark, pieces):
+def test_one_slot_lengths(spark, pieces):
     got = sorted((r.dist, r.states) for r in graph.xcross_distance_profile(spark, "").collect())
     assert [s for _, s in got] == XCROSS_PROFILE
     single = {}
-    for r in scoring._slot_lookup(spark, pieces).collect():
+    for r in scoring.slot_lookup(pieces, graph.xcross_dense(spark)).collect():
         single.setdefault((r.sub_id, r.colour), {})[r.slot] = r.moves
     assert [single[(22001, "Y")][s] for s in G.SLOTS] == [7, 8, 8, 8]
     assert [single[(23001, "B")][s] for s in G.SLOTS] == [5, 8, 7, 7]
-    multi = {}
-    for r in scoring._search(spark, pieces.where("sub_id in (22001, 1)"),
-                             search.PAIRS + search.TRIPLES).collect():
-        multi.setdefault((r.sub_id, r.colour), {})[r.slots] = r.moves
-    assert [multi[(22001, "Y")][t] for t in search.PAIRS] == [10, 10, 9, 10, 10, 10]
-    assert [multi[(22001, "Y")][t] for t in search.TRIPLES] == [12, 11, 12, 11]
-    assert [multi[(1, "Y")][t] for t in search.PAIRS + search.TRIPLES] == [0, 3, 0, 3, 0, 3, 3, 0, 3, 3]
-    assert [multi[(1, "O")][t] for t in search.PAIRS + search.TRIPLES] == [2, 2, 2, 1, 1, 1, 2, 2, 2, 1]
-
-
-def test_edge_orientation_table():
-    eo = search.eo_distance_table()
-    assert eo[0] == 0
-    # Odd numbers of flipped edges cannot be reached.
-    assert all(eo[m] == search.UNREACHED for m in (1, 2, 4, 7))
-    assert int(eo[eo != search.UNREACHED].max()) <= 7
-
-
-BEST_SLOT = [37908599, 568628985, 6517572994, 73720189384, 807161926701, 8014907818106,
-             64989168195161, 300998517199292, 310250210240321, 10139587753497, 4998960]
+    pairs = {}
+    for r in scoring.slot_lookup(pieces, graph.pair_dense(spark)).collect():
+        pairs.setdefault((r.sub_id, r.colour), {})[r.slot] = r.moves
+        assert single[(r.sub_id, r.colour)][r.slot] - 4 <= r.moves <= single[(r.sub_id, r.colour)][r.slot]
+    # R U R' takes the pair at BR or FR out of its slot; a short insert brings it back.
+    assert pairs[(1, "Y")] == {"BL": 0, "BR": 0, "FR": 0, "FL": 0}
+    assert set(pairs[(2, "Y")].values()) == {1}
+
+
+@pytest.mark.slow
+def test_cross_with_oriented_edges(spark, pieces):
+    assert xcross.level_profile(graph.oriented_levels(spark)).agg({"states": "sum"}).first()[0] == 11_880 * 2048
+    got = _by_colour(scoring.oriented_lookup(spark, pieces).collect())
+    cross = _by_colour(scoring.scramble_states(pieces).join(graph.cross_table(spark), "state").collect(), "dist")
+    assert all(got[i][c] >= cross[i][c] for i in got for c in got[i])
+    # R U R' flips no edge with yellow or white below, and only Y has its cross solved.
+    assert got[1]["Y"] == 0 and got[1]["W"] == 3
+    assert set(got[4].values()) == {0} and set(got[3].values()) == {0, 1}
