@@ -26,6 +26,7 @@ STEMS = (4, 6)
 TERMS = 50_000
 PRIOR = 10.0
 STRONGEST = 3
+SHORTEST = 20
 FLUSH = 500_000
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
 SIZE = len(LETTERS) + 1
@@ -191,8 +192,11 @@ class ToxicityModel:
 
 
 def design(raw: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """What the score depends on: a constant, the evidence, and the number of words on a log scale."""
-    return np.stack([np.ones(len(raw)), raw, np.log1p(words)], axis=1)
+    """What the score depends on: a constant, the evidence, and the number of words on a log scale.
+
+    Shorter texts count as ``SHORTEST`` words, or an empty one would look toxic for its size alone.
+    """
+    return np.stack([np.ones(len(raw)), raw, np.log(np.maximum(words, SHORTEST))], axis=1)
 
 
 def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
