@@ -124,23 +124,32 @@ def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
 FILTER_BITS = 1 << 25
 
 
+def marked_bits(bits: DataFrame) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits with the places in the column ``bit`` (from 1) set, gathered in parts of 4 KB."""
+    parts = (bits.groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+    for r in parts:
+        marks[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
+    return marks
+
+
+def is_marked(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at the places ``at`` (from 0) are set."""
+    return (marks[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def likely_in(ids: DataFrame, column: str) -> Callable:
     """A test whether an id may be among ``ids[column]``, to thin out a large side before a join shuffles it.
 
-    The ids' hashes are marked in a bitmap of fixed size that is gathered in parts of 4 KB.
+    The ids' hashes are marked in a bitmap of fixed size.
     The test has no false negatives; with very many ids it lets more rows through.
     """
     place = lambda c: F.pmod(F.xxhash64(c.cast("long")), F.lit(FILTER_BITS)) + 1
-    parts = (ids.select(place(F.col(column)).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    marks = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in parts:
-        marks[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(marks)
+    shared = ids.sparkSession.sparkContext.broadcast(marked_bits(ids.select(place(F.col(column)).alias("bit"))))
 
     @F.arrow_udf("boolean")
     def marked(bits: pa.Array) -> pa.Array:
-        at = bits.to_numpy(zero_copy_only=False).astype(np.int64) - 1
-        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+        return pa.array(is_marked(shared.value, bits.to_numpy(zero_copy_only=False).astype(np.int64) - 1))
 
     return lambda c: marked(place(c))

@@ -7,6 +7,10 @@ ones on both sides.  A Cartesian tree over the hashes gives the windows, and onl
 those wide enough for a passage matter, about two for each passage length of text.
 Windows with equal signatures pair up texts; passages that agree under enough hash
 functions are then compared word by word.
+
+Parts of a passage may be common by themselves, and then its signatures lead to texts
+that have only those parts.  So passages that are repeated word for word are also found
+by hashes of all their words, taken wherever a window's signature occurs in several texts.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import kept, likely_in, mixed, read_table, shingle_hashes, word_hashes
+from .common import FILTER_BITS, is_marked, kept, likely_in, marked_bits, mixed, read_table, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -85,6 +89,16 @@ def linked(ids: np.ndarray, signs: np.ndarray) -> tuple:
     return np.where(later, mixed(signs ^ mixed(ids.astype(np.uint64))), signs), np.where(later, first, ids)
 
 
+def salted(shingles: np.ndarray, salt: np.uint64) -> np.ndarray:
+    """The shingles' values under one hash function."""
+    return (shingles ^ (shingles >> np.uint64(29))) * salt
+
+
+def opening_windows(h: np.ndarray, width: int) -> list:
+    """The compact windows; of a word said over and over, only the one that opens the run."""
+    return [w for w in compact_windows(h, width) if not w[0] or h[w[0]] != h[w[0] - 1]]
+
+
 def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
     """``doc_id``, ``sign`` and the shingles ``first`` to ``last`` of all compact windows.
 
@@ -100,8 +114,8 @@ def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES
             for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
                 shingles = shingle_hashes(word_hashes(text.lower())[0], SHINGLE_WORDS)
                 for salt in salts if len(shingles) >= width else ():
-                    h = (shingles ^ (shingles >> np.uint64(29))) * salt
-                    found = [w for w in compact_windows(h, width) if not w[0] or h[w[0]] != h[w[0] - 1]]
+                    h = salted(shingles, salt)
+                    found = opening_windows(h, width)
                     ids += [doc] * len(found)
                     signs.append(h[[w[0] for w in found]])
                     places += found
@@ -130,6 +144,65 @@ def candidates(signs: DataFrame, agreeing: int = AGREEING) -> DataFrame:
             .select("doc_id", "kept_id", F.transform("windows", lambda w: F.struct(w["first"], w["last"])).alias("windows")))
 
 
+def exact_pairs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Pairs of documents for all runs of ``min_words`` words that an earlier document has word for word.
+
+    Such a run lies in a compact window of both documents, with the same signature.  The
+    signatures that several documents have are marked in a bitmap, and in windows that may be
+    among them every run of ``min_words`` words is hashed.  Each run is paired with the first document
+    that has it, or the first in its batch, so rows grow with the text and not with the
+    pairs.  Returns ``doc_id``, ``kept_id`` and ``windows`` that cover the whole text.
+    """
+    width, salt = min_words - SHINGLE_WORDS + 1, np.uint64(0x9FB21C651E98DF25)
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+    def windows(batch):
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            words = word_hashes(text.lower())[0]
+            if len(words) >= min_words:
+                h = salted(shingle_hashes(words, SHINGLE_WORDS), salt)
+                found = np.array(opening_windows(h, width), np.int64).reshape(-1, 3)
+                yield doc, words, h[found[:, 0]], found
+
+    def holders(batches):
+        for b in batches:
+            found = [(doc, signs) for doc, _, signs, _ in windows(b)]
+            ids = np.repeat(np.array([d for d, _ in found], np.int64), [len(s) for _, s in found])
+            signs = np.concatenate([np.empty(0, np.uint64), *(s for _, s in found)])
+            order = np.lexsort((ids, signs))
+            ids, signs = ids[order], signs[order]
+            opens = np.flatnonzero(np.concatenate(([True], signs[1:] != signs[:-1]))[:len(signs)])
+            yield pa.RecordBatch.from_arrays([pa.array(signs[opens].view(np.int64)), pa.array(ids[opens]), pa.array(ids[np.append(opens[1:], len(ids))[:len(opens)] - 1])],
+                                             ["sign", "low", "high"])
+
+    several = (texts.mapInArrow(holders, "sign long, low long, high long").groupBy("sign")
+               .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
+    marks = docs.sparkSession.sparkContext.broadcast(marked_bits(several.select((F.pmod("sign", F.lit(FILTER_BITS)) + 1).alias("bit"))))
+
+    def runs(batches):
+        for b in batches:
+            ids, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            for doc, words, signs, found in windows(b):
+                found = found[is_marked(marks.value, (signs % np.uint64(FILTER_BITS)).astype(np.int64))]
+                if len(found):
+                    depth = np.zeros(len(words) + 1, np.int64)
+                    np.add.at(depth, found[:, 1], 1)
+                    np.add.at(depth, found[:, 2] - width + 2, -1)
+                    hashes.append(np.unique(shingle_hashes(words, min_words)[np.flatnonzero(np.cumsum(depth) > 0)]))
+                    ids.append(np.full(len(hashes[-1]), doc))
+            ids = np.concatenate(ids)
+            keys, earlier = linked(ids, np.concatenate(hashes))
+            own = earlier == ids
+            pairs = np.unique(np.stack((ids[~own], earlier[~own])), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((ids[own], pairs[0]))), pa.array(np.concatenate((keys[own].view(np.int64), mixed(pairs[0].astype(np.uint64)).view(np.int64)))),
+                                              pa.array(np.concatenate((ids[own], pairs[1])), mask=np.arange(own.sum() + len(pairs[0])) < own.sum())], ["doc_id", "run", "kept_id"])
+
+    first = F.min("doc_id").over(Window.partitionBy("run"))
+    whole = F.struct(F.lit(0).alias("first"), F.lit((1 << 31) - 1).alias("last"))
+    return (texts.mapInArrow(runs, "doc_id long, run long, kept_id long").withColumn("kept_id", F.coalesce("kept_id", first))
+            .where("doc_id > kept_id").select("doc_id", "kept_id").distinct().withColumn("windows", F.array_repeat(whole, AGREEING)))
+
+
 def dense_runs(match: np.ndarray, width: int, similarity: float = SIMILARITY) -> list:
     """(first, last) of runs of at least ``width`` that match in a share of ``similarity`` or more.
 
@@ -160,7 +233,7 @@ def shared_spans(text: bytes, other: bytes, windows: list, min_words: int = MIN_
     depth = np.zeros(len(mine) + 1, np.int64)
     for first, last in windows:
         depth[first] += 1
-        depth[last + 1] -= 1
+        depth[min(last + 1, len(mine))] -= 1
     match = np.isin(mine, theirs) & (np.cumsum(depth[:-1]) >= agreeing)
     return [(int(starts[a]), int(ends[z + SHINGLE_WORDS - 1]), float(match[a:z + 1].mean()))
             for a, z in dense_runs(match, min_words - SHINGLE_WORDS + 1)]
@@ -172,10 +245,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Returns ``doc_id``, ``start`` and ``end`` (characters of its text), ``kept_id`` (the
     document with a smaller id that keeps the passage) and ``similarity``, the share of
     the passage's five-word shingles found there, 0.8 or more.  Words are compared in
-    lower case.  Null, empty and shorter texts and rows without an id have no
+    lower case.  Every passage repeated word for word is found; one with changed words is
+    looked for in the first documents that share its signatures.  Null, empty and shorter texts and rows without an id have no
     passages.  Rows that repeat an id are not compared with each other.
     """
-    pairs = kept(candidates(signatures(docs, min_words)))
+    pairs = kept(candidates(signatures(docs, min_words)).union(exact_pairs(docs, min_words))
+                 .groupBy("doc_id", "kept_id").agg(F.flatten(F.collect_list("windows")).alias("windows")))
     wanted = likely_in(pairs.select("doc_id").union(pairs.select("kept_id")), "doc_id")
     texts = (docs.where("doc_id is not null").where(wanted(F.col("doc_id")))
              .select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")))

@@ -66,6 +66,21 @@ def test_planted_passages_are_found_and_cut(spark):
     assert unchanged.exceptAll(docs).count() == 0
 
 
+def test_passages_made_of_common_parts(spark):
+    """Each passage is three made-up sentences that many earlier texts have one by one."""
+    rng = random.Random(5)
+    rows, expected = [], {}
+    for k in range(12):
+        parts = [made_up(rng, 20) for _ in range(3)]
+        rows += [" ".join(made_up(rng, 40) + part + made_up(rng, 40)) for part in parts for _ in range(8)]
+        for _ in range(2):
+            rows.append(" ".join(made_up(rng, 60) + sum(parts, []) + made_up(rng, 60)))
+        expected[len(rows) - 1] = len(rows) - 2, " ".join(sum(parts, []))
+    docs = spark.createDataFrame([(i, text, 1, "s", "xx") for i, text in enumerate(rows)], SCHEMA).repartition(5)
+    found = passages.repeated_passages(docs).collect()
+    assert {r.doc_id: (r.kept_id, rows[r.doc_id][r.start:r.end]) for r in found} == expected and len(found) == len(expected)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert passages.repeated_passages(docs).count() == 0
