@@ -4,7 +4,8 @@ Documents and benchmark items are compared in the space that a randomised singul
 value decomposition of TF-IDF passages spans.  Passages close to an item are then
 checked word by word: the longest common subsequence with the item must cover most
 of it, and where the wording differs, the item's last sentence, which holds the
-answer, must be there too.
+answer, must be there too.  An item longer than a passage is searched for by each of its
+pieces of passage length, and checked as a whole.
 
 Items are taken in blocks of bounded size.  Only words of a block's items take part in
 its search, so its matrices are bounded as well; counts, decomposition and search
@@ -29,7 +30,7 @@ PASSAGE = 64
 HALF = PASSAGE // 2
 ROWS = 1 << 14
 RANK = 32
-#: Words found in a larger share of passages don't tell passages apart; each item keeps its rarer half all the same.
+#: Words found in a larger share of passages don't tell passages apart; each piece of an item keeps its rarer half all the same.
 COMMON = 0.003
 COSINE = 0.5
 OVERLAP = 0.6
@@ -55,6 +56,10 @@ class Items:
     answers: list
     vocabulary: np.ndarray
 
+    def pieces(self) -> list:
+        """(item, words) for pieces of equal length, none longer than a passage, that make up each item."""
+        return [(i, part) for i, words in enumerate(self.words) for part in np.array_split(words, -(-len(words) // PASSAGE))]
+
     def encode(self, text: bytes) -> np.ndarray:
         """Vocabulary positions of a text's words; -1 for words that no item has."""
         h = word_keys(text)
@@ -149,8 +154,9 @@ def latent_space(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
     words = len(items.vocabulary)
     counts = _summed(docs, _count, words + 1, 1)[:, 0]
     telling = counts[:-1] <= COMMON * counts[-1]
-    for item in items.words:
-        own = np.unique(item)
+    pieces = [words for _, words in items.pieces()]
+    for piece in pieces:
+        own = np.unique(piece)
         telling[own[np.argsort(counts[own], kind="stable")[:-(-len(own) // 2)]]] = True
     idf = np.where(telling, np.log((counts[-1] + 1) / (counts[:-1] + 0.5)), 0)
     test = np.random.default_rng(31).normal(size=(words, min(rank, words)))
@@ -161,8 +167,8 @@ def latent_space(docs: DataFrame, items: Items, rank: int = RANK) -> np.ndarray:
         np.add.at(total, joined_words[at], np.repeat(sums, sizes, axis=0))
 
     total, own = _summed(docs, contribute, *test.shape), np.zeros(test.shape)
-    for item in items.words:
-        contribute(own, item)
+    for piece in pieces:
+        contribute(own, piece)
     gram = (total / max(1e-9, np.linalg.norm(total)) + own / max(1e-9, np.linalg.norm(own))) * idf[:, None]
     small = test.T @ gram
     values, turn = np.linalg.eigh((small + small.T) / 2)
@@ -186,29 +192,35 @@ def common_subsequence(item: np.ndarray, words: np.ndarray) -> int:
 
 
 def close_passages(latent: np.ndarray, queries: np.ndarray, words: np.ndarray):
-    """Yield (place, item, cosine) for the passages of joined documents that lie near an item.
+    """Yield (place, query, cosine) for the passages of joined documents that lie near a piece of an item.
 
-    Passages start at every half passage.  One must also be as long in the item's
-    direction as half of the item, or it has too few of its words.
+    Passages start at every half passage.  One must also be as long in the piece's
+    direction as a quarter of the piece, or it has too few of its words.
     """
     halves, number, _, _ = group_sums(latent, words, HALF)
     passages, follows = halves.copy(), np.flatnonzero(np.diff(number) == 1)
     passages[follows] += halves[follows + 1]
     lengths, sizes = np.linalg.norm(passages, axis=1), np.linalg.norm(queries, axis=1)
-    large = np.flatnonzero(lengths >= COSINE * sizes.min())
-    for k in range(0, len(large), ROWS):
-        rows = large[k:k + ROWS]
+    large = np.flatnonzero(lengths >= COSINE / 2 * sizes.min())
+    step = max(1, ROWS * ITEMS // max(ITEMS, len(queries)))
+    for k in range(0, len(large), step):
+        rows = large[k:k + step]
         along = passages[rows] @ (queries / sizes[:, None] ** 2).T
         for p, i in zip(*np.nonzero((along >= COSINE / 2) & (along * sizes >= COSINE * lengths[rows][:, None]))):
             yield number[rows[p]] * HALF, i, float(along[p, i] * sizes[i] / lengths[rows[p]])
 
 
-def matches(items: Items, latent: np.ndarray, queries: np.ndarray, documents: list) -> dict:
-    """(cosine, overlap, answer) for each pair (document, item) of a batch that holds."""
+def matches(items: Items, latent: np.ndarray, queries: np.ndarray, item_of: list, documents: list) -> dict:
+    """(cosine, overlap, answer) for each pair (document, item) of a batch that holds.
+
+    ``item_of`` has the item of each query.
+    """
     ends = np.cumsum([-(-len(w) // (4 * PASSAGE)) * PASSAGE for w in documents])
     best: dict = {}
-    for place, i, cosine in close_passages(latent, queries, joined(documents)):
-        d = int(np.searchsorted(ends, place, "right"))
+    for place, query, cosine in close_passages(latent, queries, joined(documents)):
+        d, i = int(np.searchsorted(ends, place, "right")), item_of[query]
+        if best.get((d, i), (0, 0))[1] == 1:
+            continue
         words = np.frombuffer(documents[d], np.int32)
         item, start = items.words[i], place - (ends[d - 1] if d else 0)
         near = words[max(0, start - len(item)):start + PASSAGE + len(item)]
@@ -225,8 +237,9 @@ def search(docs: DataFrame, items: Items) -> DataFrame:
     spark = docs.sparkSession
     with stored(encoded(docs, items), "encoded") as words:
         latent = latent_space(words, items)
-        queries = np.array([latent[w].sum(axis=0) for w in items.words])
-        shared = spark.sparkContext.broadcast((items, latent, queries))
+        item_of, pieces = zip(*items.pieces())
+        queries = np.array([latent[w].sum(axis=0) for w in pieces])
+        shared = spark.sparkContext.broadcast((items, latent, queries, item_of))
 
         def run(batches):
             for b in batches:

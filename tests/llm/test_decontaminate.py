@@ -38,6 +38,20 @@ def test_planted_items(spark):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_long_items(spark):
+    """Made-up items of 100 to 1500 words, word for word or with one word in seven changed, and a fifth of one."""
+    rng = random.Random(12)
+    items = {i: made_up(rng, n) + ["asked."] + made_up(rng, 8) for i, n in enumerate([100, 300, 600, 1000, 1500])}
+    rows = [(d, " ".join(made_up(rng, 300)), "", 0) for d in range(200)]
+    for i, item in items.items():
+        changed = [w if k % 7 else "other" for k, w in enumerate(item)]
+        for d, held in ((1000 + i, item), (2000 + i, changed), (3000 + i, item[:len(item) // 5])):
+            rows.append((d, " ".join(made_up(rng, 77) + held + made_up(rng, 90)), "", 0))
+    found = decontaminate.contaminated(spark.createDataFrame(rows, SCHEMA),
+                                       spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(d + i, i) for d in (1000, 2000) for i in items]
+
+
 def test_common_subsequence_equals_dynamic_programme():
     rng = np.random.default_rng(9)
     for _ in range(300):
