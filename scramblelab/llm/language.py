@@ -14,17 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import in_fold, read_table
 
 UNKNOWN = "und"
-#: Context strings of three bytes that have rows of their own; rarer ones share those of shorter contexts.
-CONTEXTS = 20_000
-#: Most frequent four-byte strings that a model is built from.
-STRINGS = 500_000
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 HAS_LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -72,18 +69,42 @@ def string_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class ByteContexts:
-    """``row`` maps three symbols to their longest known context; ``bits`` has code lengths by context, symbol and language."""
+    """Code lengths in bits of four-symbol strings, each the last symbol's after the three before it.
+
+    ``shorter`` has the code lengths after two symbols, by string of three and language.  A context of
+    three adds its ``escape``; ``row`` has its place there, the last one for contexts never seen.  Where a
+    language has the whole string, ``saving`` corrects that.  The savings of a string
+    lie together, from ``opens`` on, with their languages in ``lang``.  ``seen`` is a bitmap of all
+    strings that have any, and ``before`` counts those ahead of each of its words.
+    """
 
     langs: list
+    shorter: np.ndarray
+    escape: np.ndarray
     row: np.ndarray
-    bits: np.ndarray
+    seen: np.ndarray
+    before: np.ndarray
+    opens: np.ndarray
+    lang: np.ndarray
+    saving: np.ndarray
+
+    def string_bits(self, s: np.ndarray) -> np.ndarray:
+        """Code lengths by string and language."""
+        bits = self.shorter[s % SIZE ** 3] + self.escape[self.row[s // SIZE]]
+        word, bit = self.seen[s >> 6], (s & 63).astype(np.uint64)
+        known = np.flatnonzero(word >> bit & np.uint64(1))
+        ahead = np.bitwise_count(word[known] & ((np.uint64(1) << bit[known]) - np.uint64(1)))
+        place = self.before[s[known] >> 6] + ahead
+        first, n = self.opens[place], self.opens[place + 1] - self.opens[place]
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        bits[np.repeat(known, n), self.lang[at]] += self.saving[at]
+        return bits
 
     def code_lengths(self, data: bytes) -> np.ndarray:
         """Bits that each language's model needs for a text."""
         total = np.zeros(len(self.langs))
         for k in range(0, len(data), BLOCK):
-            s = strings(data[max(0, k - 3):k + BLOCK])[min(k, 3):]
-            total += self.bits[self.row[s // SIZE] * SIZE + s % SIZE].sum(axis=0, dtype=np.float64)
+            total += self.string_bits(strings(data[max(0, k - 3):k + BLOCK])[min(k, 3):]).sum(axis=0, dtype=np.float64)
         return total
 
 
@@ -95,36 +116,48 @@ def _predictions(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return counts / np.maximum(total, 1) + escape * shorter
 
 
-def build(langs: list, lang: np.ndarray, string: np.ndarray, n: np.ndarray, contexts: int = CONTEXTS) -> ByteContexts:
+def build(langs: list, lang: np.ndarray, string: np.ndarray, n: np.ndarray) -> ByteContexts:
     """Trees for ``langs`` from counts of four-symbol strings (``lang`` holds positions in ``langs``)."""
+    order = np.lexsort((lang, string))
+    lang, string, n = lang[order], string[order], n[order]
     three, last = string // SIZE, string % SIZE
-    seen, where = np.unique(three, return_inverse=True)
-    top = np.sort(seen[np.argsort(-np.bincount(where, n, len(seen)), kind="stable")[:contexts]])
+    contexts, where = np.unique(three, return_inverse=True)
+    row = np.full(SIZE ** 3, len(contexts), np.int32)
+    row[contexts] = np.arange(len(contexts))
     pairs = SIZE * SIZE
-    row = np.arange(SIZE ** 3, dtype=np.int32) % pairs
-    row[top] = pairs + np.arange(len(top))
-    bits = np.empty(((pairs + len(top)) * SIZE, len(langs)), np.float32)
-    own = np.isin(three, top)
+    shorter = np.empty((SIZE ** 3, len(langs)), np.float32)
+    escape = np.zeros((len(contexts) + 1, len(langs)), np.float32)
+    saving = np.empty(len(string), np.float32)
     for i in range(len(langs)):
-        here = lang == i
-        table = lambda key, rows, at=here: np.bincount(key[at] * SIZE + last[at], n[at], rows * SIZE).reshape(rows, SIZE)
+        at = np.flatnonzero(lang == i)
+        table = lambda key, rows, at=at: np.bincount(key[at] * SIZE + last[at], n[at], rows * SIZE).reshape(rows, SIZE)
         order0 = _predictions(table(np.zeros_like(last), 1), np.full((1, SIZE), 1 / SIZE))
         order1 = _predictions(table(three % SIZE, SIZE), order0)
-        order2 = _predictions(table(three % pairs, pairs), np.tile(order1, (SIZE, 1)))
-        order3 = _predictions(table(np.searchsorted(top, three), len(top), here & own), order2[top % pairs])
-        bits[:, i] = -np.log2(np.concatenate((order2, order3))).ravel()
-    return ByteContexts(langs, row, bits)
-
-
-def fit(docs: DataFrame, most: int = STRINGS) -> ByteContexts:
+        order2 = _predictions(table(three % pairs, pairs), np.tile(order1, (SIZE, 1))).ravel()
+        kinds = np.bincount(where[at], minlength=len(contexts))
+        total = np.bincount(where[at], n[at], len(contexts)) + kinds
+        share = np.where(kinds > 0, kinds / np.maximum(total, 1), 1)
+        shorter[:, i], escape[:-1, i] = -np.log2(order2), -np.log2(share)
+        saving[at] = -np.log2(1 + n[at] / total[where[at]] / (share[where[at]] * order2[string[at] % SIZE ** 3]))
+    known, opens = np.unique(string, return_index=True)
+    seen = np.zeros(SIZE ** 4 // 64 + 1, np.uint64)
+    words, starts = np.unique(known >> 6, return_index=True)
+    if len(known):
+        seen[words] = np.bitwise_or.reduceat(np.uint64(1) << (known & 63).astype(np.uint64), starts)
+    count = np.bitwise_count(seen).astype(np.int32)
+    return ByteContexts(langs, shorter, escape, row, seen, np.cumsum(count, dtype=np.int32) - count,
+                        np.append(opens, len(string)), lang.astype(np.int32), saving)
+
+
+def fit(docs: DataFrame) -> ByteContexts:
     """Trees for every value of ``lang``, from the whole texts of all given rows.
 
-    The ``most`` frequent strings reach the driver; rarer ones are left to escapes.
+    All counts reach the driver, one for each language and string that it has.  Their number
+    follows the languages' spelling and levels off as texts are added.
     """
-    counts = string_counts(docs).orderBy(F.desc("n"), "lang", "string").limit(most).toArrow()
-    langs = sorted(set(counts.column("lang").unique().to_pylist()))
-    number = {x: i for i, x in enumerate(langs)}
-    lang = np.array([number[x] for x in counts.column("lang").to_pylist()], np.int64)
+    counts = string_counts(docs).toArrow()
+    langs = sorted(counts.column("lang").unique().to_pylist())
+    lang = pc.index_in(counts.column("lang"), value_set=pa.array(langs, pa.string())).to_numpy().astype(np.int64)
     return build(langs, lang, counts.column("string").to_numpy().astype(np.int64), counts.column("n").to_numpy())
 
 
@@ -138,7 +171,7 @@ def identify(model: ByteContexts, text: str | None) -> tuple:
 
 
 def language(spark: SparkSession, model: ByteContexts, text: Column) -> Column:
-    """A struct of ``lang_pred`` and ``score``.  The model is broadcast; its size is bounded by ``CONTEXTS``."""
+    """A struct of ``lang_pred`` and ``score``.  The model is broadcast."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double")

@@ -65,10 +65,23 @@ def test_language(spark):
     assert [found[r[0]].lang_pred for r in ODD[:3]] == ["und"] * 3 and found[9003].lang_pred in ("aa", "bb")
     assert language.identify(language.fit(docs.limit(0)), "text") == ("und", 0.0)
     text = "nata rüsü " * 30
-    chances = np.exp2(-model.bits.reshape(-1, language.SIZE, 2)).sum(axis=1)
+    contexts = np.concatenate((np.flatnonzero(model.row < len(model.escape) - 1), np.arange(0, language.SIZE ** 3, 997)))
+    chances = np.exp2(-model.string_bits((contexts[:, None] * language.SIZE + np.arange(language.SIZE)).ravel()).reshape(-1, language.SIZE, 2)).sum(axis=1)
     assert np.allclose(chances, 1, atol=1e-3)  # each context's chances add up
     data = text.encode()
-    assert np.allclose(model.code_lengths(data), model.bits[model.row[language.strings(data) // language.SIZE] * language.SIZE + language.strings(data) % language.SIZE].sum(axis=0), rtol=1e-4)
+    assert np.allclose(model.code_lengths(data), model.string_bits(language.strings(data)).sum(axis=0), rtol=1e-4)
+    long = data * 1000
+    assert np.allclose(model.code_lengths(long), model.string_bits(language.strings(long)).sum(axis=0, dtype=float), rtol=1e-4)
+
+
+def test_small_language_beside_a_large_one(spark):
+    """Made-up texts: one language has over half a million strings, all more frequent than the other's."""
+    rng = random.Random(4)
+    large = [(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=100_000)), "aa", "", "") for i in range(50)]
+    docs = spark.createDataFrame([*large, (100, "žluťoučký kůň úpěl", "bb", "", "")], SCHEMA)
+    model = language.fit(docs)
+    assert model.langs == ["aa", "bb"]
+    assert language.identify(model, "kůň úpěl")[0] == "bb" and language.identify(model, "qzx vkw jpf")[0] == "aa"
 
 
 def test_page_text():
