@@ -24,8 +24,13 @@ from .common import read_table
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never text of the page.
-SILENT = set("head script style template noscript svg math iframe object select option textarea button title".split())
+SILENT = set("head script style template noscript svg iframe object select option textarea button title".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
+#: Formulas stand in the line of text around them.
+INLINE |= set("""math semantics maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms
+mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none annotation annotation-xml""".split())
+#: A formula's source, which pages don't show.
+SOURCE = {"annotation", "annotation-xml"}
 #: Elements that an opening tag ends, and where the search for them stops.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = set("ul ol dl table div section article main aside nav header footer body td th".split())
@@ -129,6 +134,8 @@ def blocks(root: Node) -> tuple:
             if isinstance(part, str):
                 n = len(part)
                 text, links, stops = text + n, links + n * link, stops + part.count(". ") + part.count(",")
+            elif part.tag in SOURCE:
+                continue
             elif part.tag in INLINE:
                 todo += [(p, link or part.tag == "a") for p in reversed(part.parts)]
             elif part.tag not in SILENT and depth < DEEPEST:
@@ -228,6 +235,8 @@ def text_blocks(root: Node, skip: set) -> list:
             open_.append(part)
         elif part.tag == "br":
             open_.append(" ")
+        elif part.tag in SOURCE:
+            continue
         elif part.tag in INLINE:
             todo += reversed(part.parts)
         else:

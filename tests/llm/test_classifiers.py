@@ -92,3 +92,9 @@ def test_page_text():
     <div class="comments"><p>I like this, thanks.</p></div><div class="sidebar"><a href=z>More</a></div><footer>&copy; us</footer>"""
     assert html.main_texts(model, [page, None, "", "<", "<p>"]) == ["A & B\nFirst line, with bold words in it. It goes on for a while, as text does.\nSecond <one>.\nItem one is here.\nItem two", "", "", html.main_texts(model, ["<"])[0], ""]
     assert len(html.main_texts(model, ["<div>" * 5000 + "deep"])) == 1
+
+
+def test_formulas_stay_in_the_text():
+    page = """<body><div id="content"><h1>Sums</h1><p>For every number, <math><semantics><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow>
+    <annotation encoding="application/x-tex">a+1</annotation></semantics></math> is larger than the number itself. It goes on for a while, as text does.</p></div>"""
+    assert "For every number, a+1 is larger than" in html.main_texts(html.train(), [page])[0]
