@@ -153,3 +153,17 @@ def likely_in(ids: DataFrame, column: str) -> Callable:
         return pa.array(is_marked(shared.value, bits.to_numpy(zero_copy_only=False).astype(np.int64) - 1))
 
     return lambda c: marked(place(c))
+
+
+def spread_join(rows: DataFrame, table: DataFrame, keys: list) -> DataFrame:
+    """Left join with a table that has one row a key, also where a few keys hold most of ``rows``.
+
+    A key with over a thousandth of all rows is frequent, so there are at most 1,000 of
+    them, and their part of the table is broadcast.  The other rows meet the table in
+    a shuffle.  ``rows`` is read three times.  No key column may be null.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n"))
+    share = rows.count() / 1000
+    frequent = kept(counts.where(F.col("_n") > share).select(*keys))
+    return (rows.join(F.broadcast(frequent.join(table, keys, "left")), keys)
+            .unionByName(rows.join(F.broadcast(frequent), keys, "left_anti").join(table, keys, "left")))
