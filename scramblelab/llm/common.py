@@ -63,7 +63,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_to(n: int) -> tuple:
+def powers_to(n: int) -> tuple:
     """Powers of the base and of its inverse, kept between calls."""
     if len(_powers[0]) < n:
         for i, base in enumerate((BASE, INVERSE)):
@@ -88,7 +88,7 @@ def word_hashes(data: bytes, blank: np.ndarray = BLANK) -> tuple:
     costs a few array operations and no loop over its words.
     """
     starts, ends = word_spans(data, blank)
-    up, down = _powers_to(len(data) + 1)
+    up, down = powers_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts] * MIX), starts, ends
