@@ -161,16 +161,18 @@ def _leaf_pairs(counts: np.ndarray, rows: np.ndarray, leaf: np.ndarray, state: n
     """Pairs of searches and leaf words whose remaining groups keep to the budget."""
     steps = counts[leaf, depth:][None] - counts[rows, depth:][:, None]
     more, fewer = np.maximum(steps, 0).sum(2), np.maximum(-steps, 0).sum(2)
-    state, first = state[:, None], np.take_along_axis(steps, (steps != 0).argmax(2)[..., None], 2)[..., 0]
+    state, first = state[:, None], np.zeros(more.shape, np.int64)
+    for k in reversed(range(steps.shape[2])):
+        first = np.where(steps[..., k] != 0, steps[..., k], first)
     open_ = (more + (state & 1) <= 1) & (fewer + (state >> 1) <= 1) & ((state > 0) | (first > 0) | (first == 0) & (rows[:, None] < leaf))
     i, j = np.nonzero(open_)
     return rows[i], leaf[j]
 
 
-def near_pairs(words: Words, state: np.ndarray) -> Iterator:
+def near_pairs(words: Words, state: np.ndarray, depth: int) -> Iterator:
     """All pairs (``a``, ``b``) one edit apart, in blocks of two arrays.
 
-    ``state`` says what each word's search has spent on the way to this part of the trie.
+    ``state`` says what each word's search has spent on the way to this part of the trie, ``depth`` branches down.
     Those that have spent nothing stand in this part themselves.
     """
     counts, own = words.counts, np.flatnonzero(state == 0)
@@ -190,7 +192,7 @@ def near_pairs(words: Words, state: np.ndarray) -> Iterator:
             if open_.any():
                 yield from search(depth + 1, start, end, rows[open_], spent[open_])
 
-    for pair in search(0, 0, len(order), np.arange(len(counts)), state) if len(order) else ():
+    for pair in search(depth, 0, len(order), np.arange(len(counts)), state) if len(order) else ():
         found.append(pair)
         waiting += len(pair[0])
         if waiting > COMPARED // 16:
@@ -213,7 +215,8 @@ def _neighbours(table: pa.Table) -> pa.Table:
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     number, best = np.zeros(len(order), np.int64), np.full(len(order), len(order))
-    for a, b in near_pairs(Words(words), state):
+    shard = table["shard"][0].as_py()
+    for a, b in near_pairs(Words(words), state, len(shard.split(",")) if shard else 0):
         for x, y in ((a, b), (b, a)):
             number += np.bincount(x, minlength=len(order))
             np.minimum.at(best, x, place[y])
