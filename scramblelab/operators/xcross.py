@@ -5,8 +5,7 @@ cross key: one row per cross state carries a 576-bit set (nine longs), bit
 ``24 * corner + edge`` standing for the slot's corner and edge codes.  A
 breadth-first level is then at most 190,080 rows.  A face turn moves the
 cross key and permutes the bits; that step runs vectorised in NumPy inside
-``mapInPandas``.  Merging rows that land on the same cross key is a native
-``bit_or`` aggregation with map-side combining.
+``mapInPandas``.
 
 For lookups the levels are folded into one dense row per cross state: a
 576-character string whose character ``24 * corner + edge`` encodes the
@@ -32,7 +31,7 @@ from pyspark.sql import types as T
 from ..functions.cube import int_array
 from ..session import ship_package
 from ..geometry import (
-    CROSS_POSITIONS, KEY_BASE, SLOT_TO_BL, SLOTS, SOLVED_CROSS_KEY, corner_move_table, cross_rotation,
+    CROSS_POSITIONS, KEY_BASE, SLOT_TO_BL, SLOTS, SOLVED_CROSS, SOLVED_CROSS_KEY, apply_moves_to_codes, corner_move_table, cross_key, cross_rotation,
     edge_move_table, inverse_move, move_index, rotation_code_maps, slot_solved_codes,
 )
 
@@ -50,6 +49,18 @@ def words_of(df: DataFrame) -> list:
     return [c for c in df.columns if c.startswith("w")]
 
 
+def _moved(codes: list, moves: list) -> tuple:
+    """Codes of four cross edges, a corner and an edge after ``moves``, as a cross key and a bit."""
+    edges, corners = apply_moves_to_codes([*codes[:4], codes[5]], [codes[4]], moves)
+    return cross_key(edges[:4]), corners[0] * N_CODES + edges[4]
+
+
+def _rows(spark: SparkSession, found: set) -> DataFrame:
+    """One row for each cross key among the (key, bit) pairs ``found``."""
+    keys = sorted({key for key, _ in found})
+    return reduce(DataFrame.union, [_row(spark, key, {bit for k, bit in found if k == key}, DENSE_WIDTH) for key in keys])
+
+
 def _row(spark: SparkSession, state: int, bits: set, width: int) -> DataFrame:
     """One state with a set of ``width`` bits."""
     marks = np.zeros(width, np.uint8)
@@ -59,18 +70,6 @@ def _row(spark: SparkSession, state: int, bits: set, width: int) -> DataFrame:
     return spark.range(1).select(F.lit(state).cast("long").alias("state"), *cols)
 
 
-def _bit_sources() -> np.ndarray:
-    """``src[m, j]``: the bit that move m sends to bit j (bit = 24 * corner + edge)."""
-    ct = np.array(corner_move_table()).reshape(N_CODES, 18)
-    et = np.array(edge_move_table()).reshape(N_CODES, 18)
-    out = np.zeros((18, DENSE_WIDTH), dtype=np.int64)
-    idx = np.arange(DENSE_WIDTH)
-    c, e = idx // N_CODES, idx % N_CODES
-    for m in range(18):
-        out[m, ct[c, m] * N_CODES + et[e, m]] = idx
-    return out
-
-
 def _flip_sources() -> np.ndarray:
     """``src[m, j]``: the flips that move m turns into flips j.
 
@@ -87,51 +86,42 @@ def _flip_sources() -> np.ndarray:
     return out
 
 
-def _expand(batches, src: np.ndarray, moved_digits: np.ndarray, base: int):
-    """All 18 successors of each (state, bit set) row."""
-    powers = np.array([base ** i for i in range(4)], dtype=np.int64)
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        words = words_of(pdf)
-        digits = (pdf["state"].to_numpy(dtype=np.int64)[:, None] // powers) % base
-        sets = np.ascontiguousarray(pdf[words].to_numpy(dtype=np.int64))
-        bits = np.unpackbits(sets.view(np.uint8).reshape(len(pdf), -1), axis=1, bitorder="little")
-        for m in range(18):
-            moved = np.packbits(bits[:, src[m]], axis=1, bitorder="little")
-            frame = pd.DataFrame(np.ascontiguousarray(moved).view(np.int64), columns=words)
-            frame.insert(0, "state", (moved_digits[digits, m] * powers).sum(axis=1))
-            yield frame
+def slot_moves() -> tuple:
+    """Face turns of cross edges (base-24 codes) with the slot's corner and edge, for ``breadth_first_sets``.
 
+    A set has three bytes for each corner code, one bit for each edge code.  So a turn puts
+    the corners' bytes in another order, and looks up where each byte's edges go.
+    """
+    ct, et = (np.array(t()).reshape(N_CODES, 18) for t in (corner_move_table, edge_move_table))
+    on = np.arange(256)[:, None] >> np.arange(8) & 1
+    edges = np.array([[(on << et[8 * k:8 * k + 8, m]).sum(axis=1) for k in range(3)] for m in range(18)]).astype("<u4")
+    corners = np.argsort(ct, axis=0)
 
-def slot_steps(batches):
-    """Face turns of cross edges (base-24 codes) with the slot's corner and edge."""
-    return _expand(batches, _bit_sources(), np.array(edge_move_table()).reshape(N_CODES, 18), KEY_BASE)
-
+    def permute(sets: np.ndarray, m: int) -> np.ndarray:
+        at = sets.reshape(len(sets), N_CODES, 3)[:, corners[:, m]]
+        moved = edges[m, 0][at[..., 0]] | edges[m, 1][at[..., 1]] | edges[m, 2][at[..., 2]]
+        return np.ascontiguousarray(moved).view(np.uint8).reshape(len(sets), N_CODES, 4)[..., :3].reshape(len(sets), -1)
 
-def flip_steps(batches):
-    """Face turns of cross edges (base-12 positions) with the flips of all edges."""
-    return _expand(batches, _flip_sources(), np.array(edge_move_table()).reshape(N_CODES, 18)[::2] // 2, N_EDGES)
+    return permute, et, KEY_BASE
 
 
-def expand_sets(frontier: DataFrame, steps) -> DataFrame:
-    """Apply all 18 moves to frontier rows and merge rows per new state."""
-    ship_package(frontier.sparkSession)
-    words = words_of(frontier)
-    step = frontier.select("state", *words).mapInPandas(steps, "state long, " + ", ".join(f"{w} long" for w in words))
-    return step.groupBy("state").agg(*[F.bit_or(w).alias(w) for w in words])
+def flip_moves() -> tuple:
+    """Face turns of cross edges (base-12 positions) with the flips of all edges."""
+    src = _flip_sources()
 
+    def permute(sets: np.ndarray, m: int) -> np.ndarray:
+        return np.packbits(np.unpackbits(sets, axis=1, bitorder="little")[:, src[m]], axis=1, bitorder="little")
 
-def _subtract(reached: DataFrame, seen: DataFrame, suffix: str) -> DataFrame:
-    s = seen.select("state", *[F.col(c).alias(c + suffix) for c in words_of(seen)])
-    j = reached.join(s, "state", "left")
-    return j.select("state", *[
-        F.col(c).bitwiseAND(F.bitwise_not(F.coalesce(F.col(c + suffix), F.lit(0).cast("long")))).alias(c)
-        for c in words_of(seen)])
+    return permute, np.array(edge_move_table()).reshape(N_CODES, 18)[::2] // 2, N_EDGES
 
 
-def _nonempty(df: DataFrame) -> DataFrame:
-    return df.where(reduce(lambda a, b: a | b, [F.col(c) != 0 for c in words_of(df)]))
+def _by_state(level: DataFrame, base: int) -> np.ndarray:
+    """A level's bit sets as bytes, one row for each possible state key: at most 24 MB, whatever the data."""
+    table, words = level.toArrow(), words_of(level)
+    out = np.zeros((base ** 4, len(words)), np.int64)
+    if len(table):
+        out[table["state"].to_numpy()] = np.column_stack([table[w].to_numpy() for w in words])
+    return out.view(np.uint8)
 
 
 def solved_slot_row(spark: SparkSession, slot_index: int = 0) -> DataFrame:
@@ -139,48 +129,86 @@ def solved_slot_row(spark: SparkSession, slot_index: int = 0) -> DataFrame:
     return _row(spark, SOLVED_CROSS_KEY, {corner * N_CODES + edge}, DENSE_WIDTH)
 
 
+def _undone(moves: str) -> list:
+    return [inverse_move(move_index(m)) for m in reversed(moves.split())]
+
+
+def _ready(goals: list) -> set:
+    """States from which at most one U turn and a short insert lead to one of the solved ``goals``."""
+    return {_moved(goal, _undone(f"{turn} {insert}")) for goal in goals for insert in INSERTS for turn in ("", "U", "U2", "U'")}
+
+
 def ready_pair_row(spark: SparkSession) -> DataFrame:
     """The solved cross with the BL pair solved, or a U turn and a short insert away from it."""
-    corners, edges = corner_move_table(), edge_move_table()
-    found = set()
-    for insert in INSERTS:
-        for turn in ("", "U", "U2", "U'"):
-            corner, edge = slot_solved_codes(0)
-            for name in reversed([turn, *insert.split()]):
-                if name:
-                    m = inverse_move(move_index(name))
-                    corner, edge = corners[corner * 18 + m], edges[edge * 18 + m]
-            found.add(corner * N_CODES + edge)
-    return _row(spark, SOLVED_CROSS_KEY, found, DENSE_WIDTH)
+    return _rows(spark, _ready([[*SOLVED_CROSS, *slot_solved_codes(0)]]))
+
+
+def pseudo_goals(corner_slot: int) -> list:
+    """Piece codes with the cross and one slot's corner solved up to a turn of the bottom layer, and the BL edge solved.
+
+    The corner turns with the layer; the edge lies above it and stays.
+    """
+    corner, edge = slot_solved_codes(corner_slot)[0], slot_solved_codes(0)[1]
+    out = []
+    for turn in ([], ["D"], ["D2"], ["D'"]):
+        edges, corners = apply_moves_to_codes([*SOLVED_CROSS, edge], [corner], [move_index(m) for m in turn])
+        out.append([*edges[:4], corners[0], edges[4]])
+    return out
+
+
+def pseudo_rows(spark: SparkSession, corner_slot: int, ready: bool = False) -> DataFrame:
+    """The pseudo goals of the BL edge with one slot's corner; with ``ready``, also what a U turn and a short insert make of them."""
+    goals = pseudo_goals(corner_slot)
+    return _rows(spark, _ready(goals) if ready else {_moved(g, []) for g in goals})
 
 
 def solved_flips_row(spark: SparkSession) -> DataFrame:
     return _row(spark, sum(p * N_EDGES ** i for i, p in enumerate(CROSS_POSITIONS)), {0}, N_FLIPS)
 
 
-def breadth_first_sets(start: DataFrame, steps, out_dir: str, max_depth: int | None = None) -> DataFrame:
+def breadth_first_sets(start: DataFrame, moves: tuple, out_dir: str, max_depth: int | None = None) -> DataFrame:
     """Level sets of the search from ``start``: (dist, state, w0, w1, ...) per level.
 
-    Levels go to ``out_dir/dist=<d>``; the search stops when a level is empty.
-    Every move has an inverse, so a new level only needs the current and the
-    previous level subtracted.
+    Levels go to ``out_dir/dist=<d>``; the search stops when a level is empty.  The states are dealt
+    out to tasks, and each looks up what its 18 neighbours held in the last level.  A level has a fixed
+    size, so it is broadcast, and nothing is shuffled.  Every move has an inverse, so a new level only
+    needs the current and the previous level subtracted.
     """
     spark = start.sparkSession
+    ship_package(spark)
+    permute, digits, base = moves
+    words, powers = words_of(start), np.array([base ** i for i in range(4)], dtype=np.int64)
     start.write.mode("errorifexists").parquet(f"{out_dir}/dist=0")
-    current = spark.read.parquet(f"{out_dir}/dist=0")
-    previous = None
+    current = _by_state(spark.read.parquet(f"{out_dir}/dist=0"), base)
+    previous = np.zeros_like(current)
     depth = 0
-    while max_depth is None or depth < max_depth:
-        new = _subtract(expand_sets(current, steps), current, "_c")
-        if previous is not None:
-            new = _subtract(new, previous, "_p")
-        path = f"{out_dir}/dist={depth + 1}"
-        _nonempty(new).write.mode("errorifexists").parquet(path)
-        nxt = spark.read.parquet(path)
-        if nxt.limit(1).count() == 0:
-            break
-        previous, current = current, nxt
+    while (max_depth is None or depth < max_depth) and current.any():
+        shared = spark.sparkContext.broadcast((current, previous))
+
+        def reached(batches):
+            last, before = shared.value
+            live = last.any(axis=1)
+            for pdf in batches:
+                state = pdf["id"].to_numpy()
+                codes = state[:, None] // powers % base
+                found = np.zeros((len(state), last.shape[1]), np.uint8)
+                for m in range(18):
+                    near = (digits[codes, m] * powers).sum(axis=1)
+                    at = np.flatnonzero(live[near])
+                    if len(at):
+                        found[at] |= permute(last[near[at]], inverse_move(m))
+                found &= ~(last[state] | before[state])
+                some = found.any(axis=1)
+                frame = pd.DataFrame(found[some].view(np.int64), columns=words)
+                frame.insert(0, "state", state[some])
+                yield frame
+
         depth += 1
+        path = f"{out_dir}/dist={depth}"
+        (spark.range(base ** 4).mapInPandas(reached, "state long, " + ", ".join(f"{w} long" for w in words))
+         .write.mode("errorifexists").parquet(path))
+        previous, current = current, _by_state(spark.read.parquet(path), base)
+        shared.destroy()
     return spark.read.parquet(out_dir)
 
 
@@ -227,9 +255,10 @@ def lookup_dist(dists: Column, bit: Column) -> Column:
     return F.when(ch != UNREACHED, F.ascii(ch) - F.lit(ord("a"))).cast("int")
 
 
-def slot_states(codes: Column) -> Column:
-    """For each slot its name, and the cross key and bit that it has once the slot is turned to BL.
+def slot_states(codes: Column, apart: int = 0) -> Column:
+    """For each edge slot its name, the corner's slot, and the cross key and bit that they have once the edge's slot is turned to BL.
 
+    The corner belongs ``apart`` slots further, in the order of ``SLOTS``.
     ``codes`` are those of the four cross edges, the four slot corners and the four slot edges.
     Under a quarter turn about U/D a slot edge's marked face moves from F/B to L/R, so its
     flip is read the other way; cross edges and corners keep their U/D sticker.
@@ -240,14 +269,14 @@ def slot_states(codes: Column) -> Column:
 
     out = []
     for k, slot in enumerate(SLOTS):
-        turn = SLOT_TO_BL[slot]
+        turn, corner = SLOT_TO_BL[slot], (k + apart) % 4
         src, cross_map, corner_map, edge_map = range(4), None, None, None
         if turn:
             (src, cross_map), corner_map = cross_rotation(turn), rotation_code_maps(turn)[1]
             edge_map = [c ^ 1 for c in cross_map] if turn in ("y", "y'") else cross_map
         key = reduce(lambda a, b: a + b, [piece(p, cross_map).cast("long") * KEY_BASE ** i for i, p in enumerate(src)])
-        out.append(F.struct(F.lit(slot).alias("slot"), key.alias("state"),
-                            (piece(4 + k, corner_map) * N_CODES + piece(8 + k, edge_map)).alias("bit")))
+        out.append(F.struct(F.lit(slot).alias("slot"), F.lit(SLOTS[corner]).alias("corner"), key.alias("state"),
+                            (piece(4 + corner, corner_map) * N_CODES + piece(8 + k, edge_map)).alias("bit")))
     return F.array(*out)
 
 

@@ -20,8 +20,6 @@ CROSS_TABLE = "cross_distance"
 PSEUDO_CROSS_TABLE = "pseudo_cross_distance"
 XCROSS_LEVELS = "xcross_levels"
 XCROSS_DENSE = "xcross_dense"
-PAIR_LEVELS = "ready_pair_levels"
-PAIR_DENSE = "ready_pair_dense"
 ORIENTED_LEVELS = "oriented_cross_levels"
 ORIENTED_DENSE = "oriented_cross_dense"
 
@@ -58,7 +56,7 @@ def pseudo_cross_table(spark: SparkSession) -> DataFrame:
 
 def xcross_levels(spark: SparkSession) -> DataFrame:
     """Level sets of the BL cross-plus-slot search: (dist, state, m0..m23)."""
-    path = stored_table(spark, XCROSS_LEVELS, lambda out: xc.breadth_first_sets(xc.solved_slot_row(spark), xc.slot_steps, out))
+    path = stored_table(spark, XCROSS_LEVELS, lambda out: xc.breadth_first_sets(xc.solved_slot_row(spark), xc.slot_moves(), out))
     return spark.read.parquet(path)
 
 
@@ -69,19 +67,29 @@ def xcross_dense(spark: SparkSession) -> DataFrame:
     return spark.read.parquet(stored_table(spark, XCROSS_DENSE, build))
 
 
-def pair_dense(spark: SparkSession) -> DataFrame:
-    """As ``xcross_dense``, with the distances to a solved cross and a pair ready to insert."""
+def _slot_distances(spark: SparkSession, name: str, start) -> DataFrame:
+    """As ``xcross_dense``, with the distances to the goals that ``start()`` gives."""
     def levels(out: str) -> None:
-        xc.breadth_first_sets(xc.ready_pair_row(spark), xc.slot_steps, out)
+        xc.breadth_first_sets(start(), xc.slot_moves(), out)
 
     def build(out: str) -> None:
-        xc.dense_table(spark.read.parquet(stored_table(spark, PAIR_LEVELS, levels))).write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(stored_table(spark, PAIR_DENSE, build))
+        xc.dense_table(spark.read.parquet(stored_table(spark, f"{name}_levels", levels))).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(stored_table(spark, f"{name}_dense", build))
+
+
+def pair_dense(spark: SparkSession) -> DataFrame:
+    """Distances to a solved cross and a pair ready to insert."""
+    return _slot_distances(spark, "ready_pair", lambda: xc.ready_pair_row(spark))
+
+
+def pseudo_dense(spark: SparkSession, apart: int, ready: bool = False) -> DataFrame:
+    """Distances to a pseudo cross with the BL edge and the corner ``apart`` slots further, solved or ready to insert."""
+    return _slot_distances(spark, f"pseudo_{'pair' if ready else 'xcross'}_{apart}", lambda: xc.pseudo_rows(spark, apart, ready))
 
 
 def oriented_levels(spark: SparkSession) -> DataFrame:
     """Level sets of the search for a cross with all edges oriented."""
-    path = stored_table(spark, ORIENTED_LEVELS, lambda out: xc.breadth_first_sets(xc.solved_flips_row(spark), xc.flip_steps, out))
+    path = stored_table(spark, ORIENTED_LEVELS, lambda out: xc.breadth_first_sets(xc.solved_flips_row(spark), xc.flip_moves(), out))
     return spark.read.parquet(path)
 
 

@@ -8,6 +8,8 @@ broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,24 +96,27 @@ def cross_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
         mean_half_up(F.sum("cn"), F.count("cn"), 4).alias("avg_CN_C"))
 
 
-def slot_lookup(pieces: DataFrame, table: DataFrame) -> DataFrame:
-    """Each scramble is replayed once a colour; its codes then give the states of all four slots."""
+def slot_lookup(pieces: DataFrame, table: DataFrame, apart: int = 0) -> DataFrame:
+    """Each scramble is replayed once a colour; its codes then give the states of all four slots.
+
+    Column ``corner`` names the slot of the corner, ``apart`` slots from that of the edge.
+    """
     t = tracked(pieces, CROSS_START + SLOT_CORNERS + SLOT_EDGES, [0] * 4 + [1] * 4 + [0] * 4)
-    keyed = t.select("sub_id", "colour", F.explode(xc.slot_states(F.col("codes"))).alias("s")).select("sub_id", "colour", "s.*")
+    keyed = t.select("sub_id", "colour", F.explode(xc.slot_states(F.col("codes"), apart)).alias("s")).select("sub_id", "colour", "s.*")
     return (keyed.join(F.broadcast(table), "state", "left")
-            .select("sub_id", "colour", "slot", xc.lookup_dist(F.col("dists"), F.col("bit")).alias("moves")))
+            .select("sub_id", "colour", "slot", "corner", xc.lookup_dist(F.col("dists"), F.col("bit")).alias("moves")))
 
 
 def exact_lengths(spark: SparkSession, pieces: DataFrame) -> DataFrame:
     """(sub_id, colour, target, moves): lengths of the cross (``C``) and of the cross with each slot."""
     cross = _lookup(scramble_states(pieces), graph.cross_table(spark)).select(
         "sub_id", "colour", F.lit("C").alias("target"), F.col("dist").cast("int").alias("moves"))
-    return cross.union(slot_lookup(pieces, graph.xcross_dense(spark)))
+    return cross.union(slot_lookup(pieces, graph.xcross_dense(spark)).drop("corner"))
 
 
 def xcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Optimal cross-plus-one-slot length per scramble, colour and slot."""
-    return slot_lookup(work_pieces(spark, tables_dir), graph.xcross_dense(spark))
+    return slot_lookup(work_pieces(spark, tables_dir), graph.xcross_dense(spark)).drop("corner")
 
 
 def cross_pair_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +125,27 @@ def cross_pair_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     The pair is ready if at most one U turn and one three-move insert bring it into its slot
     with the cross solved; those moves aren't counted.  Columns are ``sub_id``, ``colour``, ``slot`` and ``moves``.
     """
-    return slot_lookup(work_pieces(spark, tables_dir), graph.pair_dense(spark))
+    return slot_lookup(work_pieces(spark, tables_dir), graph.pair_dense(spark)).drop("corner")
+
+
+def pseudo_lookup(spark: SparkSession, pieces: DataFrame, ready: bool = False) -> DataFrame:
+    """Lengths to a pseudo cross with every middle edge and bottom corner, solved or ready to insert."""
+    parts = [slot_lookup(pieces, graph.pseudo_dense(spark, apart, ready), apart) for apart in range(4)]
+    return reduce(DataFrame.union, parts).select("sub_id", "colour", F.col("slot").alias("edge"), "corner", "moves")
+
+
+def pseudo_xcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Optimal length to a pseudo cross with one middle edge and one bottom corner, 16 pairs per scramble and colour.
+
+    The cross and the corner are solved up to one turn of the bottom layer, the edge to its centres.
+    ``edge`` and ``corner`` name their slots, which may differ.
+    """
+    return pseudo_lookup(spark, work_pieces(spark, tables_dir))
+
+
+def pseudo_pair_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``pseudo_xcross_lengths``, but at most one U turn and one three-move insert may be left to do; they aren't counted."""
+    return pseudo_lookup(spark, work_pieces(spark, tables_dir), ready=True)
 
 
 def oriented_lookup(spark: SparkSession, pieces: DataFrame) -> DataFrame:

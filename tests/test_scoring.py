@@ -78,3 +78,18 @@ def test_cross_with_oriented_edges(spark, pieces):
     # R U R' flips no edge with yellow or white below, and only Y has its cross solved.
     assert got[1]["Y"] == 0 and got[1]["W"] == 3
     assert set(got[4].values()) == {0} and set(got[3].values()) == {0, 1}
+
+
+@pytest.mark.slow
+def test_pseudo_cross_with_edge_and_corner(spark, pieces):
+    found, ready = ({(r.sub_id, r.colour, r.edge, r.corner): r.moves for r in scoring.pseudo_lookup(spark, pieces, ready).collect()}
+                    for ready in (False, True))
+    assert len(found) == len(ready) == 7 * 6 * 16
+    exact = {(r.sub_id, r.colour, r.slot): r.moves for r in scoring.slot_lookup(pieces, graph.xcross_dense(spark)).collect()}
+    assert all(found[i, c, s, s] <= moves for (i, c, s), moves in exact.items())
+    assert all(0 <= found[k] - ready[k] <= 4 for k in found)
+    # A turn of the bottom layer alone is no change; with yellow below, R takes the BR and FR pieces away.
+    assert {m for (i, c, _, _), m in found.items() if i in (3, 4, 5) and c == "Y"} == {0}
+    assert {m for (i, c, _, _), m in found.items() if i == 2 and c == "Y"} == {1}
+    # R U R' leaves the yellow cross and takes DFR and the edge FR out of their places, from where one insert brings them back.
+    assert found[1, "Y", "BL", "BL"] == 0 and found[1, "Y", "FR", "FR"] == 3 and ready[1, "Y", "FR", "FR"] == 0
