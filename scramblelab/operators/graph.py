@@ -84,6 +84,31 @@ def breadth_first(spark: SparkSession, goals: DataFrame, expand, out_dir: str,
     return spark.read.parquet(out_dir).select("state", F.col("dist").cast("byte").alias("dist"))
 
 
+def first_solutions(table: DataFrame, out_dir: str) -> DataFrame:
+    """Write one shortest solution a state, from the distances of all states.
+
+    A state's first move is the first one that leads a step nearer; the rest is the solution of
+    the state that it leads to.  So solutions are built a distance at a time, like the distances.
+    """
+    spark = table.sparkSession
+    names = F.array(*map(F.lit, MOVE_NAMES))
+    nearer = table.select(F.col("state").alias("next"), (F.col("dist") + 1).alias("dist"))
+    steps = (table.where("dist > 0").select("state", "dist", F.explode(all_moves()).alias("m"))
+             .select("state", "dist", "m", apply_move_to_key(F.col("state"), F.col("m")).alias("next"))
+             .join(nearer, ["next", "dist"]).groupBy("state", "dist").agg(F.min(F.struct("m", "next")).alias("s")))
+    level, depth = table.where("dist = 0").select("state", F.lit("").alias("solution")), 0
+    steps.write.mode("errorifexists").parquet(f"{out_dir}/_steps")
+    steps = spark.read.parquet(f"{out_dir}/_steps")
+    while not level.isEmpty():
+        path = f"{out_dir}/dist={depth}"
+        level.write.mode("errorifexists").parquet(path)
+        solved = spark.read.parquet(path).select(F.col("state").alias("next"), "solution")
+        depth += 1
+        level = (steps.where(F.col("dist") == depth).select("state", "s.m", "s.next").join(solved, "next")
+                 .select("state", F.trim(F.concat_ws(" ", F.get(names, F.col("m")), "solution")).alias("solution")))
+    return spark.read.parquet(out_dir)
+
+
 def solved_cross(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(SOLVED_CROSS_KEY,)], "state long")
 

@@ -126,6 +126,19 @@ def stale_lines(lines: DataFrame) -> DataFrame:
         "id", "file_name", "line_no", (F.col("pos") + 2).alias("line_no_merged"))
 
 
+def unsolved(pieces: DataFrame, lines: DataFrame) -> DataFrame:
+    """Pieces that no line with all 90 values and a fresh read covers, each with the ``reason``.
+
+    The reason is ``missing`` if there is no line at all, ``incomplete`` if none has all values, else ``stale``.
+    """
+    stale = stale_lines(lines).select("file_name", "line_no", F.lit(True).alias("stale"))
+    full = F.forall("metrics", lambda v: v.isNotNull())
+    covered = (lines.where("id is not null").select("file_name", "line_no", "id", full.alias("full")).join(stale, ["file_name", "line_no"], "left")
+               .groupBy(F.col("id").alias("sub_id")).agg(F.max("full").alias("full"), F.max(F.col("full") & F.col("stale").isNull()).alias("good")))
+    reason = F.when(F.col("good").isNull(), "missing").when(~F.col("full"), "incomplete").otherwise("stale")
+    return pieces.join(covered, "sub_id", "left").where("good is null or not good").withColumn("reason", reason).drop("full", "good")
+
+
 def incomplete_lines(lines: DataFrame) -> DataFrame:
     """Merged lines with fewer than 90 non-null metric values."""
     present = F.size(F.filter("metrics", lambda v: v.isNotNull())).cast("int")

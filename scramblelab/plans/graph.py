@@ -47,6 +47,12 @@ def cross_table(spark: SparkSession) -> DataFrame:
     return spark.read.parquet(path).select("state", F.col("dist").cast("byte").alias("dist"))
 
 
+def solution_table(spark: SparkSession) -> DataFrame:
+    """The first shortest cross solution of every state: (state, dist, solution)."""
+    path = stored_table(spark, "cross_solutions", lambda out: g.first_solutions(cross_table(spark), out))
+    return spark.read.parquet(path)
+
+
 def pseudo_cross_table(spark: SparkSession) -> DataFrame:
     """Distances to the solved cross up to a turn of the bottom layer."""
     path = stored_table(spark, PSEUDO_CROSS_TABLE,

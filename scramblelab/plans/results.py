@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import enrich, quality
+from ..operators import prepare as prep
 from ..operators import results as res
 from ..operators.ordering import running_offset
 from ..schema import META_COLUMNS
@@ -143,6 +144,20 @@ def unscored_scrambles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.join(ids, "sub_id", "left_anti").select("sub_id", "chunk", "line_no")
 
 
+def prepare_rescore_chunks(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New solver work for every single scramble whose results are missing, incomplete or stale.
+
+    Writes ``chunks/``, one headerless ``id,scramble`` file for each 10,000 scrambles, and returns the rows written.
+    """
+    out = out_dir or fresh_dir(spark, "rescore")
+    found = res.unsolved(prep_plans.pieces(spark, tables_dir), merged_lines(spark, tables_dir))
+    found.transform(prep.with_work_text).write.mode("errorifexists").parquet(f"{out}/found")
+    spark.read.parquet(f"{out}/found").transform(prep.assign_chunks).write.mode("errorifexists").parquet(f"{out}/work")
+    work = spark.read.parquet(f"{out}/work")
+    files_io.write_work_files(work, f"{out}/chunks")
+    return work.select("chunk", "line_no", "sub_id", "work_text", "reason")
+
+
 def chunk_result_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per work chunk: pieces, pieces with results, and the covered share."""
     from ..functions.numeric import round_ratio_half_up

@@ -42,16 +42,16 @@ def _frames() -> Column:
 
 
 def tracked(pieces: DataFrame, start: list, kinds: list) -> DataFrame:
-    """(sub_id, colour, codes): piece codes after the scramble, per colour's frame."""
-    per_frame = pieces.select("sub_id", move_indices(F.col("work_text")).alias("_moves"), F.explode(_frames()).alias("_f"))
-    return per_frame.select("sub_id", F.col("_f.colour").alias("colour"),
+    """Piece codes after the scramble, per colour's frame: ``colour`` and ``codes`` beside the columns of ``pieces``."""
+    kept = [c for c in pieces.columns if c != "work_text"]
+    per_frame = pieces.select(*kept, move_indices(F.col("work_text")).alias("_moves"), F.explode(_frames()).alias("_f"))
+    return per_frame.select(*kept, F.col("_f.colour").alias("colour"),
                             track_pieces(F.col("_moves"), F.col("_f.relabel"), start, kinds).alias("codes"))
 
 
 def scramble_states(pieces: DataFrame) -> DataFrame:
-    """(sub_id, colour, state): the cross key of each scramble in each colour's frame."""
-    t = tracked(pieces, CROSS_START, [0, 0, 0, 0])
-    return t.select("sub_id", "colour", key_of(F.col("codes")).alias("state"))
+    """The cross key ``state`` of each scramble in each colour's frame."""
+    return tracked(pieces, CROSS_START, [0, 0, 0, 0]).withColumn("state", key_of(F.col("codes"))).drop("codes")
 
 
 def _lookup(states: DataFrame, table: DataFrame) -> DataFrame:
@@ -74,6 +74,19 @@ def cross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sub_id", "colour", F.col("dist").cast("int").alias("moves"))
 
 
+def solved_by(pieces: DataFrame, table: DataFrame) -> DataFrame:
+    return _lookup(scramble_states(pieces), table).select("sub_id", "colour", F.col("dist").cast("int").alias("moves"), "solution")
+
+
+def cross_solutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One shortest cross solution for every single scramble and bottom colour.
+
+    Moves are named with the colour turned down.  Of all shortest solutions, it is the first
+    in the order of the moves U U2 U' D D2 D' L ... B'.
+    """
+    return solved_by(work_pieces(spark, tables_dir), graph.solution_table(spark))
+
+
 def pseudo_cross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Optimal cross up to a turn of the bottom layer, per scramble and colour."""
     states = scramble_states(work_pieces(spark, tables_dir))
