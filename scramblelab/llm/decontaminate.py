@@ -39,7 +39,8 @@ ANSWER = 0.5
 WORDS_PER_PART = 512
 _ascii = np.arange(256) < 128
 GAP = BLANK | (_ascii & ~np.array([chr(i).isalnum() for i in range(256)]))
-LAST_SENTENCE = re.compile(r"[.!?\n]\s*(?=[^.!?\n]*\w)")
+#: A blank to fill in is no sentence.
+LAST_SENTENCE = re.compile(r"[.!?\n]\s*(?=[^.!?\n]*[^\W_])")
 
 
 def word_keys(text: bytes) -> np.ndarray:

@@ -18,6 +18,7 @@ from .common import read_table
 #: Up to seven words that don't end a sentence or a line, and one more with the white space after it.
 PIECE = r"(?:\S*[^\s.!?][^\S\n]+){0,7}\S+\s*|\s+"
 PARTS_PER_PARTITION = 4
+SAMPLED = 50
 
 
 def _joined(hashes: Column) -> Column:
@@ -93,12 +94,12 @@ def likeness(a: Column, b: Column) -> Column:
 def _parts(docs: DataFrame, key: Column) -> tuple:
     """Columns for the range part of a key, and whether the key opens its part.
 
-    Bounds are keys that occur in the table.  They are held in rows of about equal
-    length, so that finding a part takes two short searches.
+    Bounds are keys that occur in the table, evenly spaced in a sample of ``SAMPLED`` keys a part.
+    They are held in rows of about equal length, so that finding a part takes two short searches.
     """
     n = PARTS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = docs.agg(F.percentile_approx(key, [i / n for i in range(1, n)], 10 * n)).first()[0] or [0]
-    bounds = sorted(set(found))
+    sample = sorted(r[0] for r in docs.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(SAMPLED * n).collect())
+    bounds = sorted({sample[i * len(sample) // n] for i in range(1, n)}) if sample else [0]
     width = int(len(bounds) ** 0.5) + 1
     rows = [bounds[i:i + width] for i in range(0, len(bounds), width)]
     upto = lambda values: F.size(F.filter(values, lambda b: b <= key))

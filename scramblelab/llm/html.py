@@ -109,8 +109,6 @@ breadcrumb breadcrumbs pagination pager tags meta byline author date copyright l
 content post entry story text body wrapper container page row column col inner outer""".split()
 ASK = {w: i for i, w in enumerate(WORDS)}
 MEASURES = 12
-#: Elements nested deeper than this are left out.
-DEEPEST = 400
 PAGES = 256
 
 
@@ -119,34 +117,34 @@ def blocks(root: Node) -> tuple:
 
     Inline elements belong to the block around them.
     """
-    nodes, parents, measures, known = [], [], [], []
-
-    def visit(node: Node, parent: int, depth: int, place: int) -> tuple:
-        me = len(nodes)
-        nodes.append(node)
-        parents.append(parent)
-        measures.append(None)
-        known.append([ASK[w] for w in (node.tag, *node.marks) if w in ASK])
-        text = links = stops = below = paragraphs = seen = 0
-        todo = [(p, node.tag == "a") for p in reversed(node.parts)]
-        while todo:
-            part, link = todo.pop()
-            if isinstance(part, str):
-                n = len(part)
-                text, links, stops = text + n, links + n * link, stops + part.count(". ") + part.count(",")
-            elif part.tag in SOURCE:
-                continue
-            elif part.tag in INLINE:
-                todo += [(p, link or part.tag == "a") for p in reversed(part.parts)]
-            elif part.tag not in SILENT and depth < DEEPEST:
-                t, k, s, b, p = visit(part, me, depth + 1, seen)
-                text, links, stops, below, paragraphs = text + t, links + k, stops + s, below + b + 1, paragraphs + p
-                seen += 1
-        measures[me] = depth, place, seen, text, links, stops, below, paragraphs
-        return text, links, stops, below, paragraphs + (node.tag == "p")
-
-    visit(root, -1, 0, 0)
-    return nodes, parents, measures, known
+    nodes, parents, places, inner, sums = [], [], [], [], []
+    todo: list = [(root, -1, False)]
+    while todo:
+        part, around, link = todo.pop()
+        if isinstance(part, str):
+            own, n = sums[around], len(part)
+            own[0], own[1], own[2] = own[0] + n, own[1] + n * link, own[2] + part.count(". ") + part.count(",")
+        elif part.tag in INLINE and part is not root:
+            if part.tag not in SOURCE:
+                todo += [(p, around, link or part.tag == "a") for p in reversed(part.parts)]
+        elif part.tag not in SILENT:
+            me = len(nodes)
+            nodes.append(part)
+            parents.append(around)
+            places.append(inner[around] if me else 0)
+            inner.append(0)
+            sums.append([0] * 5)
+            if me:
+                inner[around] += 1
+            todo += [(p, me, False) for p in reversed(part.parts)]
+    depths = [0] * len(nodes)
+    for k in range(1, len(nodes)):
+        depths[k] = depths[parents[k]] + 1
+    for k in range(len(nodes) - 1, 0, -1):  # an element comes after the one around it
+        mine, up = sums[k], sums[parents[k]]
+        up[:] = [up[0] + mine[0], up[1] + mine[1], up[2] + mine[2], up[3] + mine[3] + 1, up[4] + mine[4] + (nodes[k].tag == "p")]
+    known = [[ASK[w] for w in (n.tag, *n.marks) if w in ASK] for n in nodes]
+    return nodes, parents, [(d, p, i, *x) for d, p, i, x in zip(depths, places, inner, sums)], known
 
 
 def features(pages: list) -> np.ndarray:
@@ -185,7 +183,7 @@ class BoostedTrees:
         return total
 
 
-def boost(table: np.ndarray, y: np.ndarray, trees: int = 30, depth: int = 4, rate: float = 0.3, bins: int = 16) -> BoostedTrees:
+def boost(table: np.ndarray, y: np.ndarray, trees: int = 45, depth: int = 4, rate: float = 0.3, bins: int = 16) -> BoostedTrees:
     """Gradient boosting on the logistic loss, with features cut into quantile bins."""
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins)[:-1])) for c in table.T]
     binned = np.stack([np.searchsorted(e, c) for e, c in zip(edges, table.T)], axis=1)
@@ -287,6 +285,10 @@ def sample_page(rng: random.Random) -> tuple:
         node = put(parent, tag, rng.choice(marks.split()) if rng.random() < 0.85 or tag in ("div", "section", "ol", "ul") else "")
         if kind == "lines":
             node.parts.append(words(2, 30))
+        elif kind == "links" and node.tag not in ("ul", "ol") and rng.random() < 0.3:  # links in a row, without a list
+            for _ in range(rng.randint(1, 8)):
+                put(node, "a", "", words(1, 4))
+            return
         for _ in range(rng.randint(1, 8) if kind != "lines" else rng.randint(0, 2)):
             item = put(node, rng.choice(["li", "div", "p"]) if kind != "lines" else "p")
             if kind == "links":
@@ -296,7 +298,7 @@ def sample_page(rng: random.Random) -> tuple:
 
     root = Node("html")
     at, main = root, {id(root)}
-    for _ in range(rng.randint(0, 3)):
+    for _ in range(rng.choice([0, 1, 2, 3] * 8 + [10, 40])):
         for _ in range(rng.randint(0, 2)):
             aside(at)
         at = put(at, rng.choice(["div", "main", "section"]), rng.choice(["", "wrapper", "container", "page", "row", "inner", "content"]))
@@ -315,6 +317,13 @@ def sample_page(rng: random.Random) -> tuple:
         elif kind < 0.12:
             listing = put(article, rng.choice(["ul", "ol"]))
             main.update([id(listing), *(id(put(listing, "li", "", words(1, 20))) for _ in range(rng.randint(1, 6)))])
+        elif kind < 0.17:
+            table = put(article, "table")
+            rows = [put(table, "tr") for _ in range(rng.randint(1, 6))]
+            main.update([id(table), *map(id, rows), *(id(put(row, rng.choice(["td", "td", "th"]), "", words(1, 6))) for row in rows for _ in range(rng.randint(1, 4)))])
+        elif kind < 0.22:
+            figure = put(article, "figure")
+            main.update([id(figure), id(put(figure, "figcaption", "", words(1, 20)))])
         else:
             block = put(article, rng.choice(["p"] * 8 + ["h2", "h3", "blockquote", "pre", "div"]), "", words(1, rng.choice([3, 20, 150])))
             main.add(id(block))
@@ -326,7 +335,7 @@ def sample_page(rng: random.Random) -> tuple:
     return root, main
 
 
-def train(pages: int = 600, seed: int = 5) -> BoostedTrees:
+def train(pages: int = 900, seed: int = 5) -> BoostedTrees:
     """Trees for the chance that an element opens a part without main text, from ``pages`` made-up pages."""
     rng, found, labels, asked = random.Random(seed), [], [], []
     for _ in range(pages):

@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .common import kept, read_table
 
@@ -26,16 +29,32 @@ END = 1
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = {"<|endoftext|>": 50256}
+#: The fast encoder's pattern search runs out of stack in very long white space.
+LONG_GAP = re.compile(r"\s{5000}")
 _encoders: dict = {}
 
 
-def encoder(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE of a rank file, loaded once in each process."""
-    if path not in _encoders:
+def encoder(path: str, special: bool = True) -> Callable:
+    """Text to ids with the byte-level BPE of a rank file, loaded once in each process.
+
+    With ``special``, the text of a special token gives that token's id, as in the tokenizer's own file; else
+    it is text like any other.  Texts with very long white space go through that file, which lies beside the ranks.
+    """
+    if (path, special) not in _encoders:
         with open(path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-        _encoders[path] = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _encoders[path]
+        fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+        whole = Tokenizer.from_file(path.removesuffix(".tiktoken") + ".json")
+        whole.encode_special_tokens = not special
+
+        def encode(text: str) -> list:
+            if LONG_GAP.search(text):
+                return whole.encode(text, add_special_tokens=False).ids
+            return fast.encode(text, allowed_special="all") if special else fast.encode_ordinary(text)
+
+        _encoders[path, special] = encode
+    return _encoders[path, special]
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -49,7 +68,7 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: int = CAPACITY, end: int
     A null text counts as empty, so it has the id ``end`` alone.
     """
     def run(batches):
-        encode = encoder(ranks).encode_ordinary
+        encode = encoder(ranks)
         for b in batches:
             out: list = [[] for _ in range(5)]
             for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):

@@ -23,6 +23,8 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
 SAMPLE = 8192
+#: Fingerprints sampled for each leaf of a tree with very many; a leaf stands for some 50,000.
+LEAF_SAMPLE = 32
 SHARDS = 64
 SHARD_ROWS = 50_000
 LEAF = 256
@@ -155,8 +157,8 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, bits: int = MAX_
     prints = kept(fingerprints(docs, size))
     distinct = kept(prints.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")))
     points = distinct.where("first is not null").select("fp", "first")
-    sample = np.array([r[0] for r in points.select("fp").orderBy(F.xxhash64("fp")).limit(SAMPLE).collect()], np.int64)
     leaves = max(SHARDS, points.count() // SHARD_ROWS)
+    sample = points.select("fp").orderBy(F.xxhash64("fp")).limit(max(SAMPLE, LEAF_SAMPLE * leaves)).toArrow()["fp"].to_numpy()
     tree = _grow(sample.view(np.uint64), leaves, np.random.default_rng(7))
     reach = -(-bits // 2)
 

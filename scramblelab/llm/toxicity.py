@@ -23,10 +23,11 @@ THRESHOLD = 0.3
 SAMPLE = 20_000
 #: Word beginnings that serve as evidence, by length in letters.
 STEMS = (4, 6)
-TERMS = 50_000
 PRIOR = 10.0
 STRONGEST = 3
 SHORTEST = 20
+#: Of spaced letters, endings up to this length are words; only the beginnings of longer ones are looked up.
+LONGEST = 30
 FLUSH = 500_000
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
 SIZE = len(LETTERS) + 1
@@ -84,7 +85,7 @@ def restore(word: str, costs: np.ndarray) -> str:
     Letters stay; digits and signs take one of their readings; a repeated character
     counts once or twice.  Characters that stand for no letter end a word.
     """
-    paths = {(0, 0): (0.0, "")}
+    paths: dict = {(0, 0): (0.0, None)}  # the spelling so far is a chain of its parts, so that long words cost no copies
     for run in RUN.finditer(word):
         options = READINGS.get(run[1], [run[1]])
         if len(run[0]) > 1:
@@ -97,9 +98,13 @@ def restore(word: str, costs: np.ndarray) -> str:
                     z = int(CLASS[min(ord(c), 0xFFFF)])
                     x, y, total = y, z, total + costs[x, y, z]
                 if (x, y) not in found or total < found[x, y][0]:
-                    found[x, y] = total, text + option
+                    found[x, y] = total, (text, option)
         paths = found
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items())[1]
+    (_, chain), parts = min(((cost + costs[a, b, 0], text) for (a, b), (cost, text) in paths.items()), key=lambda p: p[0]), []
+    while chain:
+        chain, part = chain
+        parts.append(part)
+    return "".join(reversed(parts))
 
 
 class Reader(dict):
@@ -132,7 +137,7 @@ class Reader(dict):
         found = set(map(self.__getitem__, set(text.split())))
         for run in SPACED.finditer(text):
             whole = self.plain(run[0])
-            found.update(whole[i:] for i in range(len(whole) - 3))
+            found.update(whole[i:] if len(whole) - i <= LONGEST else whole[i:i + max(STEMS) + 1] for i in range(len(whole) - 3))
         return found
 
 
@@ -212,7 +217,7 @@ def logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, usable: Column, rows: int = SAMPLE) -> ToxicityModel:
     """Learn spelling from all texts and evidence from at most ``rows`` labelled documents.
 
-    At most ``TERMS`` features with the strongest evidence are kept.  To set the score's
+    All features of the sample that speak for toxicity are kept.  To set the score's
     scale, each document of the sample is judged by what the others say.
     """
     costs = letter_costs(letter_counts(docs))
@@ -239,7 +244,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, rows: int = SAMPLE)
     counted = (sample.mapInArrow(count, "term string, toxic long, clean long").groupBy("term")
                .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 1"))
     odds = (F.col("toxic") + PRIOR * share) / (F.col("clean") + PRIOR * (1 - share))
-    table = counted.where(odds > 1.5 * share / (1 - share)).orderBy(odds.desc(), "term").limit(TERMS).collect()
+    table = counted.where(odds > 1.5 * share / (1 - share)).collect()
     counts = {r.term: (r.toxic, r.clean) for r in table}
 
     def judge(batches):

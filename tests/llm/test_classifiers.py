@@ -98,3 +98,21 @@ def test_formulas_stay_in_the_text():
     page = """<body><div id="content"><h1>Sums</h1><p>For every number, <math><semantics><mrow><mi>a</mi><mo>+</mo><mn>1</mn></mrow>
     <annotation encoding="application/x-tex">a+1</annotation></semantics></math> is larger than the number itself. It goes on for a while, as text does.</p></div>"""
     assert "For every number, a+1 is larger than" in html.main_texts(html.train(), [page])[0]
+
+
+def test_deep_articles_tables_and_captions():
+    model, lines = html.train(), [f"Line {i} of a made-up article, which goes on for some words." for i in range(6)]
+    article = "<article><h1>A heading</h1>" + "".join(f"<p>{x}</p>" for x in lines) + "%s</article>"
+    whole = "\n".join(["A heading", *lines])
+    assert html.main_texts(model, ["<div>" * 450 + article % ""]) == [whole]
+    table = "<table><tr><th>Year</th><th>Sales</th></tr><tr><td>1999</td><td>12</td></tr></table>"
+    caption = "<figure><img src=a><figcaption>A boat on the lake.</figcaption></figure>"
+    assert html.main_texts(model, [article % table, article % caption]) == [f"{whole}\nYear\nSales\n1999\n12", f"{whole}\nA boat on the lake."]
+
+
+def test_very_long_disguises():
+    costs = toxicity.letter_costs(np.zeros(toxicity.SIZE ** 3))
+    reader = toxicity.Reader(costs)
+    pieces = reader.words("a b c d e f " * 20_000 + "s t u p i d")
+    assert "stupid" in pieces and sum(map(len, pieces)) < 2000  # made up: repeated letters, so few pieces differ
+    assert toxicity.restore("b4d" * 30_000, costs) == "bad" * 30_000

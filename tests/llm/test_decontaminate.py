@@ -61,3 +61,10 @@ def test_common_subsequence_equals_dynamic_programme():
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
         assert decontaminate.common_subsequence(a, b) == table[-1, -1]
+
+
+def test_items_that_end_in_a_blank(spark):
+    item = "What is the capital of the made-up land of Farrow? ____"
+    docs = spark.createDataFrame([(1, f"Some words before. {item} And some words after it."), (2, "Nothing of the kind stands here.")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item), (8, "____")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()] == [(1, 7)]

@@ -46,3 +46,12 @@ def test_pieces_cover_the_text_and_edits_are_located(spark):
                     fp.edited_paragraphs(fp.merkle(F.col("a")), fp.merkle(F.col("b"))).alias("edits")).first()
     assert "".join(row.cut) == before
     assert [(e.section, e.paragraph) for e in row.edits] == [(1, 0)]
+
+
+def test_very_large_ids(spark):
+    ids = [(1 << 60) + 3 * i for i in range(400)]
+    docs = spark.createDataFrame([(i, f"text {i}", 0, 0) for i in ids], SCHEMA)
+    found = {r.doc_id: r.edited_sha256 for r in fp.fingerprint_documents(docs).collect()}
+    for i, after in zip(ids, ids[1:] + ids[:1]):
+        text, half = f"text {i}", len(f"text {i}") // 2
+        assert found[i] == hashlib.sha256((text[:len(text) - half] + f"text {after}"[:half]).encode()).hexdigest()

@@ -29,7 +29,7 @@ def test_ids_come_back_whole(spark):
     docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
     rows = packing.pack_documents(docs).collect()
     check_layout(rows, packing.CAPACITY)
-    encode = packing.encoder(packing.rank_file()).encode_ordinary
+    encode = packing.encoder(packing.rank_file())
     for i, text in enumerate(texts):
         ids, at = np.array([*encode(text or ""), packing.END], "<u4"), 0
         for r in sorted((r for r in rows if r.doc_id == i), key=lambda r: r.start):
@@ -43,12 +43,17 @@ def test_same_ids_as_the_tokenizer_file():
     import os
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
-    encode = packing.encoder(packing.rank_file()).encode_ordinary
-    for text in ("It's  3.5\n\n\tdone ", "ß<|endoftext|> 日本語  x", " \n ", "a" * 3000, "👍🏽 don't"):
+    encode = packing.encoder(packing.rank_file())
+    for text in ("It's  3.5\n\n\tdone ", "ß<|endoftext|> 日本語  x", " \n ", "a" * 3000, "👍🏽 don't", " <|endoftext|> ", " " * 1_000_000 + "x", "a\n" + "\n" * 300_000, "a " + " " * 4990 + "b"):
         assert encode(text) == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_special_tokens_as_text():
+    encode = packing.encoder(packing.rank_file(), special=False)
+    for gap in (" ", " " * 6000):
+        assert 50256 not in encode(f"a<|endoftext|>{gap}b") and 50256 in packing.encoder(packing.rank_file())(f"a<|endoftext|>{gap}b")
+
+
 def test_window_choice_is_the_best_subset():
     rng = np.random.default_rng(5)
     for _ in range(200):
