@@ -21,6 +21,7 @@ from ..sources.tables import GRID_COLUMNS_RAW, table_path
 
 MERGED_COLUMNS = ["file_name", "line_no", "id", "metrics"]
 MERGED_SCHEMA = "file_name string, line_no int, id long, metrics array<int>"
+CHECKED_SCHEMA = "file_name string, saved_at timestamp, lines int, width int, max_width int, accepted boolean"
 FILES_SCHEMA = "file_name string, content string, saved_at timestamp"
 GRID_SCHEMA = "scramble_id long, read_no int, col_name string, row_no int, cell string, read_at timestamp"
 FILES_PER_BATCH = 20
@@ -31,25 +32,43 @@ def work_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{checkpoint_root(spark)}/scramblelab/streams/{job}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
-def drain(spark: SparkSession, path: str, schema: str, base: str, convert) -> DataFrame | None:
-    """Write ``convert`` of everything new under ``path``; returns all rows written so far.
+def drain(spark: SparkSession, path: str, schema: str, base: str, tables: dict) -> None:
+    """Write everything new under ``path`` to the tables under ``base``.
 
-    ``path`` may be one Parquet file or a folder of them.
+    ``tables`` maps each table's name to the step that makes its rows from a batch; a batch is done once all
+    have it.  ``path`` may be one Parquet file or a folder of them.
     """
+    def write(batch: DataFrame, number: int) -> None:
+        for name, convert in tables.items():
+            store.write_batch(convert(batch), f"{base}/{name}", number)
+
     pattern = path[:-1] + f"[{path[-1]}]"  # a stream takes a single file only through a pattern
     (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
-     .writeStream.foreachBatch(lambda batch, number: store.write_batch(convert(batch), f"{base}/batches", number))
+     .writeStream.foreachBatch(write)
      .option("checkpointLocation", f"{base}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    return store.read_batches(spark, f"{base}/batches")
+
+
+def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    rows = store.read_batches(spark, table)
+    return spark.createDataFrame([], schema) if rows is None else rows
 
 
 def stream_result_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest result files as they arrive; returns the accepted lines of all files so far."""
-    lines = drain(spark, table_path(tables_dir, "result_files"), FILES_SCHEMA,
-                  work_dir or work_folder(spark, tables_dir, "result_files"),
-                  lambda files: res.merge_lines(files).select(*MERGED_COLUMNS))
-    return spark.createDataFrame([], MERGED_SCHEMA) if lines is None else lines
+    """Ingest result files as they arrive; returns the accepted lines of all files so far.
+
+    Each file, accepted or rejected, also goes on record with its width (see ``ingested_files``).
+    """
+    base = work_dir or work_folder(spark, tables_dir, "result_files")
+    drain(spark, table_path(tables_dir, "result_files"), FILES_SCHEMA, base, {
+        "files": lambda files: res.check_widths(files).select("file_name", "saved_at", "lines", "width", "max_width", "accepted"),
+        "batches": lambda files: res.merge_lines(files).select(*MERGED_COLUMNS)})
+    return _read(spark, f"{base}/batches", MERGED_SCHEMA)
+
+
+def ingested_files(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every file that the stream has taken in, and whether its lines were accepted."""
+    return _read(spark, f"{work_dir or work_folder(spark, tables_dir, 'result_files')}/files", CHECKED_SCHEMA)
 
 
 def stream_grid_reads(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -57,8 +76,7 @@ def stream_grid_reads(spark: SparkSession, tables_dir: str, work_dir: str | None
 
     Cells are kept as they came, so a read that spans batches is judged on all its cells.
     """
-    cells = drain(spark, table_path(tables_dir, "grid_reads"), GRID_SCHEMA,
-                  work_dir or work_folder(spark, tables_dir, "grid_reads"),
-                  lambda reads: reads.select(*GRID_COLUMNS_RAW))
-    cells = spark.createDataFrame([], GRID_SCHEMA) if cells is None else cells.dropDuplicates()
+    base = work_dir or work_folder(spark, tables_dir, "grid_reads")
+    drain(spark, table_path(tables_dir, "grid_reads"), GRID_SCHEMA, base, {"batches": lambda reads: reads.select(*GRID_COLUMNS_RAW)})
+    cells = _read(spark, f"{base}/batches", GRID_SCHEMA).dropDuplicates()
     return grid.latest_complete(grid.read_summaries(cells)).select("scramble_id", "read_no", "last_read_at", "metrics")

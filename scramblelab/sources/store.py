@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,7 +115,7 @@ def name_single_files(spark: SparkSession, path: str, partition: str, pattern: s
         folder = st.getPath().getName()
         if not (st.isDirectory() and folder.startswith(partition + "=")):
             continue
-        value = folder.split("=", 1)[1]
+        value = unquote(folder.split("=", 1)[1])
         data = [f for f in fs.listStatus(st.getPath())
                 if f.isFile() and not f.getPath().getName().startswith((".", "_"))]
         for i, f in enumerate(sorted(data, key=lambda x: x.getPath().getName())):

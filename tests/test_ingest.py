@@ -41,6 +41,26 @@ def test_stream_reads_folders_and_goes_on(spark, folder_tables, small_dir):
     assert streams.stream_result_files(spark, folder_tables).count() == 32
 
 
+def test_rejected_files_go_on_record(spark, tmp_path):
+    when = dt.datetime(2026, 3, 1)
+    rows = [made_up_file("good_part_1.csv", [1, 2], 3, 1), ("short_part_1.csv", "1,2,3\n", when), ("empty_part_1.csv", "", when)]
+    spark.createDataFrame(rows, FILES).write.parquet(f"{tmp_path}/result_files.parquet")
+    for _ in range(2):
+        assert streams.stream_result_files(spark, str(tmp_path)).count() == 2
+        found = [(r.file_name, r.width, r.accepted) for r in streams.ingested_files(spark, str(tmp_path)).collect()]
+        assert sorted(found, key=str) == [("empty_part_1.csv", None, False), ("good_part_1.csv", 91, True), ("short_part_1.csv", 3, False)]
+
+
+def test_written_parts_keep_their_names(spark, tmp_path):
+    rows = [made_up_file("a [x]_part_1.csv", range(2500), 3, 1)]
+    spark.createDataFrame(rows, FILES).write.parquet(f"{tmp_path}/result_files.parquet")
+    written = results.write_result_parts(spark, str(tmp_path), f"{tmp_path}/out").groupBy("file_name").count().collect()
+    assert {tuple(r) for r in written} == {("a [x]_part_1.csv", 2000), ("a [x]_part_2.csv", 500)}
+    for name, n in written:
+        with open(tmp_path / "out" / "files" / name) as f:
+            assert [line.split(",")[0] for line in f] == [str(i + (2000 if n == 500 else 0)) for i in range(n)]
+
+
 def test_batch_that_stopped_before_its_commit_is_written_again(spark, tmp_path):
     root = str(tmp_path / "batches")
     spark.range(3).write.parquet(f"{root}/v={0:020d}-stopped")
