@@ -335,7 +335,7 @@ def sample_page(rng: random.Random) -> tuple:
     return root, main
 
 
-def train(pages: int = 900, seed: int = 5) -> BoostedTrees:
+def train(pages: int = 1500, seed: int = 5) -> BoostedTrees:
     """Trees for the chance that an element opens a part without main text, from ``pages`` made-up pages."""
     rng, found, labels, asked = random.Random(seed), [], [], []
     for _ in range(pages):
