@@ -5,8 +5,8 @@ among its five-word shingles.  The passages of a text with the same min-hash for
 compact window: all that hold a certain shingle and stay within the nearest smaller
 ones on both sides.  A Cartesian tree over the hashes gives the windows, and only
 those wide enough for a passage matter, about two for each passage length of text.
-Windows with equal signatures pair up texts; passages that agree under enough hash
-functions are then compared word by word.
+Texts that hold a passage with the same signatures under two hash functions are paired up
+and then compared word by word.
 
 Parts of a passage may be common by themselves, and then its signatures lead to texts
 that have only those parts.  So passages that are repeated word for word are also found
@@ -26,7 +26,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MIN_WORDS = 50
 HASHES = 5
-AGREEING = 2
 
 
 def wide_minima(h: np.ndarray, width: int) -> np.ndarray:
@@ -99,59 +98,73 @@ def opening_windows(h: np.ndarray, width: int) -> list:
     return [w for w in compact_windows(h, width) if not w[0] or h[w[0]] != h[w[0] - 1]]
 
 
-def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
-    """``doc_id``, ``sign`` and the shingles ``first`` to ``last`` of all compact windows.
+def passage_keys(shingles: np.ndarray, salts: np.ndarray, width: int) -> np.ndarray:
+    """One key for every two signatures, of neighbouring hash functions, that some passage of the text has.
 
-    ``kept_id`` names an earlier document with the signature, where its batch has one.  Of
-    a word said over and over, only the window that opens the run is kept.
+    The passages of ``width`` shingles in a compact window start side by side.  So the windows of a hash function
+    cut the text into intervals of starts, and joining the intervals of two functions gives the pairs.
+    """
+    cuts = []
+    for salt in salts:
+        h = salted(shingles, salt)
+        at, first, _ = np.array(opening_windows(h, width), np.int64).reshape(-1, 3).T
+        opens = np.maximum(first, at - width + 1)
+        order = np.argsort(opens, kind="stable")
+        cuts.append((opens[order], h[at[order]]))
+    keys = [np.empty(0, np.uint64)]
+    for (opens, signs), (others, partners) in zip(cuts, cuts[1:] + cuts[:1]):
+        both = np.union1d(opens, others)
+        both = both[both >= max(opens[0], others[0])]
+        keys.append(mixed(mixed(signs[np.searchsorted(opens, both, "right") - 1]) + partners[np.searchsorted(others, both, "right") - 1]))
+    return np.unique(np.concatenate(keys))
+
+
+def holder_rows(ids: list, keys: list) -> pa.RecordBatch:
+    """``doc_id``, ``run`` and ``kept_id`` for the keys of a batch's documents.
+
+    ``kept_id`` is set where an earlier document of the batch has the key; such pairs are listed once.
     """
+    ids = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
+    runs, earlier = linked(ids, np.concatenate([np.empty(0, np.uint64), *keys]))
+    own = earlier == ids
+    pairs = np.unique(np.stack((ids[~own], earlier[~own])), axis=1)
+    return pa.RecordBatch.from_arrays([
+        pa.array(np.concatenate((ids[own], pairs[0]))),
+        pa.array(np.concatenate((runs[own].view(np.int64), mixed(pairs[0].astype(np.uint64)).view(np.int64)))),
+        pa.array(np.concatenate((ids[own], pairs[1])), mask=np.arange(own.sum() + len(pairs[0])) < own.sum())], ["doc_id", "run", "kept_id"])
+
+
+def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
+    """The keys of all passages' signatures, two by two, as ``holder_rows`` gives them."""
     salts = np.random.default_rng(23).integers(1, 1 << 62, hashes).astype(np.uint64) * np.uint64(2) + np.uint64(1)
     width = min_words - SHINGLE_WORDS + 1
 
     def run(batches):
         for b in batches:
-            ids, signs, places = [], [np.empty(0, np.uint64)], []
-            for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
-                shingles = shingle_hashes(word_hashes(text.lower())[0], SHINGLE_WORDS)
-                for salt in salts if len(shingles) >= width else ():
-                    h = salted(shingles, salt)
-                    found = opening_windows(h, width)
-                    ids += [doc] * len(found)
-                    signs.append(h[[w[0] for w in found]])
-                    places += found
-            ids = np.array(ids, np.int64)
-            keys, earlier = linked(ids, np.concatenate(signs))
-            _, first, last = np.array(places, np.int32).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(keys.view(np.int64)), pa.array(earlier, mask=earlier == ids), pa.array(first), pa.array(last)],
-                                             ["doc_id", "sign", "kept_id", "first", "last"])
+            found = [(doc, passage_keys(shingles, salts, width)) for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist())
+                     if len(shingles := shingle_hashes(word_hashes(text.lower())[0], SHINGLE_WORDS)) >= width]
+            yield holder_rows([doc for doc, _ in found], [keys for _, keys in found])
 
     return (docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, sign long, kept_id long, first int, last int"))
+            .mapInArrow(run, "doc_id long, run long, kept_id long"))
 
 
-def candidates(signs: DataFrame, agreeing: int = AGREEING) -> DataFrame:
-    """Pairs of documents to compare, with the windows whose signatures they share.
+def first_holders(rows: DataFrame) -> DataFrame:
+    """Pairs of documents to compare: each document with the first one that has one of its keys.
 
-    A window is paired with one document only, the first in its batch or else the first of
-    all that has its signature, so a passage that m documents share gives m - 1 pairs for
-    each hash function, not all m * m.  Returns ``doc_id``, ``kept_id`` and ``windows`` for
-    pairs with at least ``agreeing`` signatures in common.
+    A passage that m documents share gives at most m - 1 pairs for each key, not all m * m.  Texts that have only
+    parts of a passage seldom share two signatures of it, so they don't hide the document that has it all.
     """
-    first = F.min("doc_id").over(Window.partitionBy("sign"))
-    return (signs.withColumn("kept_id", F.coalesce("kept_id", first)).where("doc_id > kept_id").groupBy("doc_id", "kept_id")
-            .agg(F.collect_set(F.struct("sign", "first", "last")).alias("windows"))
-            .where(F.size(F.array_distinct("windows.sign")) >= agreeing)
-            .select("doc_id", "kept_id", F.transform("windows", lambda w: F.struct(w["first"], w["last"])).alias("windows")))
+    first = F.coalesce("kept_id", F.min("doc_id").over(Window.partitionBy("run")))
+    return rows.select("doc_id", first.alias("kept_id")).where("doc_id > kept_id").distinct()
 
 
-def exact_pairs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Pairs of documents for all runs of ``min_words`` words that an earlier document has word for word.
+def exact_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Keys of all runs of ``min_words`` words that other documents may have word for word, as ``holder_rows`` gives them.
 
     Such a run lies in a compact window of both documents, with the same signature.  The
     signatures that several documents have are marked in a bitmap, and in windows that may be
-    among them every run of ``min_words`` words is hashed.  Each run is paired with the first document
-    that has it, or the first in its batch, so rows grow with the text and not with the
-    pairs.  Returns ``doc_id``, ``kept_id`` and ``windows`` that cover the whole text.
+    among them every run of ``min_words`` words is hashed.  Rows grow with the text and not with the pairs.
     """
     width, salt = min_words - SHINGLE_WORDS + 1, np.uint64(0x9FB21C651E98DF25)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
@@ -181,7 +194,7 @@ def exact_pairs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def runs(batches):
         for b in batches:
-            ids, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+            ids, hashes = [], []
             for doc, words, signs, found in windows(b):
                 found = found[is_marked(marks.value, (signs % np.uint64(FILTER_BITS)).astype(np.int64))]
                 if len(found):
@@ -189,18 +202,10 @@ def exact_pairs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                     np.add.at(depth, found[:, 1], 1)
                     np.add.at(depth, found[:, 2] - width + 2, -1)
                     hashes.append(np.unique(shingle_hashes(words, min_words)[np.flatnonzero(np.cumsum(depth) > 0)]))
-                    ids.append(np.full(len(hashes[-1]), doc))
-            ids = np.concatenate(ids)
-            keys, earlier = linked(ids, np.concatenate(hashes))
-            own = earlier == ids
-            pairs = np.unique(np.stack((ids[~own], earlier[~own])), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate((ids[own], pairs[0]))), pa.array(np.concatenate((keys[own].view(np.int64), mixed(pairs[0].astype(np.uint64)).view(np.int64)))),
-                                              pa.array(np.concatenate((ids[own], pairs[1])), mask=np.arange(own.sum() + len(pairs[0])) < own.sum())], ["doc_id", "run", "kept_id"])
+                    ids.append(doc)
+            yield holder_rows(ids, hashes)
 
-    first = F.min("doc_id").over(Window.partitionBy("run"))
-    whole = F.struct(F.lit(0).alias("first"), F.lit((1 << 31) - 1).alias("last"))
-    return (texts.mapInArrow(runs, "doc_id long, run long, kept_id long").withColumn("kept_id", F.coalesce("kept_id", first))
-            .where("doc_id > kept_id").select("doc_id", "kept_id").distinct().withColumn("windows", F.array_repeat(whole, AGREEING)))
+    return texts.mapInArrow(runs, "doc_id long, run long, kept_id long")
 
 
 def dense_runs(match: np.ndarray, width: int, similarity: float = SIMILARITY) -> list:
@@ -221,20 +226,15 @@ def dense_runs(match: np.ndarray, width: int, similarity: float = SIMILARITY) ->
     return sorted(out)
 
 
-def shared_spans(text: bytes, other: bytes, windows: list, min_words: int = MIN_WORDS, agreeing: int = AGREEING) -> list:
+def shared_spans(text: bytes, other: bytes, min_words: int = MIN_WORDS) -> list:
     """(start, end, similarity), in bytes of ``text``, of its passages that ``other`` has too.
 
-    Looks where windows of ``agreeing`` signatures overlap, and takes runs of shingles
-    of which a share of 0.8 or more occur in the other text.
+    Takes runs of shingles of which a share of 0.8 or more occur in the other text.
     """
     words, starts, ends = word_hashes(text.lower())
     mine = shingle_hashes(words, SHINGLE_WORDS)
     theirs = shingle_hashes(word_hashes(other.lower())[0], SHINGLE_WORDS)
-    depth = np.zeros(len(mine) + 1, np.int64)
-    for first, last in windows:
-        depth[first] += 1
-        depth[min(last + 1, len(mine))] -= 1
-    match = np.isin(mine, theirs) & (np.cumsum(depth[:-1]) >= agreeing)
+    match = np.isin(mine, theirs)
     return [(int(starts[a]), int(ends[z + SHINGLE_WORDS - 1]), float(match[a:z + 1].mean()))
             for a, z in dense_runs(match, min_words - SHINGLE_WORDS + 1)]
 
@@ -246,23 +246,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     document with a smaller id that keeps the passage) and ``similarity``, the share of
     the passage's five-word shingles found there, 0.8 or more.  Words are compared in
     lower case.  Every passage repeated word for word is found; one with changed words is
-    looked for in the first documents that share its signatures.  Null, empty and shorter texts and rows without an id have no
+    looked for in the first documents that share two of its signatures.  Null, empty and shorter texts and rows without an id have no
     passages.  Rows that repeat an id are not compared with each other.
     """
-    pairs = kept(candidates(signatures(docs, min_words)).union(exact_pairs(docs, min_words))
-                 .groupBy("doc_id", "kept_id").agg(F.flatten(F.collect_list("windows")).alias("windows")))
+    pairs = kept(first_holders(signatures(docs, min_words).union(exact_runs(docs, min_words))))
     wanted = likely_in(pairs.select("doc_id").union(pairs.select("kept_id")), "doc_id")
     texts = (docs.where("doc_id is not null").where(wanted(F.col("doc_id")))
              .select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text")))
     both = (pairs.join(texts, F.col("doc_id") == F.col("id")).drop("id")
             .join(texts.withColumnRenamed("text", "other"), F.col("kept_id") == F.col("id"))
-            .select("doc_id", "kept_id", "text", "other", "windows"))
+            .select("doc_id", "kept_id", "text", "other"))
 
     def verify(batches):
         for b in batches:
             rows = []
-            for doc, first, text, other, windows in zip(*(c.to_pylist() for c in b.columns)):
-                for start, end, share in shared_spans(text or b"", other or b"", [(w["first"], w["last"]) for w in windows], min_words):
+            for doc, first, text, other in zip(*(c.to_pylist() for c in b.columns)):
+                for start, end, share in shared_spans(text or b"", other or b"", min_words):
                     at = len(text[:start].decode())
                     rows.append((doc, at, at + len(text[start:end].decode()), first, share))
             kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64())

@@ -81,6 +81,24 @@ def test_passages_made_of_common_parts(spark):
     assert {r.doc_id: (r.kept_id, rows[r.doc_id][r.start:r.end]) for r in found} == expected and len(found) == len(expected)
 
 
+def test_changed_passages_made_of_common_parts(spark):
+    """As above, with sentences of 25 words and one word changed in each last copy."""
+    rng = random.Random(6)
+    rows, expected = [], set()
+    for k in range(40):
+        parts = [made_up(rng, 25) for _ in range(3)]
+        rows += [" ".join(made_up(rng, 40) + part + made_up(rng, 40)) for part in parts for _ in range(8)]
+        for last in (False, True):
+            body = sum(parts, [])
+            if last:
+                body[rng.randrange(75)] = "changed"
+            rows.append(" ".join(made_up(rng, 60) + body + made_up(rng, 60)))
+        expected.add((len(rows) - 1, len(rows) - 2))
+    docs = spark.createDataFrame([(i, text, 1, "s", "xx") for i, text in enumerate(rows)], SCHEMA).repartition(5)
+    found = {(r.doc_id, r.kept_id) for r in passages.repeated_passages(docs).collect()}
+    assert found <= expected and len(found) >= 36
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert passages.repeated_passages(docs).count() == 0
