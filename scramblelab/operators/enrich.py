@@ -59,12 +59,12 @@ def attach_by_position(pieces: DataFrame, lines_positioned: DataFrame,
             .select("pos", "id", "scramble", *META_COLUMNS, "metrics"))
 
 
-def _m(i: int) -> Column:
-    return F.element_at(F.col("metrics"), i + 1)
+def _m(i: int, metrics: str = "metrics") -> Column:
+    return F.element_at(F.col(metrics), i + 1)
 
 
-def add_best_of(enriched: DataFrame) -> DataFrame:
-    """Add xc, xxc, xxxc (per colour), then dual and cn (per level).
+def add_best_of(enriched: DataFrame, columns: list = ENRICHED_COLUMNS) -> DataFrame:
+    """Add xc, xxc, xxxc (per colour), then dual and cn (per level) to ``columns``.
 
     Every least is null when any input is.  dual and cn read the per-colour
     values computed first, as two successive projections.
@@ -74,7 +74,7 @@ def add_best_of(enriched: DataFrame) -> DataFrame:
                          for c in range(len(COLOURS))])
 
     step1 = enriched.select(
-        *ENRICHED_COLUMNS,
+        *columns,
         per_colour(1, 5).alias("xc"),
         per_colour(5, 11).alias("xxc"),
         per_colour(11, 15).alias("xxxc"),
@@ -94,15 +94,19 @@ def add_best_of(enriched: DataFrame) -> DataFrame:
     return step1.select("*", dual.alias("dual"), cn.alias("cn"))
 
 
-def scored_value(name: str) -> Column:
-    """A named scored value: ``W_BL``, ``Y_C``, ``G_XXC``, ``DUAL_XC``, ``CN_C`` ..."""
+def scored_value(name: str, within: str = "") -> Column:
+    """A named scored value: ``W_BL``, ``Y_C``, ``G_XXC``, ``DUAL_XC``, ``CN_C`` ...
+
+    ``within`` names the struct column that holds the scored arrays, if they aren't columns themselves.
+    """
+    prefix = f"{within}." if within else ""
     head, _, tail = name.partition("_")
     if head in ("DUAL", "CN"):
-        return F.element_at(F.col(head.lower()), LEVELS.index(tail) + 1)
+        return F.element_at(F.col(prefix + head.lower()), LEVELS.index(tail) + 1)
     c = COLOURS.index(head)
     if tail in ("XC", "XXC", "XXXC"):
-        return F.element_at(F.col(tail.lower()), c + 1)
-    return _m(c * N_TARGETS + TARGETS.index(tail))
+        return F.element_at(F.col(prefix + tail.lower()), c + 1)
+    return _m(c * N_TARGETS + TARGETS.index(tail), f"{prefix}metrics")
 
 
 DERIVED_NAMES = (

@@ -84,8 +84,7 @@ def level_distributions(scored: DataFrame, names: list = DERIVED_NAMES) -> DataF
     pairs = F.array(*[F.struct(F.lit(n).alias("column"), scored_value(n).alias("move_count")) for n in names])
     long = scored.select(F.inline(pairs))
     hist = long.groupBy("column", "move_count").agg(F.count(F.lit(1)).alias("frequency"))
-    rows = scored.agg(F.count(F.lit(1)).alias("_rows"))
-    return (hist.crossJoin(F.broadcast(rows))
+    return (hist.withColumn("_rows", F.sum("frequency").over(Window.partitionBy("column")))
             .select("column", F.col("move_count").cast("int").alias("move_count"),
                     F.col("frequency").cast("long").alias("frequency"),
                     round_ratio_half_up(F.col("frequency") * 100, F.col("_rows"), 2).alias("percentage")))

@@ -8,11 +8,12 @@ comparison need a sort, done with bucketed windows (see ``ordering``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strict_int
 from ..schema import COLOURS, EXPORT_COLUMNS, METRIC_NAMES, N_METRICS, SINGLE_TARGETS, TARGETS
+from ..session import checkpoint_root
 from .ordering import running_offset
 
 # File names the merge never reads: the merged output and the two metadata
@@ -69,17 +70,13 @@ def file_order_columns(name: Column | None = None) -> list:
     ]
 
 
-def merge_lines(files: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
-    """Every line of an accepted file: file_name, line_no, id, metrics, saved_at.
+def parse_lines(split: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
+    """Every line of files split into ``_lines``: file_name, line_no, id, metrics, saved_at.
 
     ``id`` is the first field as a bigint, ``metrics`` the next 90 fields,
     trimmed, as ints; short lines are padded with nulls.
     """
-    checked = check_widths(files, width).where("accepted")
-    exploded = checked.select(
-        "file_name", "saved_at",
-        F.posexplode("_lines").alias("_pos", "_line"),
-    )
+    exploded = split.select("file_name", "saved_at", F.posexplode("_lines").alias("_pos", "_line"))
     with_fields = exploded.select("*", F.split(F.col("_line"), ",", -1).alias("_fields"))
     values = F.transform(F.slice(F.col("_fields"), 2, width - 1), lambda v: strict_int(v))
     pad = F.array_repeat(F.lit(None).cast("int"), F.greatest(F.lit(0), F.lit(width - 1) - F.size(values)))
@@ -92,17 +89,25 @@ def merge_lines(files: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
     )
 
 
-def with_merged_position(lines: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Add ``pos``: 0-based position in merged order (stem, part, file, line).
+def merge_lines(files: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
+    """Every line of an accepted file, as ``parse_lines`` gives it."""
+    return parse_lines(check_widths(files, width).where("accepted"), width)
+
+
+def file_starts(lines: DataFrame, *columns: Column) -> DataFrame:
+    """One row a file: its lines ``_n``, the lines ``_file_off`` before it in merged order, and the aggregates ``columns``.
 
-    Positions are computed per file (a prefix sum of line counts over the
-    ordered files), then spread to the lines, so the sort runs over files,
-    not lines.
+    The sort runs over files, not lines.  It needs several passes, so the counts are kept first.
     """
-    per_file = (lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-                .select("file_name", "_n", *file_order_columns()))
-    offsets = running_offset(per_file, ["stem", "part_no", "file_name"], F.col("_n"), name="_file_off")
-    return (lines.join(offsets.select("file_name", "_file_off", "stem", "part_no"), "file_name")
+    per_file = (lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"), *columns)
+                .select("*", *file_order_columns()))
+    checkpoint_root(lines.sparkSession)
+    return running_offset(per_file.checkpoint(), ["stem", "part_no", "file_name"], F.col("_n"), name="_file_off")
+
+
+def with_merged_position(lines: DataFrame) -> DataFrame:
+    """Add ``pos``: 0-based position in merged order (stem, part, file, line)."""
+    return (lines.join(file_starts(lines).drop("_n"), "file_name")
             .withColumn("pos", F.col("_file_off") + F.col("line_no") - 1)
             .drop("_file_off"))
 
@@ -116,14 +121,18 @@ def stale_lines(lines: DataFrame) -> DataFrame:
     """Lines whose 90 values equal the previous line's in merged order.
 
     A null never matches.  ``line_no_merged`` is the 1-based merged position
-    plus one, counting the header of the merged file.  The previous line is
-    found by an equi-join on position, so no window spans the whole table.
+    plus one, counting the header of the merged file.  Neighbours are compared
+    inside each file, then each file's first line with the last one of the file before it.
     """
-    positioned = with_merged_position(lines)
-    prev = positioned.select((F.col("pos") + 1).alias("pos"), F.col("metrics").alias("_prev"))
-    joined = positioned.join(prev, "pos", "inner")
-    return joined.where(_all_equal_no_null(F.col("metrics"), F.col("_prev"))).select(
-        "id", "file_name", "line_no", (F.col("pos") + 2).alias("line_no_merged"))
+    starts = file_starts(lines, F.min_by(F.struct("id", "line_no", "metrics"), "line_no").alias("_first"),
+                         F.max_by("metrics", "line_no").alias("_end"))
+    before = F.lag("metrics").over(Window.partitionBy("file_name").orderBy("line_no"))
+    inside = lines.select("id", "file_name", "line_no", "metrics", before.alias("_prev")).where(_all_equal_no_null(F.col("metrics"), F.col("_prev")))
+    ends = starts.select((F.col("_file_off") + F.col("_n")).alias("_file_off"), F.col("_end").alias("_prev"))
+    across = starts.join(ends, "_file_off").where(_all_equal_no_null(F.col("_first.metrics"), F.col("_prev")))
+    return (inside.join(starts.select("file_name", "_file_off"), "file_name").select("id", "file_name", "line_no", "_file_off")
+            .unionByName(across.select("_first.id", "file_name", "_first.line_no", "_file_off"))
+            .select("id", "file_name", "line_no", (F.col("_file_off") + F.col("line_no") + 1).alias("line_no_merged")))
 
 
 def unsolved(pieces: DataFrame, lines: DataFrame) -> DataFrame:
@@ -208,18 +217,35 @@ def missing_columns(files: DataFrame, merged_name: str = "cross.csv") -> DataFra
 def repeated_downloads(files: DataFrame) -> DataFrame:
     """Files whose non-empty content also belongs to an earlier-saved file.
 
-    Files are grouped by a content hash (sha2) and then compared by the text
-    itself, so a hash collision can never pair two different files.
+    Contents are compared by their SHA-256 and length, so no text is shuffled.
     """
-    f = (files.where(F.length("content") > 0)
-         .withColumn("_h", F.sha2(F.col("content"), 256)))
-    first = (f.groupBy("_h", "content")
-             .agg(F.min(F.struct("saved_at", "file_name")).alias("_first")))
-    return (f.join(first, ["_h", "content"])
+    f = files.where(F.length("content") > 0).select(
+        "file_name", "saved_at", F.sha2("content", 256).alias("_hash"), F.length("content").alias("_length"))
+    first = f.groupBy("_hash", "_length").agg(F.min(F.struct("saved_at", "file_name")).alias("_first"))
+    return (f.join(first, ["_hash", "_length"])
             .where(F.col("file_name") != F.col("_first.file_name"))
             .select("file_name", F.col("_first.file_name").alias("first_file")))
 
 
+def output_changes(files: DataFrame, merged_name: str = "cross.csv") -> DataFrame:
+    """What a new merge of all files would change in the earlier merged output.
+
+    One row per id that isn't the same in both: ``added`` (only new), ``removed`` (only earlier) or
+    ``changed``, with the number of ``differing`` values.  The earlier output is the file ``merged_name``
+    without its header; of several lines of an id its last one counts, and among new lines the one
+    saved last.  Lines without an id are left out.
+    """
+    earlier = parse_lines(files.where(F.col("file_name") == merged_name).select("file_name", "saved_at", _lines(F.col("content")).alias("_lines")))
+    old = (earlier.where("line_no > 1 and id is not null").groupBy("id")
+           .agg(F.max_by("metrics", F.struct("saved_at", "line_no")).alias("old")))
+    new = (merge_lines(files).where("id is not null").groupBy("id")
+           .agg(F.max_by("metrics", F.struct("saved_at", "line_no", "file_name")).alias("new")))
+    differing = F.size(F.filter(F.zip_with("old", "new", lambda a, b: ~a.eqNullSafe(b)), lambda d: d))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (old.join(new, "id", "full").select("id", change.alias("change"), F.when(change == "changed", differing).alias("differing"))
+            .where("differing is null or differing > 0"))
+
+
 def part_layout(lines: DataFrame, rows: int = PART_ROWS) -> DataFrame:
     """Assign merged lines to write-back parts of at most ``rows`` lines per stem.
 

@@ -1,9 +1,8 @@
-"""State-graph jobs: cross and cross-plus-slot distance tables and their profiles.
+"""The stored distance tables: cross, pseudo cross and cross plus one slot.
 
 The tables depend only on cube geometry, so they are built once per
 checkpoint folder and stored as committed table versions; scoring jobs read
-the stored copy.  Each job takes the scramble table folder because it runs
-beside the scoring of that table, but its rows never depend on the scrambles.
+the stored copy.
 """
 
 from __future__ import annotations
@@ -104,53 +103,3 @@ def oriented_dense(spark: SparkSession) -> DataFrame:
     def build(out: str) -> None:
         xc.dense_table(oriented_levels(spark)).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(stored_table(spark, ORIENTED_DENSE, build))
-
-
-# ---------------------------------------------------------------------------
-# Jobs of (spark, tables_dir)
-# ---------------------------------------------------------------------------
-
-def enumerate_cross_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every placement and orientation of the four bottom edges with its key."""
-    return g.enumerate_cross_states(spark)
-
-
-def cross_move_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cross state graph's edge table: (src, move, dst) for all 18 turns."""
-    return g.cross_moves(g.enumerate_cross_states(spark).select("state"))
-
-
-def rotate_cross_states(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each cross state mapped to the state seen after turning the cube by y2."""
-    return g.rotate_cross(g.enumerate_cross_states(spark).select("state"), "y2")
-
-
-def cross_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cross state with its fewest-moves distance (stored for scoring)."""
-    return cross_table(spark)
-
-
-def cross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross states per distance, with the greatest distance on every row."""
-    p = g.profile(cross_table(spark))
-    return p.select("dist", F.col("states").cast("long").alias("states"), F.col("max_dist").cast("int"))
-
-
-def pseudo_cross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bottom-edge states per distance from the four pseudo-cross goals."""
-    p = g.profile(pseudo_cross_table(spark))
-    return p.select("dist", F.col("states").cast("long").alias("states"))
-
-
-def xcross_distance_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored cross-plus-BL-slot table: per cross state, 576 slot distances.
-
-    Character ``24 * corner_code + edge_code`` of ``dists`` is ``'a' + dist``,
-    or ``'.'`` where the slot edge would sit on a cross edge's position.
-    """
-    return xcross_dense(spark)
-
-
-def xcross_distance_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cross-plus-one-slot states per distance (72,990,720 in all)."""
-    return xc.level_profile(xcross_levels(spark)).select("dist", F.col("states").cast("long"))

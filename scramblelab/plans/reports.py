@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import reports
-from .results import scored
+from ..operators import history, reports
+from ..operators.results import check_widths
+from ..sources.tables import scan_result_files
+from .prepare import pieces
+from .results import merged_lines, scored
 
 
 def metric_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +44,14 @@ def level_distributions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def colour_neutral_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often dual beats white and neutral beats dual, per level."""
     return reports.colour_neutral_gain(scored(spark, tables_dir))
+
+
+def average_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reported averages after each moment at which result files were saved, to find the download behind a jump."""
+    replaced = history.replacements(pieces(spark, tables_dir), merged_lines(spark, tables_dir))
+    return history.average_history(replaced, check_widths(scan_result_files(spark, tables_dir)).where("accepted"))
+
+
+def running_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value counts of all derived columns over scrambles with results, after each moment that changed them."""
+    return history.level_count_history(history.replacements(pieces(spark, tables_dir), merged_lines(spark, tables_dir)))

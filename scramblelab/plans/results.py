@@ -67,6 +67,11 @@ def missing_final_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.missing_columns(scan_result_files(spark, tables_dir))
 
 
+def merged_output_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scrambles that a new merge would add to the earlier merged output, remove from it or change."""
+    return res.output_changes(scan_result_files(spark, tables_dir))
+
+
 def incomplete_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged lines lacking one of their 90 integer values."""
     return res.incomplete_lines(merged_lines(spark, tables_dir))

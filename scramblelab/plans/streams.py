@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import grid
 from ..operators import results as res
@@ -24,6 +25,7 @@ MERGED_SCHEMA = "file_name string, line_no int, id long, metrics array<int>"
 CHECKED_SCHEMA = "file_name string, saved_at timestamp, lines int, width int, max_width int, accepted boolean"
 FILES_SCHEMA = "file_name string, content string, saved_at timestamp"
 GRID_SCHEMA = "scramble_id long, read_no int, col_name string, row_no int, cell string, read_at timestamp"
+METRICS_SCHEMA = "scramble_id long, cells int, read_no int, last_read_at timestamp, metrics array<int>"
 FILES_PER_BATCH = 20
 
 
@@ -32,19 +34,20 @@ def work_folder(spark: SparkSession, tables_dir: str, job: str) -> str:
     return f"{checkpoint_root(spark)}/scramblelab/streams/{job}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:16]}"
 
 
-def drain(spark: SparkSession, path: str, schema: str, base: str, tables: dict) -> None:
+def drain(spark: SparkSession, path: str, schema: str, base: str, tables: dict, gather=None) -> None:
     """Write everything new under ``path`` to the tables under ``base``.
 
     ``tables`` maps each table's name to the step that makes its rows from a batch; a batch is done once all
-    have it.  ``path`` may be one Parquet file or a folder of them.
+    have it.  ``path`` may be one Parquet file or a folder of them.  With ``gather``, an aggregation of the stream,
+    a batch holds the groups that it changed, each with all its rows so far.
     """
     def write(batch: DataFrame, number: int) -> None:
         for name, convert in tables.items():
             store.write_batch(convert(batch), f"{base}/{name}", number)
 
     pattern = path[:-1] + f"[{path[-1]}]"  # a stream takes a single file only through a pattern
-    (spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
-     .writeStream.foreachBatch(write)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(pattern)
+    ((gather(rows).writeStream.outputMode("update") if gather else rows.writeStream).foreachBatch(write)
      .option("checkpointLocation", f"{base}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
 
@@ -71,12 +74,25 @@ def ingested_files(spark: SparkSession, tables_dir: str, work_dir: str | None =
     return _read(spark, f"{work_dir or work_folder(spark, tables_dir, 'result_files')}/files", CHECKED_SCHEMA)
 
 
+def _cells_by_scramble(reads: DataFrame) -> DataFrame:
+    return reads.groupBy("scramble_id").agg(F.collect_set(F.struct(*GRID_COLUMNS_RAW[1:])).alias("cells"))
+
+
+def _current_metrics(changed: DataFrame) -> DataFrame:
+    """One row a changed scramble: the metrics of its latest complete read, null if there is none, and its number of cells."""
+    changed = changed.checkpoint()  # the stream's state may be read only once a batch
+    latest = grid.latest_complete(grid.read_summaries(changed.select("scramble_id", F.inline("cells"))))
+    return changed.select("scramble_id", F.size("cells").alias("cells")).join(latest, "scramble_id", "left")
+
+
 def stream_grid_reads(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Follow grid reads as they arrive; returns each scramble's latest complete metrics.
 
-    Cells are kept as they came, so a read that spans batches is judged on all its cells.
+    The stream's state keeps each scramble's cells, so a read that spans batches is judged on all of them.  A batch
+    writes one row for each scramble that it changed.  That row replaces the scramble's earlier ones, as it rests on more cells.
     """
-    base = work_dir or work_folder(spark, tables_dir, "grid_reads")
-    drain(spark, table_path(tables_dir, "grid_reads"), GRID_SCHEMA, base, {"batches": lambda reads: reads.select(*GRID_COLUMNS_RAW)})
-    cells = _read(spark, f"{base}/batches", GRID_SCHEMA).dropDuplicates()
-    return grid.latest_complete(grid.read_summaries(cells)).select("scramble_id", "read_no", "last_read_at", "metrics")
+    base = work_dir or work_folder(spark, tables_dir, "grid_metrics")
+    drain(spark, table_path(tables_dir, "grid_reads"), GRID_SCHEMA, base, {"metrics": _current_metrics}, _cells_by_scramble)
+    rows = _read(spark, f"{base}/metrics", METRICS_SCHEMA)
+    return (rows.groupBy("scramble_id").agg(F.max_by(F.struct("read_no", "last_read_at", "metrics"), "cells").alias("r"))
+            .where("r.read_no is not null").select("scramble_id", "r.*"))

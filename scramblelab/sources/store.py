@@ -67,9 +67,10 @@ def write_batch(df: DataFrame, root: str, number: int) -> None:
     A table kept this way is the union of all its committed versions, so the cost of a
     batch doesn't grow with the table.
     """
-    spark, name = df.sparkSession, f"v={number:020d}"
-    if not any(v.startswith(name) for v in committed_versions(spark, root)):
-        path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:8]}"
+    spark, batch = df.sparkSession, f"{root.rstrip('/')}/v={number:020d}"
+    fs, _, jvm = _fs(spark, root)
+    if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{batch}-*/{MARKER}")):
+        path = f"{batch}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         write_text_file(spark, f"{path}/{MARKER}", "")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from scramblelab.operators import results as res
 from scramblelab.plans import grid, results, streams
+from scramblelab.schema import GRID_COLUMNS
 from scramblelab.sources import files, store
 from scramblelab.sources.tables import scan_export
 
@@ -75,6 +76,25 @@ def test_grid_stream_equals_batch(spark, small_dir):
     assert same(streamed, grid.latest_complete_grid(spark, small_dir).select(*streamed.columns))
 
 
+def test_grid_stream_goes_on_with_unfinished_reads(spark, tmp_path):
+    """Made-up reads whose cells arrive in several runs, the newer read first."""
+    def cells(scramble, read, value, rows, minute):
+        when = dt.datetime(2026, 3, 1, 10, minute)
+        return [(scramble, read, c, r, str(value), when) for c in GRID_COLUMNS for r in rows]
+
+    def arrive(rows):
+        spark.createDataFrame(rows, streams.GRID_SCHEMA).write.mode("append").parquet(f"{tmp_path}/grid_reads.parquet")
+        return {r.scramble_id: (r.read_no, set(r.metrics)) for r in streams.stream_grid_reads(spark, str(tmp_path)).collect()}
+
+    assert arrive(cells(1, 2, 5, range(1, 9), 2) + cells(2, 1, 4, range(1, 16), 1)) == {2: (1, {4})}
+    assert arrive(cells(1, 1, 9, range(1, 16), 1)) == {1: (1, {9}), 2: (1, {4})}
+    for _ in range(2):
+        assert arrive(cells(1, 2, 5, range(9, 16), 2)) == {1: (2, {5}), 2: (1, {4})}
+    assert arrive(cells(2, 1, "-", [3], 5)) == {1: (2, {5})}
+    streamed = streams.stream_grid_reads(spark, str(tmp_path))
+    assert same(streamed, grid.latest_complete_grid(spark, str(tmp_path)).select(*streamed.columns))
+
+
 def test_upsert_takes_late_files_and_new_scrambles(spark, small_dir, tmp_path):
     export = scan_export(spark, small_dir).where("event_id = '333'")
     ids = [r.id * 1000 + 1 for r in export.select("id").distinct().orderBy("id").limit(20).collect()]

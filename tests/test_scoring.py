@@ -1,6 +1,7 @@
 import pytest
 
 from scramblelab import geometry as G
+from scramblelab.operators import graph as g
 from scramblelab.operators import xcross
 from scramblelab.plans import graph, scoring
 
@@ -26,16 +27,16 @@ def _by_colour(rows, key="moves"):
 
 
 def test_cross_profiles(spark):
-    got = sorted((r.dist, r.states, r.max_dist) for r in graph.cross_distance_profile(spark, "").collect())
+    got = sorted((r.dist, r.states, r.max_dist) for r in g.profile(graph.cross_table(spark)).collect())
     assert [s for _, s, _ in got] == CROSS_PROFILE and {m for _, _, m in got} == {8}
-    got = sorted((r.dist, r.states) for r in graph.pseudo_cross_distance_profile(spark, "").collect())
+    got = sorted((r.dist, r.states) for r in g.profile(graph.pseudo_cross_table(spark)).collect())
     assert [s for _, s in got] == PSEUDO_PROFILE
 
 
 def test_cross_graph_laws(spark):
-    edges = graph.cross_move_graph(spark, "")
+    edges = g.cross_moves(g.enumerate_cross_states(spark).select("state"))
     assert edges.count() == 190_080 * 18
-    rot = graph.rotate_cross_states(spark, "")
+    rot = g.rotate_cross(g.enumerate_cross_states(spark).select("state"), "y2")
     a = rot.selectExpr("state AS s0", "rotated AS s1")
     b = rot.selectExpr("state AS s1", "rotated AS s2")
     assert a.join(b, "s1").where("s0 != s2").count() == 0
@@ -53,7 +54,7 @@ def test_cross_lengths_of_examples(spark, pieces):
 
 @pytest.mark.slow
 def test_one_slot_lengths(spark, pieces):
-    got = sorted((r.dist, r.states) for r in graph.xcross_distance_profile(spark, "").collect())
+    got = sorted((r.dist, r.states) for r in xcross.level_profile(graph.xcross_levels(spark)).collect())
     assert [s for _, s in got] == XCROSS_PROFILE
     single = {}
     for r in scoring.slot_lookup(pieces, graph.xcross_dense(spark)).collect():
