@@ -124,11 +124,14 @@ def stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
 FILTER_BITS = 1 << 25
 
 
-def marked_bits(bits: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits with the places in the column ``bit`` (from 1) set, gathered in parts of 4 KB."""
-    parts = (bits.groupBy(F.bitmap_bucket_number("bit").alias("part"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    marks = np.zeros(FILTER_BITS // 8, np.uint8)
+def marked_bits(bits: DataFrame, size: int = FILTER_BITS) -> np.ndarray:
+    """A bitmap of ``size`` bits with the places in the column ``bit`` (from 1) set, gathered in parts of 4 KB.
+
+    The places are dealt out by part first, so that each part is shuffled as its few places and never as a bitmap.
+    """
+    parts = (bits.select(F.bitmap_bucket_number("bit").alias("part"), F.bitmap_bit_position("bit").alias("at")).repartition("part")
+             .groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")).collect())
+    marks = np.zeros(size // 8, np.uint8)
     for r in parts:
         marks[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(bytes(r.bits), np.uint8)
     return marks

@@ -15,17 +15,23 @@ by hashes of all their words, taken wherever a window's signature occurs in seve
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import FILTER_BITS, is_marked, kept, likely_in, marked_bits, mixed, read_table, shingle_hashes, word_hashes
+from .common import is_marked, kept, likely_in, marked_bits, mixed, read_table, shingle_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 MIN_WORDS = 50
 HASHES = 5
+#: Short texts are hashed together in parts of this size.
+JOINED_BYTES = 1 << 20
+#: Bits that mark signatures of repeated runs: 32 MB, as there may be very many.
+RUN_BITS = 1 << 28
 
 
 def wide_minima(h: np.ndarray, width: int) -> np.ndarray:
@@ -73,19 +79,15 @@ def compact_windows(h: np.ndarray, width: int) -> list:
     return [w for w in out if w[2] - w[1] + 1 >= width]
 
 
-def linked(ids: np.ndarray, signs: np.ndarray) -> tuple:
-    """Keys and earlier holders for the windows of one batch.
-
-    A window whose signature a document with a smaller id has in the same batch is linked
-    to that one (the second array; else to its own document) and gets a key of its own.  So a passage
-    that very many documents share reaches the shuffle once a batch, not once a document.
-    """
-    order = np.lexsort((ids, signs))
-    opens = np.flatnonzero(np.concatenate(([True], np.diff(signs[order]) != 0))[:len(order)])
-    first = np.empty(len(ids), np.int64)
-    first[order] = np.repeat(ids[order][opens], np.diff(opens, append=len(order)))
-    later = first != ids
-    return np.where(later, mixed(signs ^ mixed(ids.astype(np.uint64))), signs), np.where(later, first, ids)
+def sliding_minima(h: np.ndarray, width: int) -> np.ndarray:
+    """The smallest value of every ``width`` values in a row."""
+    if len(h) < width:
+        return h[:0]
+    span = 1
+    while 2 * span <= width:
+        h = np.minimum(h[:-span], h[span:])
+        span *= 2
+    return np.minimum(h[:len(h) - width + span], h[width - span:])
 
 
 def salted(shingles: np.ndarray, salt: np.uint64) -> np.ndarray:
@@ -93,60 +95,103 @@ def salted(shingles: np.ndarray, salt: np.uint64) -> np.ndarray:
     return (shingles ^ (shingles >> np.uint64(29))) * salt
 
 
-def opening_windows(h: np.ndarray, width: int) -> list:
-    """The compact windows; of a word said over and over, only the one that opens the run."""
-    return [w for w in compact_windows(h, width) if not w[0] or h[w[0]] != h[w[0] - 1]]
+def joined_texts(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Ids, word hashes and each word's text (by its place among the ids), for about a megabyte of texts at a time.
+
+    Most texts are short, so array operations take many of them at once.
+    """
+    ids, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+    ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + JOINED_BYTES, "right")))
+        words, starts, _ = word_hashes(b"\n".join(texts[first:last]).lower())
+        yield ids[first:last], words, np.searchsorted(ends[first:last] - before, starts, "right")
+        first = last
+
+
+def passage_starts(texts: np.ndarray, min_words: int) -> np.ndarray:
+    """Whether ``min_words`` words from each word on are of one text; ``texts`` has the text of each word."""
+    return texts[:max(len(texts) - min_words + 1, 0)] == texts[min_words - 1:]
+
+
+def signature_pairs(words: np.ndarray, inside: np.ndarray, salts: np.ndarray, width: int) -> list:
+    """Keys of every two signatures, of neighbouring hash functions, for the passages that start at the places ``inside``."""
+    shingles = shingle_hashes(words, SHINGLE_WORDS)
+    lows = [sliding_minima(salted(shingles, salt), width)[inside] for salt in salts]
+    return [(low, other) for low, other in zip(lows, lows[1:] + lows[:1])]
+
+
+def pair_keys(low: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return mixed(mixed(low) + other)
 
 
-def passage_keys(shingles: np.ndarray, salts: np.ndarray, width: int) -> np.ndarray:
-    """One key for every two signatures, of neighbouring hash functions, that some passage of the text has.
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Places where one of the columns differs from the row before, the first row included."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
 
-    The passages of ``width`` shingles in a compact window start side by side.  So the windows of a hash function
-    cut the text into intervals of starts, and joining the intervals of two functions gives the pairs.
+
+def passage_keys(batch: pa.RecordBatch, salts: np.ndarray, min_words: int) -> tuple:
+    """Ids and keys: one key for every two signatures, of neighbouring hash functions, that some passage of a text has.
+
+    Passages that start side by side mostly have the same two, which are taken once.
     """
-    cuts = []
-    for salt in salts:
-        h = salted(shingles, salt)
-        at, first, _ = np.array(opening_windows(h, width), np.int64).reshape(-1, 3).T
-        opens = np.maximum(first, at - width + 1)
-        order = np.argsort(opens, kind="stable")
-        cuts.append((opens[order], h[at[order]]))
-    keys = [np.empty(0, np.uint64)]
-    for (opens, signs), (others, partners) in zip(cuts, cuts[1:] + cuts[:1]):
-        both = np.union1d(opens, others)
-        both = both[both >= max(opens[0], others[0])]
-        keys.append(mixed(mixed(signs[np.searchsorted(opens, both, "right") - 1]) + partners[np.searchsorted(others, both, "right") - 1]))
-    return np.unique(np.concatenate(keys))
-
-
-def holder_rows(ids: list, keys: list) -> pa.RecordBatch:
+    found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+    for ids, words, texts in joined_texts(batch):
+        inside = np.flatnonzero(passage_starts(texts, min_words))
+        owner = ids[texts[inside]]
+        for low, other in signature_pairs(words, inside, salts, min_words - SHINGLE_WORDS + 1):
+            at = changes(owner, low, other)
+            found.append((owner[at], pair_keys(low[at], other[at])))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def key_groups(ids: np.ndarray, keys: np.ndarray) -> tuple:
+    """``ids`` and ``keys`` sorted by key, and the places where a new key begins."""
+    order = np.argsort(keys)
+    return ids[order], keys[order], changes(keys[order])
+
+
+def holder_rows(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """``doc_id``, ``run`` and ``kept_id`` for the keys of a batch's documents.
 
-    ``kept_id`` is set where an earlier document of the batch has the key; such pairs are listed once.
+    A key is listed with the smallest id that has it in the batch.  Other documents with the key are listed
+    beside that one, in ``kept_id``, under a key of their own and once for all keys.  So a passage that very
+    many documents share reaches the shuffle once a batch, not once a document.
     """
-    ids = np.repeat(np.array(ids, np.int64), [len(k) for k in keys])
-    runs, earlier = linked(ids, np.concatenate([np.empty(0, np.uint64), *keys]))
-    own = earlier == ids
-    pairs = np.unique(np.stack((ids[~own], earlier[~own])), axis=1)
+    ids, keys, opens = key_groups(ids, keys)
+    first = np.minimum.reduceat(ids, opens) if len(opens) else ids
+    earlier = np.repeat(first, np.diff(opens, append=len(ids)))
+    later = np.flatnonzero(ids != earlier)
+    later = later[np.lexsort((earlier[later], ids[later]))]
+    later = later[changes(ids[later], earlier[later])]
     return pa.RecordBatch.from_arrays([
-        pa.array(np.concatenate((ids[own], pairs[0]))),
-        pa.array(np.concatenate((runs[own].view(np.int64), mixed(pairs[0].astype(np.uint64)).view(np.int64)))),
-        pa.array(np.concatenate((ids[own], pairs[1])), mask=np.arange(own.sum() + len(pairs[0])) < own.sum())], ["doc_id", "run", "kept_id"])
+        pa.array(np.concatenate((first, ids[later]))),
+        pa.array(np.concatenate((keys[opens].view(np.int64), mixed(ids[later].astype(np.uint64)).view(np.int64)))),
+        pa.array(np.concatenate((first, earlier[later])), mask=np.arange(len(first) + len(later)) < len(first))], ["doc_id", "run", "kept_id"])
+
+
+def id_texts(docs: DataFrame) -> DataFrame:
+    return docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+
+def hash_salts(hashes: int) -> np.ndarray:
+    return np.random.default_rng(23).integers(1, 1 << 62, hashes).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def signatures(docs: DataFrame, min_words: int = MIN_WORDS, hashes: int = HASHES) -> DataFrame:
     """The keys of all passages' signatures, two by two, as ``holder_rows`` gives them."""
-    salts = np.random.default_rng(23).integers(1, 1 << 62, hashes).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-    width = min_words - SHINGLE_WORDS + 1
+    salts = hash_salts(hashes)
 
     def run(batches):
         for b in batches:
-            found = [(doc, passage_keys(shingles, salts, width)) for doc, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist())
-                     if len(shingles := shingle_hashes(word_hashes(text.lower())[0], SHINGLE_WORDS)) >= width]
-            yield holder_rows([doc for doc, _ in found], [keys for _, keys in found])
+            yield holder_rows(*passage_keys(b, salts, min_words))
 
-    return (docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-            .mapInArrow(run, "doc_id long, run long, kept_id long"))
+    return id_texts(docs).mapInArrow(run, "doc_id long, run long, kept_id long")
 
 
 def first_holders(rows: DataFrame) -> DataFrame:
@@ -162,48 +207,41 @@ def first_holders(rows: DataFrame) -> DataFrame:
 def exact_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Keys of all runs of ``min_words`` words that other documents may have word for word, as ``holder_rows`` gives them.
 
-    Such a run lies in a compact window of both documents, with the same signature.  The
-    signatures that several documents have are marked in a bitmap, and in windows that may be
-    among them every run of ``min_words`` words is hashed.  Rows grow with the text and not with the pairs.
+    Such a run has the same two signatures in both documents.  The pairs of signatures that several
+    documents have are marked in a bitmap, and only runs with a marked pair are hashed as a whole.
+    Rows grow with the text and not with the pairs.
     """
-    width, salt = min_words - SHINGLE_WORDS + 1, np.uint64(0x9FB21C651E98DF25)
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    salts = hash_salts(2)
+    texts = id_texts(docs)
 
-    def windows(batch):
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = word_hashes(text.lower())[0]
-            if len(words) >= min_words:
-                h = salted(shingle_hashes(words, SHINGLE_WORDS), salt)
-                found = np.array(opening_windows(h, width), np.int64).reshape(-1, 3)
-                yield doc, words, h[found[:, 0]], found
+    def pairs(batch):
+        for ids, words, owners in joined_texts(batch):
+            inside = np.flatnonzero(passage_starts(owners, min_words))
+            yield ids[owners[inside]], words, inside, *signature_pairs(words, inside, salts, min_words - SHINGLE_WORDS + 1)[0]
 
     def holders(batches):
         for b in batches:
-            found = [(doc, signs) for doc, _, signs, _ in windows(b)]
-            ids = np.repeat(np.array([d for d, _ in found], np.int64), [len(s) for _, s in found])
-            signs = np.concatenate([np.empty(0, np.uint64), *(s for _, s in found)])
-            order = np.lexsort((ids, signs))
-            ids, signs = ids[order], signs[order]
-            opens = np.flatnonzero(np.concatenate(([True], signs[1:] != signs[:-1]))[:len(signs)])
-            yield pa.RecordBatch.from_arrays([pa.array(signs[opens].view(np.int64)), pa.array(ids[opens]), pa.array(ids[np.append(opens[1:], len(ids))[:len(opens)] - 1])],
-                                             ["sign", "low", "high"])
+            found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+            for owner, _, _, low, other in pairs(b):
+                at = changes(owner, low, other)
+                found.append((owner[at], pair_keys(low[at], other[at])))
+            ids, signs, opens = key_groups(*map(np.concatenate, zip(*found)))
+            ends = [f.reduceat(ids, opens) if len(opens) else ids for f in (np.minimum, np.maximum)]
+            yield pa.RecordBatch.from_arrays([pa.array(signs[opens].view(np.int64)), *map(pa.array, ends)], ["sign", "low", "high"])
 
     several = (texts.mapInArrow(holders, "sign long, low long, high long").groupBy("sign")
                .agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high"))
-    marks = docs.sparkSession.sparkContext.broadcast(marked_bits(several.select((F.pmod("sign", F.lit(FILTER_BITS)) + 1).alias("bit"))))
+    marks = docs.sparkSession.sparkContext.broadcast(marked_bits(several.select((F.pmod("sign", F.lit(RUN_BITS)) + 1).alias("bit")), RUN_BITS))
 
     def runs(batches):
         for b in batches:
-            ids, hashes = [], []
-            for doc, words, signs, found in windows(b):
-                found = found[is_marked(marks.value, (signs % np.uint64(FILTER_BITS)).astype(np.int64))]
-                if len(found):
-                    depth = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(depth, found[:, 1], 1)
-                    np.add.at(depth, found[:, 2] - width + 2, -1)
-                    hashes.append(np.unique(shingle_hashes(words, min_words)[np.flatnonzero(np.cumsum(depth) > 0)]))
-                    ids.append(doc)
-            yield holder_rows(ids, hashes)
+            found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
+            for owner, words, inside, low, other in pairs(b):
+                at = changes(owner, low, other)
+                marked = is_marked(marks.value, (pair_keys(low[at], other[at]) % np.uint64(RUN_BITS)).astype(np.int64))
+                marked = np.repeat(marked, np.diff(at, append=len(owner)))
+                found.append((owner[marked], shingle_hashes(words, min_words)[inside[marked]]))
+            yield holder_rows(*map(np.concatenate, zip(*found)))
 
     return texts.mapInArrow(runs, "doc_id long, run long, kept_id long")
 

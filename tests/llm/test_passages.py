@@ -99,6 +99,23 @@ def test_changed_passages_made_of_common_parts(spark):
     assert found <= expected and len(found) >= 36
 
 
+def test_common_sentences_add_no_runs(spark):
+    """Made-up texts that share a sentence of seven words have no common run of fifty to look for."""
+    rng = random.Random(9)
+    sentence = made_up(rng, 7)
+    docs = spark.createDataFrame([(i, " ".join(made_up(rng, 80) + sentence + made_up(rng, 80)), 1, "s", "xx") for i in range(60)], SCHEMA)
+    assert passages.exact_runs(docs).count() == 0
+
+
+def test_signatures_are_those_of_the_windows():
+    rng = np.random.default_rng(6)
+    for _ in range(50):
+        h = rng.integers(0, rng.choice([5, 1 << 40]), 80).astype(np.uint64)
+        lows = passages.sliding_minima(h, 11)
+        assert lows.tolist() == [h[i:i + 11].min() for i in range(70)]
+        assert set(lows) == {h[at] for at, _, _ in passages.compact_windows(h, 11)}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert passages.repeated_passages(docs).count() == 0
