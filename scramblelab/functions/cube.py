@@ -1,8 +1,6 @@
-"""Cube-state expressions: move lists, piece tracking and state keys.
+"""Expressions on cross keys: their digits, and the key after a move.
 
-Piece codes are tracked through a scramble with ``aggregate`` over its move
-indices and lookups into the 24 x 18 move tables, embedded as array
-literals, so scoring runs as native expressions with no Python per row.
+The 24 x 18 move table is embedded as an array literal.
 """
 
 from __future__ import annotations
@@ -10,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..geometry import FACES, KEY_BASE, corner_move_table, edge_move_table
-from .text import PLAIN_TOKEN_PATTERN, token_turns
+from ..geometry import KEY_BASE, edge_move_table
 
 
 def int_array(values) -> Column:
@@ -22,50 +19,6 @@ def edge_lut() -> Column:
     return int_array(edge_move_table())
 
 
-def corner_lut() -> Column:
-    return int_array(corner_move_table())
-
-
-def move_indices(text: Column) -> Column:
-    """Plain face turns of a rewritten scramble as move indices 0-17.
-
-    A null text gives an empty list (the solved cube).
-    """
-    toks = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PLAIN_TOKEN_PATTERN), 0)
-    return F.transform(
-        toks,
-        lambda t: (F.instr(F.lit(FACES), F.substring(t, 1, 1)) - 1) * 3 + token_turns(t) - 1,
-    )
-
-
-def track_pieces(moves: Column, relabel: Column, start: list, kinds: list) -> Column:
-    """Codes of tracked pieces after applying ``moves``.
-
-    ``relabel`` maps each move index to the index used in the turned frame;
-    ``start`` are the pieces' solved codes and ``kinds`` says for each piece
-    whether it is an edge (0) or a corner (1).
-    """
-    lut = F.concat(edge_lut(), corner_lut())
-    kind = int_array(kinds)
-
-    def step(acc, m):
-        mm = F.element_at(relabel, m + 1)
-        return F.transform(
-            acc,
-            lambda c, i: F.element_at(lut, F.element_at(kind, i + 1) * 432 + c * 18 + mm + 1),
-        )
-
-    return F.aggregate(moves, int_array(start), step)
-
-
-def key_of(codes: Column, n: int = 4) -> Column:
-    """Mixed-radix key: sum of ``codes[i] * 24^i`` for the first ``n`` codes."""
-    total = F.lit(0).cast("long")
-    for i in range(n):
-        total = total + F.element_at(codes, i + 1).cast("long") * F.lit(KEY_BASE ** i)
-    return total
-
-
 def key_code(key: Column, i: int) -> Column:
     """The i-th base-24 digit of a key."""
     return F.pmod(F.floor(key / F.lit(float(KEY_BASE ** i))), F.lit(KEY_BASE)).cast("int")

@@ -11,7 +11,7 @@ For lookups the levels are folded into one dense row per cross state: a
 576-character string whose character ``24 * corner + edge`` encodes the
 distance (``'a' + dist``; ``'.'`` where the edge position is taken by the
 cross).  That table has a fixed size (190,080 rows of 576 bytes) whatever
-the data, so scoring jobs may broadcast it.
+the data.  Scoring jobs share it with their tasks packed, two distances a byte.
 
 The cross with all edges oriented works alike: one row per placement of the
 cross edges (11,880) carries a set over the 2,048 possible flips of the twelve
@@ -24,15 +24,17 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.cube import int_array
+from ..functions import replay
 from ..session import ship_package
 from ..geometry import (
-    CROSS_POSITIONS, KEY_BASE, SLOT_TO_BL, SLOTS, SOLVED_CROSS, SOLVED_CROSS_KEY, apply_moves_to_codes, corner_move_table, cross_key, cross_rotation,
-    edge_move_table, inverse_move, move_index, rotation_code_maps, slot_solved_codes,
+    CROSS_POSITIONS, KEY_BASE, SOLVED_CROSS, SOLVED_CROSS_KEY, apply_moves_to_codes, corner_move_table, cross_key, edge_move_table, inverse_move,
+    move_index, slot_solved_codes,
 )
 
 N_CODES = 24
@@ -249,39 +251,89 @@ def dense_table(levels: DataFrame) -> DataFrame:
     return grouped.mapInPandas(_fold_levels, DENSE_SCHEMA)
 
 
-def lookup_dist(dists: Column, bit: Column) -> Column:
-    """Distance of a bit from a dense string."""
-    ch = F.substring(dists, (bit + 1).cast("int"), F.lit(1))
-    return F.when(ch != UNREACHED, F.ascii(ch) - F.lit(ord("a"))).cast("int")
+def _packed(batches):
+    """Two distances a byte, as all are below 15."""
+    for b in batches:
+        rows = [np.frombuffer(d, np.uint8) for d in b.column(1).to_pylist()]
+        dists = np.where(np.array(rows) == ord(UNREACHED), 15, np.array(rows) - ord("a")).astype(np.uint8)
+        packed = dists[:, ::2] | dists[:, 1::2] << 4
+        yield pa.RecordBatch.from_arrays([b.column(0), pa.array([row.tobytes() for row in packed], pa.binary())], ["state", "dists"])
 
 
-def slot_states(codes: Column, apart: int = 0) -> Column:
-    """For each edge slot its name, the corner's slot, and the cross key and bit that they have once the edge's slot is turned to BL.
+def shared_distances(table: DataFrame, base: int = KEY_BASE) -> Broadcast:
+    """A dense table for Python tasks: the row of each state key, and the packed distances of each row.
 
-    The corner belongs ``apart`` slots further, in the order of ``SLOTS``.
-    ``codes`` are those of the four cross edges, the four slot corners and the four slot edges.
-    Under a quarter turn about U/D a slot edge's marked face moves from F/B to L/R, so its
-    flip is read the other way; cross edges and corners keep their U/D sticker.
+    At most 56 MB, whatever the data.
     """
-    def piece(i: int, emap) -> Column:
-        code = F.element_at(codes, i + 1)
-        return code if emap is None else F.element_at(int_array(emap), code + 1)
+    spark = table.sparkSession
+    ship_package(spark)
+    found = table.select("state", F.col("dists").cast("binary")).mapInArrow(_packed, "state long, dists binary").toArrow()
+    row_of = np.zeros(base ** 4, np.int32)
+    row_of[found["state"].to_numpy()] = np.arange(len(found))
+    packed = np.concatenate([np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1) for c in found["dists"].chunks if len(c)])
+    return spark.sparkContext.broadcast((row_of, packed))
 
-    out = []
-    for k, slot in enumerate(SLOTS):
-        turn, corner = SLOT_TO_BL[slot], (k + apart) % 4
-        src, cross_map, corner_map, edge_map = range(4), None, None, None
-        if turn:
-            (src, cross_map), corner_map = cross_rotation(turn), rotation_code_maps(turn)[1]
-            edge_map = [c ^ 1 for c in cross_map] if turn in ("y", "y'") else cross_map
-        key = reduce(lambda a, b: a + b, [piece(p, cross_map).cast("long") * KEY_BASE ** i for i, p in enumerate(src)])
-        out.append(F.struct(F.lit(slot).alias("slot"), F.lit(SLOTS[corner]).alias("corner"), key.alias("state"),
-                            (piece(4 + corner, corner_map) * N_CODES + piece(8 + k, edge_map)).alias("bit")))
-    return F.array(*out)
-
-
-def flip_state(codes: Column) -> tuple:
-    """Placement key of the cross edges and number of the flips, from the codes of all twelve edges."""
-    places = [F.shiftright(F.element_at(codes, p + 1), 1) * N_EDGES ** i for i, p in enumerate(CROSS_POSITIONS)]
-    flips = F.aggregate(codes, F.lit(0), lambda total, c: total + F.call_function("shiftleft", c % 2, F.shiftright(c, 1)))
-    return reduce(lambda a, b: a + b, places).cast("long"), flips % N_FLIPS
+
+def distance_at(shared: tuple, state: np.ndarray, bit: np.ndarray) -> np.ndarray:
+    row_of, packed = shared
+    return packed[row_of[state], bit >> 1] >> (bit & 1) * 4 & 15
+
+
+def slot_lengths(text: Column, table: DataFrame, apart: int = 0) -> Column:
+    """The distances of a scramble's 24 cases: each colour with each of the four slots."""
+    shared = shared_distances(table)
+
+    @F.arrow_udf("array<int>")
+    def lengths(texts: pa.Array) -> pa.Array:
+        cases = replay.slot_cases(replay.replayed(texts), apart)
+        return replay.lists([distance_at(shared.value, state, corner * N_CODES + edge).astype(np.int32) for state, corner, edge in cases])
+
+    return lengths(text)
+
+
+def flip_lengths(text: Column, table: DataFrame) -> Column:
+    """A scramble's distances to the cross with all edges oriented, for each colour."""
+    shared = shared_distances(table, N_EDGES)
+
+    @F.arrow_udf("array<int>")
+    def lengths(texts: pa.Array) -> pa.Array:
+        return replay.lists([distance_at(shared.value, state, flips).astype(np.int32) for state, flips in replay.flip_cases(replay.replayed(texts))])
+
+    return lengths(text)
+
+
+def shared_cross(table: DataFrame) -> Broadcast:
+    """The cross distances for Python tasks, at the places of their state keys."""
+    found = table.toArrow()
+    dists = np.zeros(KEY_BASE ** 4, np.int32)
+    dists[found["state"].to_numpy()] = found["dist"].to_numpy()
+    ship_package(table.sparkSession)
+    return table.sparkSession.sparkContext.broadcast(dists)
+
+
+def cross_lengths(text: Column, table: DataFrame) -> Column:
+    """The cross lengths of a scramble's six colours."""
+    shared = shared_cross(table)
+
+    @F.arrow_udf("array<int>")
+    def lengths(texts: pa.Array) -> pa.Array:
+        return replay.lists([shared.value[state] for state in replay.cross_keys(replay.replayed(texts))])
+
+    return lengths(text)
+
+
+def slot_costs(text: Column, slots: DataFrame, cross: DataFrame) -> Column:
+    """For a scramble's 24 cases, the places of the slot's corner and edge and the moves that the slot adds to the cross."""
+    shared, dists = shared_distances(slots), shared_cross(cross)
+
+    @F.arrow_udf("array<struct<corner: int, edge: int, extra: int>>")
+    def costs(texts: pa.Array) -> pa.Array:
+        corners, edges, extras = [], [], []
+        for state, corner, edge in replay.slot_cases(replay.replayed(texts)):
+            corners.append(corner // 3)
+            edges.append(edge // 2)
+            extras.append(distance_at(shared.value, state, corner * N_CODES + edge).astype(np.int32) - dists.value[state])
+        parts = [replay.lists(c) for c in (corners, edges, extras)]
+        return pa.ListArray.from_arrays(parts[0].offsets, pa.StructArray.from_arrays([p.values for p in parts], ["corner", "edge", "extra"]))
+
+    return costs(text)

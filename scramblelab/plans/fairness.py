@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cube import int_array, move_indices, track_pieces
+from ..functions.replay import cube_states
 from ..functions.text import move_tokens
-from ..geometry import COLOURS, CORNER_NAMES, EDGE_NAMES
+from ..geometry import CORNER_NAMES, EDGE_NAMES
 from ..operators import fairness, graph as g
 from ..operators import prepare as prep
 from ..operators import xcross as xc
 from ..schema import META_COLUMNS
+from ..session import ship_package
 from . import graph, scoring
 from . import prepare as prep_plans
 
@@ -24,10 +25,8 @@ def scrambled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each of these scrambles with its six cross lengths, in the order of the colours."""
-    found = scoring.scramble_states(scrambled_pieces(spark, tables_dir)).join(F.broadcast(graph.cross_table(spark)), "state")
-    place = F.array_position(F.array(*map(F.lit, COLOURS)), F.col("colour"))
-    return (found.groupBy("sub_id", *META_COLUMNS).agg(F.sort_array(F.collect_list(F.struct(place.alias("c"), F.col("dist").cast("int").alias("moves")))).alias("v"))
-            .select("sub_id", *META_COLUMNS, F.col("v.moves").alias("lengths")))
+    pieces = scrambled_pieces(spark, tables_dir)
+    return pieces.select("sub_id", *META_COLUMNS, xc.cross_lengths(F.col("work_text"), graph.cross_table(spark)).alias("lengths"))
 
 
 def cross_length_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,21 +55,16 @@ def pair_place_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Places are named with the slot turned to BL; orientation doesn't matter.
     """
-    codes = scoring.tracked(scrambled_pieces(spark, tables_dir).select("sub_id", "work_text"), scoring.CROSS_START + scoring.SLOT_CORNERS + scoring.SLOT_EDGES,
-                            [0] * 4 + [1] * 4 + [0] * 4)
-    cases = (codes.select(F.explode(xc.slot_states(F.col("codes"))).alias("s")).select("s.state", "s.bit")
-             .join(F.broadcast(graph.xcross_dense(spark)), "state").join(F.broadcast(graph.cross_table(spark)), "state"))
-    named = lambda names, place: F.get(F.array(*map(F.lit, names)), F.floor(place).cast("int"))
-    extra = xc.lookup_dist(F.col("dists"), F.col("bit")) - F.col("dist")
-    return (cases.groupBy(named(CORNER_NAMES, F.col("bit") / 72).alias("corner"), named(EDGE_NAMES, F.col("bit") % 24 / 2).alias("edge"))
-            .agg(F.count("*").alias("cases"), F.avg(extra).alias("avg_extra"), F.count_if(extra == 0).alias("free")))
+    costs = xc.slot_costs(F.col("work_text"), graph.xcross_dense(spark), graph.cross_table(spark))
+    cases = scrambled_pieces(spark, tables_dir).select(F.explode(costs).alias("c")).select("c.*")
+    return (cases.groupBy("corner", "edge").agg(F.count("*").alias("cases"), F.avg("extra").alias("avg_extra"), F.count_if(F.col("extra") == 0).alias("free"))
+            .withColumns({"corner": scoring.named(F.col("corner"), CORNER_NAMES), "edge": scoring.named(F.col("edge"), EDGE_NAMES)}))
 
 
 def reused_scrambles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scrambles that give the same cube state as one with a lower id, however they are written."""
-    start = [2 * p for p in range(12)] + [3 * p for p in range(8)]
-    state = track_pieces(move_indices(F.col("work_text")), int_array(range(18)), start, [0] * 12 + [1] * 8)
-    states = scrambled_pieces(spark, tables_dir).select("sub_id", "competition_id", F.array_join(state, ",").alias("state"))
+    ship_package(spark)
+    states = scrambled_pieces(spark, tables_dir).select("sub_id", "competition_id", cube_states(F.col("work_text")).alias("state"))
     first = states.groupBy("state").agg(F.count("*").alias("n"), F.min(F.struct("sub_id", "competition_id")).alias("first")).where("n > 1")
     return (states.join(first, "state").where("sub_id > first.sub_id")
             .select("sub_id", F.col("first.sub_id").alias("first_sub_id"), "competition_id", F.col("first.competition_id").alias("first_competition_id")))

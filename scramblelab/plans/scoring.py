@@ -1,31 +1,27 @@
 """Scoring jobs: exact fewest-move lengths of every single scramble.
 
-A scramble is replayed once per bottom colour into tracked piece codes with native
-array expressions (``aggregate`` over its move indices).  Lengths are then equi-joins
-against the stored distance tables, whose size is set by cube geometry, so they are
-broadcast.
+A scramble is replayed once, many scrambles at a time, and its pieces are then looked at with
+each colour at the bottom.  Lengths come from the stored distance tables, whose size is set by
+cube geometry: small ones are broadcast for a join, those with slots or flips as packed arrays.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.cube import int_array, key_of, move_indices, track_pieces
+from ..functions import replay
 from ..functions.numeric import least_strict, mean_half_up
-from ..geometry import (
-    COLOUR_ROTATIONS, relabel_for_rotation, relabel_move_table, slot_solved_codes,
-)
+from ..geometry import COLOURS, SLOTS
 from ..operators import prepare as prep
 from ..operators import xcross as xc
+from ..session import ship_package
 from ..sources.tables import scan_export
 from . import graph
 
-CROSS_START = [16, 18, 20, 22]
-SLOT_CORNERS = [slot_solved_codes(s)[0] for s in range(4)]
-SLOT_EDGES = [slot_solved_codes(s)[1] for s in range(4)]
 
 def work_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single scrambles of solved events with their plain-turn work text."""
@@ -33,25 +29,17 @@ def work_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
             .transform(prep.with_work_text).select("sub_id", "work_text"))
 
 
-def _frames() -> Column:
-    """Literal array of (colour, relabel) rows to explode per scramble."""
-    return F.array(*[
-        F.struct(F.lit(colour).alias("colour"),
-                 int_array(relabel_move_table(relabel_for_rotation(turn)) if turn else range(18)).alias("relabel"))
-        for colour, turn in COLOUR_ROTATIONS])
-
-
-def tracked(pieces: DataFrame, start: list, kinds: list) -> DataFrame:
-    """Piece codes after the scramble, per colour's frame: ``colour`` and ``codes`` beside the columns of ``pieces``."""
-    kept = [c for c in pieces.columns if c != "work_text"]
-    per_frame = pieces.select(*kept, move_indices(F.col("work_text")).alias("_moves"), F.explode(_frames()).alias("_f"))
-    return per_frame.select(*kept, F.col("_f.colour").alias("colour"),
-                            track_pieces(F.col("_moves"), F.col("_f.relabel"), start, kinds).alias("codes"))
+def named(place: Column, names: list) -> Column:
+    """The name at a place from 0."""
+    return F.get(F.array(*map(F.lit, names)), place)
 
 
 def scramble_states(pieces: DataFrame) -> DataFrame:
     """The cross key ``state`` of each scramble in each colour's frame."""
-    return tracked(pieces, CROSS_START, [0, 0, 0, 0]).withColumn("state", key_of(F.col("codes"))).drop("codes")
+    ship_package(pieces.sparkSession)
+    kept = [c for c in pieces.columns if c != "work_text"]
+    return (pieces.select(*kept, F.posexplode(replay.cross_states(F.col("work_text"))).alias("_c", "state"))
+            .select(*kept, named(F.col("_c"), COLOURS).alias("colour"), "state"))
 
 
 def _lookup(states: DataFrame, table: DataFrame) -> DataFrame:
@@ -110,21 +98,23 @@ def cross_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def slot_lookup(pieces: DataFrame, table: DataFrame, apart: int = 0) -> DataFrame:
-    """Each scramble is replayed once a colour; its codes then give the states of all four slots.
+    """Distances of every scramble, colour and slot.
 
     Column ``corner`` names the slot of the corner, ``apart`` slots from that of the edge.
     """
-    t = tracked(pieces, CROSS_START + SLOT_CORNERS + SLOT_EDGES, [0] * 4 + [1] * 4 + [0] * 4)
-    keyed = t.select("sub_id", "colour", F.explode(xc.slot_states(F.col("codes"), apart)).alias("s")).select("sub_id", "colour", "s.*")
-    return (keyed.join(F.broadcast(table), "state", "left")
-            .select("sub_id", "colour", "slot", "corner", xc.lookup_dist(F.col("dists"), F.col("bit")).alias("moves")))
+    corners = [SLOTS[(k + apart) % 4] for k in range(4)]
+    return (pieces.select("sub_id", F.posexplode(xc.slot_lengths(F.col("work_text"), table, apart)).alias("_i", "moves"))
+            .select("sub_id", named(F.floor(F.col("_i") / 4).cast("int"), COLOURS).alias("colour"), named(F.col("_i") % 4, SLOTS).alias("slot"),
+                    named(F.col("_i") % 4, corners).alias("corner"), "moves"))
 
 
 def exact_lengths(spark: SparkSession, pieces: DataFrame) -> DataFrame:
     """(sub_id, colour, target, moves): lengths of the cross (``C``) and of the cross with each slot."""
-    cross = _lookup(scramble_states(pieces), graph.cross_table(spark)).select(
-        "sub_id", "colour", F.lit("C").alias("target"), F.col("dist").cast("int").alias("moves"))
-    return cross.union(slot_lookup(pieces, graph.xcross_dense(spark)).drop("corner"))
+    text = F.col("work_text")
+    cases = [F.struct(F.lit(c).alias("colour"), F.lit(t).alias("target")) for c, t in [*product(COLOURS, "C"), *product(COLOURS, SLOTS)]]
+    moves = F.concat(xc.cross_lengths(text, graph.cross_table(spark)), xc.slot_lengths(text, graph.xcross_dense(spark)))
+    return (pieces.select("sub_id", F.posexplode(moves).alias("_i", "moves"))
+            .select("sub_id", F.get(F.array(*cases), F.col("_i")).alias("_case"), "moves").select("sub_id", "_case.colour", "_case.target", "moves"))
 
 
 def xcross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,10 +152,8 @@ def pseudo_pair_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def oriented_lookup(spark: SparkSession, pieces: DataFrame) -> DataFrame:
-    state, flips = xc.flip_state(F.col("codes"))
-    keyed = tracked(pieces, [2 * p for p in range(12)], [0] * 12).select("sub_id", "colour", state.alias("state"), flips.alias("bit"))
-    return (keyed.join(F.broadcast(graph.oriented_dense(spark)), "state", "left")
-            .select("sub_id", "colour", xc.lookup_dist(F.col("dists"), F.col("bit")).alias("moves")))
+    return (pieces.select("sub_id", F.posexplode(xc.flip_lengths(F.col("work_text"), graph.oriented_dense(spark))).alias("_c", "moves"))
+            .select("sub_id", named(F.col("_c"), COLOURS).alias("colour"), "moves"))
 
 
 def eo_cross_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
