@@ -30,7 +30,7 @@ def _lines(content: Column) -> Column:
 
 
 def _width(line: Column) -> Column:
-    return F.size(F.split(line, ",", -1))
+    return F.length(line) - F.length(F.translate(line, ",", "")) + 1
 
 
 def candidate_files(files: DataFrame) -> DataFrame:
@@ -78,7 +78,9 @@ def parse_lines(split: DataFrame, width: int = RESULT_WIDTH) -> DataFrame:
     """
     exploded = split.select("file_name", "saved_at", F.posexplode("_lines").alias("_pos", "_line"))
     with_fields = exploded.select("*", F.split(F.col("_line"), ",", -1).alias("_fields"))
-    values = F.transform(F.slice(F.col("_fields"), 2, width - 1), lambda v: strict_int(v))
+    texts = F.slice(F.col("_fields"), 2, width - 1)
+    # In a line of digits, signs and blanks a plain cast accepts the same fields; it takes the whole array at once.
+    values = F.when(F.col("_line").rlike("^[-+0-9, ]*$"), texts.try_cast("array<int>")).otherwise(F.transform(texts, lambda v: strict_int(v)))
     pad = F.array_repeat(F.lit(None).cast("int"), F.greatest(F.lit(0), F.lit(width - 1) - F.size(values)))
     return with_fields.select(
         "file_name",
