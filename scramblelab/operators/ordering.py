@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SAMPLES_PER_BUCKET = 20
+BOUNDS_PER_STEP = 16
 
 
 def _col(c) -> Column:
@@ -44,9 +45,15 @@ def range_buckets(df: DataFrame, order_cols: list, buckets: int) -> DataFrame:
     if not bounds:
         return df.withColumn("_bucket", F.lit(0))
     schema = keyed.schema["_k"].dataType
-    arr = F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
-                               for v, f in zip(b, schema.fields)]) for b in bounds])
-    return df.withColumn("_bucket", F.size(F.filter(arr, lambda b: b < key)))
+
+    def literal(rows: list) -> Column:
+        return F.array(*[F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                                    for v, f in zip(b, schema.fields)]) for b in rows])
+
+    # The bounds are sorted, so every 16th one tells which 16 to compare with.
+    before = F.greatest(F.size(F.filter(literal(bounds[::BOUNDS_PER_STEP]), lambda b: b < key)) - 1, F.lit(0)) * BOUNDS_PER_STEP
+    near = F.slice(literal(bounds), before + 1, F.lit(BOUNDS_PER_STEP))
+    return df.withColumn("_bucket", before + F.size(F.filter(near, lambda b: b < key)))
 
 
 def running_offset(df: DataFrame, order_cols: list, weight: Column | None = None,

@@ -25,6 +25,12 @@ def merged_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return res.merge_lines(scan_result_files(spark, tables_dir))
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once, for jobs that read it several times."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def check_result_widths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each candidate result file with its width and whether the merge accepts it."""
     return res.check_widths(scan_result_files(spark, tables_dir)).select(
@@ -120,9 +126,13 @@ def attach_results_by_id(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 
 def attach_results_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The positional merge: i-th scramble by sub_id with the i-th merged line."""
-    p = running_offset(prep_plans.pieces(spark, tables_dir), ["sub_id"], name="pos")
-    lines = res.with_merged_position(merged_lines(spark, tables_dir))
+    """The positional merge: i-th scramble by sub_id with the i-th merged line.
+
+    Numbering takes several passes, so the scrambles and the lines are written once before it.
+    """
+    out = fresh_dir(spark, "position")
+    p = running_offset(written(prep_plans.pieces(spark, tables_dir), f"{out}/pieces"), ["sub_id"], name="pos")
+    lines = res.with_merged_position(written(merged_lines(spark, tables_dir), f"{out}/lines"))
     return enrich.attach_by_position(None, lines, p)
 
 
@@ -153,9 +163,11 @@ def prepare_rescore_chunks(spark: SparkSession, tables_dir: str, out_dir: str |
     """New solver work for every single scramble whose results are missing, incomplete or stale.
 
     Writes ``chunks/``, one headerless ``id,scramble`` file for each 10,000 scrambles, and returns the rows written.
+    The result lines are parsed once, into ``lines/``, and then compared, checked and counted.
     """
     out = out_dir or fresh_dir(spark, "rescore")
-    found = res.unsolved(prep_plans.pieces(spark, tables_dir), merged_lines(spark, tables_dir))
+    lines = written(merged_lines(spark, tables_dir), f"{out}/lines")
+    found = res.unsolved(prep_plans.pieces(spark, tables_dir), lines)
     found.transform(prep.with_work_text).write.mode("errorifexists").parquet(f"{out}/found")
     spark.read.parquet(f"{out}/found").transform(prep.assign_chunks).write.mode("errorifexists").parquet(f"{out}/work")
     work = spark.read.parquet(f"{out}/work")
