@@ -9,8 +9,6 @@ from ..geometry import FRAME_ORDER, wide_rotation_frames
 
 # A move token: face letter, optional w (wide), optional 2 or '.
 TOKEN_PATTERN = "[UDLRFB]w?[2']?"
-# A plain face turn, as left after the wide-move rewrite.
-PLAIN_TOKEN_PATTERN = "[UDLRFB][2']?"
 WHITESPACE = r"\s"
 
 
@@ -52,11 +50,16 @@ def normalize_wide_moves(col: Column) -> Column:
     frame.  A wide token is written as the opposite face with the same suffix,
     renamed through the frame, and then the frame itself is turned like the
     wide face.  Tokens are joined by single spaces; null stays null.
+
+    Up to the first wide token nothing is renamed, so the fold starts there.
     """
     frames = _frame_map()
+    wide_at = F.regexp_instr(col, F.lit("[UDLRFB]w"))
+    head = F.when(wide_at > 0, F.substring(col, F.lit(1), wide_at - 1)).otherwise(col)
+    tail = F.when(wide_at > 0, F.substring(col, wide_at, F.length(col))).otherwise("")
     init = F.struct(
         F.lit(FRAME_ORDER).alias("frame"),
-        F.array().cast("array<string>").alias("out"),
+        move_tokens(head).alias("out"),
     )
 
     def step(acc, tok):
@@ -71,7 +74,7 @@ def normalize_wide_moves(col: Column) -> Column:
             F.concat(acc["out"], F.array(emitted)).alias("out"),
         )
 
-    rewritten = F.aggregate(move_tokens(col), init, step, lambda acc: F.array_join(acc["out"], " "))
+    rewritten = F.aggregate(move_tokens(tail), init, step, lambda acc: F.array_join(acc["out"], " "))
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(rewritten)
 
 
@@ -84,4 +87,4 @@ def leading_int(col: Column) -> Column:
 def strict_int(col: Column, type_name: str = "int") -> Column:
     """A trimmed field read as an integer, null when empty or not an integer."""
     digits = F.regexp_extract(col, r"^\s*([+-]?[0-9]+)\s*$", 1)
-    return F.when(digits != "", digits.try_cast(type_name))
+    return digits.try_cast(type_name)
