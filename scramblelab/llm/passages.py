@@ -3,8 +3,9 @@
 Every passage has a min-hash under each of several hash functions: the smallest hash
 among its five-word shingles.  The passages of a text with the same min-hash form a
 compact window: all that hold a certain shingle and stay within the nearest smaller
-ones on both sides.  A Cartesian tree over the hashes gives the windows, and only
-those wide enough for a passage matter, about two for each passage length of text.
+ones on both sides.  Only windows wide enough for a passage matter, about two for each
+passage length of text.  Their signatures are the sliding minima of the hashes, which are taken
+for many texts at once; ``compact_windows`` gives the windows of one text with their places.
 Texts that hold a passage with the same signatures under two hash functions are paired up
 and then compared word by word.
 
