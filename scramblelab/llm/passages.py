@@ -311,9 +311,13 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """``docs`` with the ``found`` passages cut out of their texts; all rows and columns stay."""
-    cuts = (found.groupBy(F.col("doc_id").alias("_cut_id"))
-            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts")))
+    """``docs`` with the ``found`` passages cut out of their texts; all rows and columns stay.
+
+    Only texts that may have such a passage are shuffled to meet their cuts.
+    """
+    cuts = kept(found.groupBy(F.col("doc_id").alias("_cut_id"))
+                .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_cuts")))
+    may_have = likely_in(cuts, "_cut_id")(F.col("doc_id"))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
@@ -326,8 +330,8 @@ def without_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
             out.append("".join(parts) + text[at:] if spans else text)
         return pa.array(out, pa.string())
 
-    joined = docs.join(cuts, docs["doc_id"] == cuts["_cut_id"], "left")
-    return joined.withColumn("text", cut("text", "_cuts")).select(*docs.columns)
+    joined = docs.where(may_have).join(cuts, F.col("doc_id") == F.col("_cut_id"), "left")
+    return joined.withColumn("text", cut("text", "_cuts")).select(*docs.columns).union(docs.where(~may_have))
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

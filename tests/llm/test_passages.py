@@ -66,6 +66,13 @@ def test_planted_passages_are_found_and_cut(spark):
     assert unchanged.exceptAll(docs).count() == 0
 
 
+def test_only_texts_with_cuts_are_shuffled(spark):
+    docs, _, _ = planted(spark)
+    cuts = spark.createDataFrame([(3, 0, 5)], "doc_id long, start int, end int")
+    plan = passages.without_passages(docs, cuts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "marked(" in plan.split("Join LeftOuter")[1]
+
+
 def test_passages_made_of_common_parts(spark):
     """Each passage is three made-up sentences that many earlier texts have one by one."""
     rng = random.Random(5)
