@@ -9,6 +9,8 @@ from ..geometry import FRAME_ORDER, wide_rotation_frames
 
 # A move token: face letter, optional w (wide), optional 2 or '.
 TOKEN_PATTERN = "[UDLRFB]w?[2']?"
+#: Plain face turns only, with single spaces between them.
+PLAIN_PATTERN = r"\A[UDLRFB][2']?+(?: [UDLRFB][2']?+)*+\z"
 WHITESPACE = r"\s"
 
 
@@ -22,6 +24,11 @@ def move_tokens(col: Column) -> Column:
     return F.regexp_extract_all(col, F.lit(TOKEN_PATTERN), 0)
 
 
+def has_move(col: Column) -> Column:
+    """Whether a text has a move token; every face letter begins one."""
+    return col.rlike("[UDLRFB]")
+
+
 def token_turns(tok: Column) -> Column:
     """Quarter turns of a token: 1 plain, 2 for ``2``, 3 for ``'``."""
     return (F.when(tok.endswith("2"), F.lit(2))
@@ -51,7 +58,8 @@ def normalize_wide_moves(col: Column) -> Column:
     renamed through the frame, and then the frame itself is turned like the
     wide face.  Tokens are joined by single spaces; null stays null.
 
-    Up to the first wide token nothing is renamed, so the fold starts there.
+    Up to the first wide token nothing is renamed, so the fold starts there.  Most
+    scrambles are written this way already and are returned as they are.
     """
     frames = _frame_map()
     wide_at = F.regexp_instr(col, F.lit("[UDLRFB]w"))
@@ -75,7 +83,7 @@ def normalize_wide_moves(col: Column) -> Column:
         )
 
     rewritten = F.aggregate(move_tokens(tail), init, step, lambda acc: F.array_join(acc["out"], " "))
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(rewritten)
+    return F.when(col.isNull() | col.rlike(PLAIN_PATTERN), col).otherwise(rewritten)
 
 
 def leading_int(col: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.replay import cube_states
-from ..functions.text import move_tokens
+from ..functions.text import has_move
 from ..geometry import CORNER_NAMES, EDGE_NAMES
 from ..operators import fairness, graph as g
 from ..operators import prepare as prep
@@ -19,7 +19,7 @@ from . import prepare as prep_plans
 
 def scrambled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Single scrambles that hold a move, with their export columns and plain-turn text."""
-    return (prep_plans.pieces(spark, tables_dir).where(F.size(move_tokens(F.col("scramble"))) > 0)
+    return (prep_plans.pieces(spark, tables_dir).where(has_move(F.col("scramble")))
             .transform(prep.with_work_text).select("sub_id", *META_COLUMNS, "work_text"))
 
 

@@ -23,6 +23,12 @@ def test_wide_moves_rewrite(spark):
     assert [got[i] for i in range(len(WIDE_CASES))] == [b for _, b in WIDE_CASES]
 
 
+def test_other_signs_are_dropped_from_plain_moves(spark):
+    texts = ["R U2 F'", "R U2 F'\n", " R U2  F'", "RU2F'", "R U2 F' "]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    assert {r.w for r in df.select(normalize_wide_moves(F.col("s")).alias("w")).collect()} == {"R U2 F'"}
+
+
 def test_wide_rewrite_is_idempotent_and_keeps_null(spark):
     df = spark.createDataFrame([("Rw U Fw' D",), (None,)], "s string")
     once = df.select(normalize_wide_moves(F.col("s")).alias("s"))
