@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.replay import cube_states
@@ -65,6 +65,6 @@ def reused_scrambles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scrambles that give the same cube state as one with a lower id, however they are written."""
     ship_package(spark)
     states = scrambled_pieces(spark, tables_dir).select("sub_id", "competition_id", cube_states(F.col("work_text")).alias("state"))
-    first = states.groupBy("state").agg(F.count("*").alias("n"), F.min(F.struct("sub_id", "competition_id")).alias("first")).where("n > 1")
-    return (states.join(first, "state").where("sub_id > first.sub_id")
+    first = F.min(F.struct("sub_id", "competition_id")).over(Window.partitionBy("state"))
+    return (states.withColumn("first", first).where("sub_id > first.sub_id")
             .select("sub_id", F.col("first.sub_id").alias("first_sub_id"), "competition_id", F.col("first.competition_id").alias("first_competition_id")))
