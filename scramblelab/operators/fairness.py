@@ -24,6 +24,15 @@ def measures() -> dict:
     return {"W_C": of("W"), "DUAL_C": F.least(of("Y"), of("W")), "CN_C": F.array_min("lengths")}
 
 
+def counts_by_moves() -> Column:
+    """The counts ``n`` of a group as one small map ``counts``, so that lengths that don't occur are filled in without a second pass."""
+    return F.map_from_entries(F.collect_list(F.struct(F.col("moves").cast("int"), "n"))).alias("counts")
+
+
+def count_at(moves: Column) -> Column:
+    return F.coalesce(F.try_element_at("counts", moves.cast("int")), F.lit(0))
+
+
 def length_fit(lengths: DataFrame, exact: DataFrame) -> DataFrame:
     """Observed shares of cross lengths per event and colour beside the exact shares over all states.
 
@@ -31,13 +40,12 @@ def length_fit(lengths: DataFrame, exact: DataFrame) -> DataFrame:
     all distances; lengths that no scramble has count too.
     """
     seen = (lengths.select("event_id", F.posexplode("lengths").alias("c", "moves"))
-            .groupBy("event_id", "c", "moves").agg(F.count("*").alias("n")))
+            .groupBy("event_id", "c", "moves").agg(F.count("*").alias("n"))
+            .groupBy("event_id", "c").agg(F.sum("n").alias("total"), counts_by_moves()))
     shares = exact.select(F.col("dist").alias("moves"), (F.col("states") / F.sum("states").over(Window.partitionBy())).alias("exact_share"))
-    totals = lengths.groupBy("event_id").agg(F.count("*").alias("total"))
     colour = F.get(F.array(*map(F.lit, COLOURS)), F.col("c")).alias("colour")
-    grid = totals.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(COLOURS) - 1))).alias("c")).join(F.broadcast(shares))
-    row = (grid.join(seen, ["event_id", "c", "moves"], "left")
-           .withColumns({"n": F.coalesce("n", F.lit(0)), "expected": F.col("exact_share") * F.col("total")}))
+    row = (seen.join(F.broadcast(shares))
+           .withColumns({"n": count_at(F.col("moves")), "expected": F.col("exact_share") * F.col("total")}))
     part = (F.col("n") - F.col("expected")) ** 2 / F.col("expected")
     return row.select("event_id", colour, F.col("moves").cast("int").alias("moves"), F.col("n").cast("long").alias("scrambles"),
                       (F.col("n") / F.col("total")).alias("share"), "exact_share",
