@@ -56,9 +56,9 @@ def length_tails(lengths: DataFrame, longest: int) -> DataFrame:
     """How many scrambles of each event need exactly, and at least, every number of moves up to ``longest``."""
     values = F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("moves")) for name, value in measures().items()])
     seen = (lengths.select("event_id", F.explode(values).alias("v")).groupBy("event_id", "v.measure", "v.moves").agg(F.count("*").alias("n")))
-    full = (seen.select("event_id", "measure").distinct()
-            .select("*", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("moves")).join(seen, ["event_id", "measure", "moves"], "left"))
-    n = F.coalesce("n", F.lit(0))
+    full = (seen.groupBy("event_id", "measure").agg(counts_by_moves())
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("moves")))
+    n = count_at(F.col("moves"))
     return full.select("event_id", "measure", "moves", n.alias("scrambles"),
                        F.sum(n).over(Window.partitionBy("event_id", "measure").orderBy(F.desc("moves"))).alias("at_least"))
 

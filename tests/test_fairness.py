@@ -73,6 +73,13 @@ def test_reused_scrambles(spark, tmp_path):
         (2001, 1001, "Comp2", "Comp1"), (3001, 1001, "Comp3", "Comp1"), (5001, 4001, "Comp5", "Comp4")}
 
 
+def test_reports_replay_each_scramble_once(spark, tmp_path):
+    folder = export(spark, tmp_path, ["R L", "U"])
+    for job in (jobs.length_tails, jobs.cross_length_fit, jobs.reused_scrambles):
+        plan = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [id#") == 1, job.__name__
+
+
 @pytest.mark.slow
 def test_slot_costs_by_place(spark, tmp_path):
     rows = {(r.corner, r.edge): r for r in jobs.pair_place_costs(spark, export(spark, tmp_path, ["U", "R"])).collect()}
